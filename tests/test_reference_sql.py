@@ -1,4 +1,8 @@
-"""Every query with reference SQL returns the same rows as DuckDB on the same tables."""
+"""Every query with reference SQL returns the same rows as DuckDB on the same
+tables: the regular data set and a small one with nulls, repeated rows and
+repeated keys."""
+
+import os
 
 import pytest
 
@@ -9,7 +13,9 @@ from tests.compare import assert_same
 QUERIES = [name for name in available() if hasattr(jobs, name)]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
-    assert_same(df, sf001, reference_sql(name))
+def test_matches_reference_sql(spark, data_root, folder, name):
+    path = os.path.join(data_root, folder)
+    df = getattr(jobs, name)(spark, path)
+    assert_same(df, path, reference_sql(name))
