@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.operators import allocation as _allocation
+from stockflow.operators import compliance as _compliance
 from stockflow.operators import relations, reports
 from stockflow.settings import Settings
 from stockflow.sources.tables import load_tables
@@ -138,3 +140,49 @@ def customer_margins(spark: SparkSession, path: str) -> DataFrame:
 
 def attention_list(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
     return reports.attention_list(load_tables(spark, path), settings)
+
+
+# --- compliance ------------------------------------------------------------------
+
+
+def credit_security_findings(spark: SparkSession, path: str) -> DataFrame:
+    return _compliance.credit_security_findings(load_tables(spark, path)).select("rule", "record", "partner")
+
+
+def supplier_lot_findings(spark: SparkSession, path: str) -> DataFrame:
+    return _compliance.supplier_lot_findings(load_tables(spark, path)).select("batch_id", "rule", "record")
+
+
+def expired_stock_findings(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    return _compliance.expired_stock_findings(load_tables(spark, path), settings).select(
+        "batch_id", "warehouse_id", "rule", "record", "on_hand"
+    )
+
+
+def empty_order_findings(spark: SparkSession, path: str) -> DataFrame:
+    return _compliance.empty_order_findings(load_tables(spark, path)).select("rule", "record")
+
+
+def buyer_detail_findings(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    return _compliance.buyer_detail_findings(load_tables(spark, path), settings).select("rule", "record", "partner")
+
+
+def record_register(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    return _compliance.record_register(load_tables(spark, path), settings)
+
+
+def retention_findings(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    t = load_tables(spark, path)
+    return _compliance.retention_findings(_compliance.record_register(t, settings), settings)
+
+
+def compliance_findings(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    """All findings for the business, with no register of retained documents."""
+    return _compliance.compliance(load_tables(spark, path), settings).select("rule", "record").distinct()
+
+
+# --- allocation ------------------------------------------------------------------
+
+
+def allocate_fefo(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    return _allocation.allocate_fefo(load_tables(spark, path), settings)
