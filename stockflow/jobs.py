@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import allocation as _allocation
 from stockflow.operators import compliance as _compliance
+from stockflow.operators import lineage as _lineage
 from stockflow.operators import relations, reports
 from stockflow.settings import Settings
 from stockflow.sources.tables import load_tables
@@ -186,3 +187,15 @@ def compliance_findings(spark: SparkSession, path: str, settings: Settings = DEF
 
 def allocate_fefo(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
     return _allocation.allocate_fefo(load_tables(spark, path), settings)
+
+
+# --- genealogy -------------------------------------------------------------------
+
+
+def trace_back(spark: SparkSession, path: str) -> DataFrame:
+    """One step back from every lot made here."""
+    return _lineage.trace_back(load_tables(spark, path))
+
+
+def batch_trace_records(spark: SparkSession, path: str) -> DataFrame:
+    return _lineage.batch_trace_records(load_tables(spark, path))
