@@ -13,6 +13,7 @@ from stockflow.operators import allocation as _allocation
 from stockflow.operators import compliance as _compliance
 from stockflow.operators import lineage as _lineage
 from stockflow.operators import relations, reports
+from stockflow.plans import documents as _documents
 from stockflow.settings import Settings
 from stockflow.sources.tables import load_tables
 
@@ -199,3 +200,34 @@ def trace_back(spark: SparkSession, path: str) -> DataFrame:
 
 def batch_trace_records(spark: SparkSession, path: str) -> DataFrame:
     return _lineage.batch_trace_records(load_tables(spark, path))
+
+
+# --- documents -------------------------------------------------------------------
+
+
+def order_detail(spark: SparkSession, path: str) -> DataFrame:
+    return _documents.order_detail(load_tables(spark, path))
+
+
+def item_detail(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    return _documents.item_detail(load_tables(spark, path), settings)
+
+
+def order_documents(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    return _documents.order_documents(load_tables(spark, path), settings)
+
+
+def production_sheets(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    return _documents.production_sheets(load_tables(spark, path), settings)
+
+
+def customer_statements(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    return _documents.customer_statements(load_tables(spark, path), settings)
+
+
+def statement_letters(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    return _documents.statement_letters(load_tables(spark, path), settings)
+
+
+def order_letters(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    return _documents.order_letters(load_tables(spark, path), settings)
