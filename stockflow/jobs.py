@@ -13,6 +13,7 @@ from stockflow.operators import allocation as _allocation
 from stockflow.operators import compliance as _compliance
 from stockflow.operators import lineage as _lineage
 from stockflow.operators import relations, reports
+from stockflow.plans import boards as _boards
 from stockflow.plans import documents as _documents
 from stockflow.settings import Settings
 from stockflow.sources.tables import load_tables
@@ -231,3 +232,26 @@ def statement_letters(spark: SparkSession, path: str, settings: Settings = DEFAU
 
 def order_letters(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
     return _documents.order_letters(load_tables(spark, path), settings)
+
+
+# --- boards and review packs (one table of section rows each) --------------------
+
+
+def week_board(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    return _boards.flatten(_boards.week_board(load_tables(spark, path), settings))
+
+
+def production_board(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    return _boards.flatten(_boards.production_board(load_tables(spark, path), settings))
+
+
+def money_board(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    return _boards.flatten(_boards.money_board(load_tables(spark, path), settings))
+
+
+def weekly_review(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    return _boards.flatten(_boards.weekly_review(load_tables(spark, path), settings))
+
+
+def month_end(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    return _boards.flatten(_boards.month_end(load_tables(spark, path), settings))

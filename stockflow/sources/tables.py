@@ -128,6 +128,15 @@ class Tables:
     def spark(self) -> SparkSession:
         return self.stock_moves.sparkSession
 
+    def pinned(self) -> "Tables":
+        """A bundle whose ledger is materialised once in the checkpoint folder,
+        so several reports read one consistent stock position."""
+        from stockflow.session import cut_lineage
+
+        bundle = replace(self)
+        bundle.__dict__["ledger"] = cut_lineage(self.ledger)
+        return bundle
+
     def replace(self, **changes: DataFrame) -> "Tables":
         """A new bundle with some tables swapped (nothing changes in place)."""
         return replace(self, **changes)
