@@ -8,10 +8,13 @@ sink, for example ``job(spark, path).write.parquet(out)``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.operators import allocation as _allocation
 from stockflow.operators import compliance as _compliance
 from stockflow.operators import lineage as _lineage
+from stockflow.operators import matching as _matching
+from stockflow.operators import postings as _postings
 from stockflow.operators import relations, reports
 from stockflow.plans import boards as _boards
 from stockflow.plans import documents as _documents
@@ -255,3 +258,25 @@ def weekly_review(spark: SparkSession, path: str, settings: Settings = DEFAULT)
 
 def month_end(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
     return _boards.flatten(_boards.month_end(load_tables(spark, path), settings))
+
+
+# --- ledger loading and reference resolution -------------------------------------
+
+
+def append_moves(spark: SparkSession, path: str) -> DataFrame:
+    """Load the whole movement feed into an empty ledger: one outcome per row."""
+    t = load_tables(spark, path)
+    return _postings.append_moves(t, t.stock_moves).outcomes
+
+
+def audit_rows(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Change history for every movement the feed load accepts."""
+    t = load_tables(spark, path)
+    return _postings.audit_rows("move", _postings.append_moves(t, t.stock_moves).appended["ledger"], settings)
+
+
+def resolve_refs(spark: SparkSession, path: str) -> DataFrame:
+    """Resolve every note's record reference against orders, then against runs."""
+    t = load_tables(spark, path)
+    refs = t.activity.select(F.col("record").alias("value")).distinct()
+    return _matching.resolve_refs(t, refs, "order").unionByName(_matching.resolve_refs(t, refs, "production"))
