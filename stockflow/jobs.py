@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import allocation as _allocation
 from stockflow.operators import compliance as _compliance
+from stockflow.operators import imports as _imports
 from stockflow.operators import lineage as _lineage
 from stockflow.operators import matching as _matching
 from stockflow.operators import postings as _postings
@@ -19,6 +20,7 @@ from stockflow.operators import relations, reports
 from stockflow.plans import boards as _boards
 from stockflow.plans import documents as _documents
 from stockflow.settings import Settings
+from stockflow.sources import exports as _exports
 from stockflow.sources.tables import load_tables
 
 DEFAULT = Settings()
@@ -280,3 +282,64 @@ def resolve_refs(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     refs = t.activity.select(F.col("record").alias("value")).distinct()
     return _matching.resolve_refs(t, refs, "order").unionByName(_matching.resolve_refs(t, refs, "production"))
+
+
+# --- exports from the previous system --------------------------------------------
+
+IMPORT_DATE_ORDER = "dmy"
+
+
+def _parsed(spark: SparkSession, path: str):
+    t = load_tables(spark, path)
+    return t, _exports.read_exports(t.export_files)
+
+
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    return _exports.read_exports(load_tables(spark, path).export_files)
+
+
+def conform_exports(spark: SparkSession, path: str) -> DataFrame:
+    t, parsed = _parsed(spark, path)
+    return _exports.conform(parsed, IMPORT_DATE_ORDER)
+
+
+def import_partners(spark: SparkSession, path: str) -> DataFrame:
+    t, parsed = _parsed(spark, path)
+    return _imports.import_partners(t, parsed).select("path", "row_no", "code", "outcome")
+
+
+def import_products(spark: SparkSession, path: str) -> DataFrame:
+    t, parsed = _parsed(spark, path)
+    return _imports.import_products(t, parsed).select("path", "row_no", "code", "outcome")
+
+
+def import_bom(spark: SparkSession, path: str) -> DataFrame:
+    t, parsed = _parsed(spark, path)
+    return _imports.import_bom(t, parsed).select("path", "row_no", "ratio", "outcome")
+
+
+def import_opening_stock(spark: SparkSession, path: str) -> DataFrame:
+    t, parsed = _parsed(spark, path)
+    return _imports.import_opening_stock(t, parsed, t.export_files).select("path", "row_no", "quantity", "event_key", "outcome")
+
+
+def import_batch_stock(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    t, parsed = _parsed(spark, path)
+    return _imports.import_batch_stock(t, parsed, t.export_files, settings, IMPORT_DATE_ORDER).select(
+        "path", "row_no", "made_on", "expires_on", "outcome"
+    )
+
+
+def import_orders(spark: SparkSession, path: str) -> DataFrame:
+    t, parsed = _parsed(spark, path)
+    return _imports.import_orders(t, parsed, IMPORT_DATE_ORDER).select("path", "row_no", "code", "due_on", "outcome")
+
+
+def import_order_lines(spark: SparkSession, path: str) -> DataFrame:
+    t, parsed = _parsed(spark, path)
+    return _imports.import_order_lines(t, parsed, IMPORT_DATE_ORDER).select("path", "row_no", "code", "line_no", "outcome")
+
+
+def import_bundle(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    t = load_tables(spark, path)
+    return _imports.import_bundle(t, t.export_files, IMPORT_DATE_ORDER, settings).counts
