@@ -21,6 +21,7 @@ from stockflow.plans import boards as _boards
 from stockflow.plans import documents as _documents
 from stockflow.settings import Settings
 from stockflow.sources import exports as _exports
+from stockflow.streaming import ledger as _stream
 from stockflow.sources.tables import load_tables
 
 DEFAULT = Settings()
@@ -343,3 +344,26 @@ def import_order_lines(spark: SparkSession, path: str) -> DataFrame:
 def import_bundle(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
     t = load_tables(spark, path)
     return _imports.import_bundle(t, t.export_files, IMPORT_DATE_ORDER, settings).counts
+
+
+# --- streaming -------------------------------------------------------------------
+
+
+def _feed(path: str) -> str:
+    """The movement feed under ``path``: a folder of files, or the single table file
+    (matched with a one-file pattern, since a file stream watches a folder)."""
+    return f"{path.rstrip('/')}/stock_moves.parque[t]"
+
+
+def stream_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the movement feed into a new ledger and return the final ledger."""
+    out = _stream.run_folder(spark, "stream-ledger")
+    _stream.stream_ledger(spark, _feed(path), out).awaitTermination()
+    return _stream.read_ledger(spark, out)
+
+
+def stream_stock_balance(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the movement feed into running balances and return the final balances."""
+    out = _stream.run_folder(spark, "stream-balance")
+    _stream.stream_stock_balance(spark, _feed(path), out).awaitTermination()
+    return _stream.read_balance(spark, out)
