@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from stockflow.functions.numbers import money, qty
 from stockflow.operators import allocation
 from stockflow.operators.matching import resolve_refs
-from stockflow.operators.relations import customer_exposure, order_money, order_values
+from stockflow.operators.relations import customer_exposure, order_money
+from stockflow.session import cut_lineage
 from stockflow.settings import Settings
 from stockflow.sources.tables import SCHEMAS, Tables
 
@@ -610,3 +611,588 @@ def upsert_bom(t: Tables, requests: DataFrame, settings: Settings = Settings())
         F.when(F.col("new_quantity").isNotNull(), stamp).otherwise(F.col("updated_at")).alias("updated_at"),
     )
     return Posting(merged.select("parent_id", "component_id", "quantity"), {"bom_lines": merged}, {"refused": refused})
+
+
+# --- records -------------------------------------------------------------------------
+
+# Fields a person may enter per entity, with their defaults.
+ADDABLE = {
+    "warehouses": {"code": None, "name": None},
+    "partners": {
+        "code": None, "kind": None, "name": None, "email": "", "phone": "", "address": "", "tax_id": "",
+        "credit_limit": Decimal("0"), "terms_days": 20, "lead_days": 7, "ppsr_ref": "", "active": True,
+    },
+    "products": {
+        "code": None, "name": None, "uom": "EA", "kind": "purchased", "batch_managed": False, "shelf_life_days": None,
+        "unit_cost": Decimal("0"), "unit_price": Decimal("0"), "reorder_point": Decimal("0"), "order_multiple": Decimal("1"),
+        "supplier_id": None, "make_days": 2, "last_counted_on": None,
+    },
+    "trade_orders": {
+        "code": None, "kind": None, "partner_id": None, "warehouse_id": None, "status": "draft", "approval": "not_needed",
+        "approval_note": "", "due_on": None, "valid_until": None, "reference": "", "from_quote_id": None,
+    },
+    "invoices": {
+        "code": None, "kind": None, "partner_id": None, "order_id": None, "issued_on": None, "due_on": None,
+        "total": None, "paid": Decimal("0"), "ledger_ref": None,
+    },
+}
+
+# Fields that may be changed after entry, per entity.
+EDITABLE = {
+    "warehouses": ("name",),
+    "partners": ("name", "email", "phone", "address", "tax_id", "credit_limit", "terms_days", "lead_days", "ppsr_ref"),
+    "products": ("name", "unit_cost", "unit_price", "reorder_point", "order_multiple", "shelf_life_days", "make_days"),
+    "trade_orders": ("due_on", "valid_until", "reference"),
+    "invoices": ("due_on", "ledger_ref"),
+}
+
+
+def add_records(t: Tables, entity: str, rows: DataFrame, settings: Settings = Settings()) -> Posting:
+    """Append new records of one entity with defaults and reference checks.
+
+    Codes must be new (ignoring case, also within the request table). Orders
+    need a partner of the right kind (a supplier for purchases, a customer
+    otherwise) and a warehouse; only quotes take ``valid_until``. Invoices
+    need a partner, a positive total and ledger evidence.
+    """
+    if entity not in ADDABLE:
+        raise ValueError(f"cannot add {entity}")
+    table: DataFrame = getattr(t, entity)
+    schema = SCHEMAS[entity]
+    cols = rows.columns
+    vals = [
+        (F.col(c) if c in cols else F.lit(d)).cast(schema[c].dataType).alias(c) for c, d in ADDABLE[entity].items()
+    ]
+    r = rows.select("seq" if "seq" in cols else F.lit(0).alias("seq"), *vals)
+    w = Window.partitionBy(F.lower("code")).orderBy("seq")
+    r = r.withColumn("_dup", F.row_number().over(w) > 1)
+    known = table.select(F.lower("code").alias("_lc")).distinct().withColumn("_exists", F.lit(True))
+    r = r.join(known, F.lower("code") == F.col("_lc"), "left")
+    missing = F.lit(False)
+    for c, d in ADDABLE[entity].items():
+        if d is None and c not in ("valid_until", "from_quote_id", "order_id", "shelf_life_days", "supplier_id", "last_counted_on"):
+            missing = missing | F.col(c).isNull() | (F.trim(F.col(c).cast("string")) == "")
+    checks = [(missing, "refused:missing_field"), (F.col("_exists").isNotNull(), "refused:code_exists"), (F.col("_dup"), "refused:repeated_code")]
+    if entity == "partners":
+        checks.append((~F.col("kind").isin("customer", "supplier"), "refused:kind"))
+    if entity == "products":
+        checks.append((~F.col("kind").isin("purchased", "made") | (F.col("order_multiple") <= 0), "refused:invalid_value"))
+    if entity in ("trade_orders", "invoices"):
+        want = (
+            F.when(F.col("kind").isin("purchase", "payable"), "supplier").otherwise("customer")
+        )
+        p = t.partners.select(F.col("id").alias("_pid"), F.col("kind").alias("_pkind"))
+        r = r.join(p, F.col("partner_id") == F.col("_pid"), "left")
+        checks.append((F.col("_pid").isNull() | (F.col("_pkind") != want), "refused:partner"))
+    if entity == "trade_orders":
+        wh = t.warehouses.select(F.col("id").alias("_wid"))
+        r = r.join(F.broadcast(wh), F.col("warehouse_id") == F.col("_wid"), "left")
+        checks.append((~F.col("kind").isin("quote", "sales", "purchase") | F.col("_wid").isNull(), "refused:reference"))
+        r = r.withColumn("valid_until", F.when(F.col("kind") == "quote", F.col("valid_until")))
+    if entity == "invoices":
+        checks.append((~F.col("kind").isin("receivable", "payable") | (F.col("total") <= 0)
+                       | (F.col("paid") < 0) | (F.col("paid") > F.col("total")), "refused:invalid_value"))
+    outcome = F.lit("added")
+    for cond, label in reversed(checks):
+        outcome = F.when(cond, label).otherwise(outcome)
+    r = r.withColumn("outcome", outcome)
+    stamp = _stamp(settings)
+    added = r.filter(F.col("outcome") == "added")
+    extra = {"created_at": stamp, "updated_at": stamp, "id": _new_id(entity, F.lower("code"))}
+    if "source_data" in schema.fieldNames():
+        extra["source_data"] = F.create_map().cast("map<string,string>")
+    new_rows = added.select(*[extra[c].alias(c) if c in extra else F.col(c) for c in schema.fieldNames()])
+    return Posting(r.select("code", "outcome"), {entity: table.unionByName(new_rows)}, {entity: new_rows})
+
+
+def update_records(t: Tables, entity: str, changes: DataFrame, settings: Settings = Settings()) -> Posting:
+    """Patch allow-listed fields, ``changes[id, field, value, seq]`` (value as text).
+
+    Closed orders (completed, cancelled, won, lost) are refused. Each applied
+    change records its value before and after. The last change per field wins.
+    """
+    table: DataFrame = getattr(t, entity)
+    allowed = EDITABLE[entity]
+    c = changes.select("id", "field", F.col("value").cast("string").alias("value"), "seq")
+    status = table.select("id", *(["status"] if "status" in table.columns else []))
+    known = table.select("id").withColumn("_known", F.lit(True))
+    c = c.join(status, "id", "left").join(known, "id", "left")
+    closed = F.col("status").isin(*CLOSED) if "status" in table.columns else F.lit(False)
+    outcome = (
+        F.when(F.col("_known").isNull(), "refused:unknown_record")
+        .when(~F.col("field").isin(*allowed), "refused:not_editable").when(closed, "refused:closed").otherwise("applied")
+    )
+    c = c.withColumn("outcome", outcome)
+    current = table.select("id", *[F.col(f).cast("string").alias(f"_old_{f}") for f in allowed])
+    before = F.coalesce(*[F.when(F.col("field") == f, F.col(f"_old_{f}")) for f in allowed])
+    out = c.join(current, "id", "left").select(
+        "id", "field", before.alias("before"), F.col("value").alias("after"), "outcome", "seq"
+    )
+    ok = c.filter(F.col("outcome") == "applied")
+    last = ok.groupBy("id").pivot("field", list(allowed)).agg(F.max_by("value", "seq"))
+    hit = last.withColumn("_hit", F.lit(True))
+    joined = table.join(hit.select("id", "_hit", *[F.col(f).alias(f"_new_{f}") for f in allowed]), "id", "left")
+    stamp = _stamp(settings)
+    new_table = joined.select(*[
+        F.coalesce(F.col(f"_new_{col}").cast(table.schema[col].dataType), F.col(col)).alias(col) if col in allowed
+        else F.when(F.col("_hit"), stamp).otherwise(F.col(col)).alias(col) if col == "updated_at"
+        else F.col(col) for col in table.columns
+    ])
+    return Posting(out.drop("seq"), {entity: new_table})
+
+
+def add_lines(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
+    """Add lines ``requests[order_id, line_no, item_id, quantity, unit_price]`` to draft orders.
+
+    The product's current cost is frozen on the line; an order whose
+    approval was requested or decided goes back to 'not_needed'.
+    """
+    orders = t.trade_orders.select(F.col("id").alias("order_id"), "status")
+    items = t.products.select(F.col("id").alias("item_id"), "unit_cost")
+    taken = t.order_lines.select("order_id", "line_no").withColumn("_taken", F.lit(True))
+    r = requests.select(
+        "order_id", "line_no", "item_id", F.col("quantity").cast("decimal(14,3)").alias("quantity"),
+        F.col("unit_price").cast("decimal(14,4)").alias("unit_price"),
+    ).join(orders, "order_id", "left").join(items, "item_id", "left").join(taken, ["order_id", "line_no"], "left")
+    w = Window.partitionBy("order_id", "line_no").orderBy("item_id", "quantity")
+    r = r.withColumn("_n", F.row_number().over(w))
+    outcome = (
+        F.when(F.col("status").isNull(), "refused:unknown_order").when(F.col("status") != "draft", "refused:not_draft")
+        .when(F.col("unit_cost").isNull(), "refused:unknown_item")
+        .when((F.col("line_no") <= 0) | (F.col("quantity") <= 0) | (F.col("unit_price") < 0), "refused:invalid_value")
+        .when(F.col("_taken").isNotNull() | (F.col("_n") > 1), "refused:line_exists").otherwise("added")
+    )
+    r = r.withColumn("outcome", outcome)
+    stamp = _stamp(settings)
+    added = r.filter(F.col("outcome") == "added")
+    lines = added.select(
+        _new_id("order_lines", F.col("order_id").cast("string"), F.col("line_no").cast("string")).alias("id"),
+        "order_id", "line_no", "item_id", "quantity", qty(F.lit(0)).alias("completed"), "unit_price",
+        F.col("unit_cost").cast("decimal(14,4)").alias("unit_cost"), stamp.alias("created_at"), stamp.alias("updated_at"),
+    )
+    reset = added.select(F.col("order_id").alias("id")).distinct().select(
+        "id", F.lit("not_needed").alias("approval"), F.lit("").alias("approval_note")
+    )
+    orders_after = _patch(t.trade_orders, reset, "id", ["approval", "approval_note"], settings)
+    return Posting(
+        r.select("order_id", "line_no", "outcome", "unit_cost"),
+        {"order_lines": t.order_lines.unionByName(lines), "trade_orders": orders_after},
+        {"order_lines": lines},
+    )
+
+
+# --- lots, receipts, production, transfers, adjustments -------------------------------------
+
+
+def register_batches(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
+    """Register lots ``requests[item_id, code, made_on?, expires_on?, supplier_id?, supplier_lot?, run_id?]``.
+
+    A lot with the same code (ignoring case) for the item is reused when its
+    source (supplier and run) matches, else refused. Expiry is the given
+    date, else made date + shelf life, else none.
+    """
+    cols = requests.columns
+
+    def opt(name, dtype):
+        return (F.col(name) if name in cols else F.lit(None)).cast(dtype).alias(name)
+
+    r = requests.select(
+        "item_id", "code", F.coalesce(opt("made_on", "date"), F.lit(settings.today)).alias("made_on"),
+        opt("expires_on", "date"), opt("supplier_id", "bigint"), F.coalesce(opt("supplier_lot", "string"), F.lit("")).alias("supplier_lot"),
+        opt("run_id", "bigint"),
+    )
+    items = t.products.select(F.col("id").alias("item_id"), "shelf_life_days")
+    old = t.batches.select(
+        F.col("id").alias("old_id"), F.col("item_id").alias("_oi"), F.lower("code").alias("_oc"),
+        F.col("supplier_id").alias("_os"), F.col("production_order_id").alias("_or"), F.col("expires_on").alias("_old_exp"),
+    )
+    r = r.join(items, "item_id", "left").join(old, (F.col("item_id") == F.col("_oi")) & (F.lower("code") == F.col("_oc")), "left")
+    same_source = F.col("_os").eqNullSafe(F.col("supplier_id")) & F.col("_or").eqNullSafe(F.col("run_id"))
+    w = Window.partitionBy("item_id", F.lower("code")).orderBy("made_on", "supplier_id", "run_id")
+    r = r.withColumn("_first", F.first(F.struct("supplier_id", "run_id")).over(w)).withColumn("_n", F.row_number().over(w))
+    new_same = F.col("_first.supplier_id").eqNullSafe(F.col("supplier_id")) & F.col("_first.run_id").eqNullSafe(F.col("run_id"))
+    outcome = (
+        F.when(F.col("shelf_life_days").isNull() & F.col("item_id").isNull(), "refused:unknown_item")
+        .when(F.col("old_id").isNotNull(), F.when(same_source, "reused").otherwise("refused:other_source"))
+        .when(F.col("_n") == 1, "created").when(new_same, "reused").otherwise("refused:other_source")
+    )
+    known_item = t.products.select(F.col("id").alias("_ki"))
+    r = r.join(known_item, F.col("item_id") == F.col("_ki"), "left").withColumn(
+        "outcome", F.when(F.col("_ki").isNull(), "refused:unknown_item").otherwise(outcome)
+    )
+    expiry = F.coalesce("expires_on", F.date_add("made_on", F.col("shelf_life_days")))
+    new_id = _new_id("batches", F.col("item_id").cast("string"), F.lower("code"))
+    r = r.withColumn("batch_id", F.when(F.col("outcome") == "created", new_id).when(F.col("outcome") == "reused", F.coalesce("old_id", new_id)))
+    stamp = _stamp(settings)
+    created = r.filter(F.col("outcome") == "created").select(
+        F.col("batch_id").alias("id"), "item_id", "code", "made_on", expiry.alias("expires_on"), "supplier_id", "supplier_lot",
+        F.col("run_id").alias("production_order_id"), F.lit(False).alias("on_hold"), F.lit("").alias("hold_reason"),
+        stamp.alias("created_at"), stamp.alias("updated_at"),
+    )
+    out = r.select(
+        "item_id", "code", "outcome", "batch_id",
+        F.when(F.col("outcome") == "refused:other_source", F.lit(None).cast("date"))
+        .when(F.col("old_id").isNotNull(), F.col("_old_exp")).otherwise(expiry).alias("expires_on"),
+    )
+    return Posting(out, {"batches": t.batches.unionByName(created)}, {"batches": created})
+
+
+def _moves(df: DataFrame, settings: Settings) -> DataFrame:
+    """Ledger rows from ``df[event_key, item_id, warehouse_id, batch_id, line_id, production_order_id, kind, quantity, reason, source_event]``."""
+    stamp = _stamp(settings)
+    return df.select(
+        _new_id("stock_moves", "event_key").alias("id"), "item_id", "warehouse_id", "batch_id", "line_id",
+        "production_order_id", "kind", qty("quantity").alias("quantity"), "reason", "event_key", "source_event",
+        stamp.alias("created_at"), stamp.alias("updated_at"), stamp.alias("received_at"),
+    )
+
+
+def _complete_orders(t: Tables, lines_after: DataFrame, touched: DataFrame, settings: Settings) -> DataFrame:
+    open_left = lines_after.filter(F.col("completed") < F.col("quantity")).select("order_id").distinct()
+    done = touched.select("order_id").distinct().join(open_left, "order_id", "left_anti").select(
+        F.col("order_id").alias("id"), F.lit("completed").alias("status")
+    ).join(t.trade_orders.filter(F.col("status") == "open").select("id"), "id", "left_semi")
+    return _patch(t.trade_orders, done, "id", ["status"], settings)
+
+
+def post_receipts(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
+    """Receive ``requests[line_id, qty, event, batch?, expires_on?, supplier_lot?, seq]`` against open purchase lines.
+
+    Up to the open quantity, in seq order per line. A lot is required exactly
+    when the product is batch-managed; it is registered with the supplier as
+    its source. Each receipt advances its line; an order with every line
+    done is completed.
+    """
+    cols = requests.columns
+
+    def opt(name, dtype):
+        return (F.col(name) if name in cols else F.lit(None)).cast(dtype).alias(name)
+
+    lines = t.order_lines.select(F.col("id").alias("line_id"), "order_id", "item_id", "quantity", "completed")
+    orders = t.trade_orders.select(F.col("id").alias("order_id"), "kind", "status", "warehouse_id", "partner_id", F.col("code").alias("order_code"))
+    items = t.products.select(F.col("id").alias("item_id"), "batch_managed")
+    seen = t.ledger.filter(F.col("source_event").isNotNull()).select(F.col("source_event").alias("event")).distinct().withColumn("_seen", F.lit(True))
+    r = requests.select(
+        "line_id", F.col("qty").cast("decimal(14,3)").alias("qty"), "event", opt("batch", "string"),
+        opt("expires_on", "date"), opt("supplier_lot", "string"), (F.col("seq") if "seq" in cols else F.lit(0)).alias("seq"),
+    ).join(lines, "line_id", "left").join(orders, "order_id", "left").join(items, "item_id", "left").join(seen, "event", "left")
+    pre = (
+        F.when(F.col("order_id").isNull(), "refused:no_line")
+        .when((F.col("kind") != "purchase") | (F.col("status") != "open"), "refused:order_not_open")
+        .when(F.col("_seen").isNotNull(), "refused:duplicate_event")
+        .when(F.col("qty") <= 0, "refused:quantity")
+        .when(F.col("batch_managed") & F.col("batch").isNull(), "refused:lot_required")
+        .when(~F.col("batch_managed") & F.col("batch").isNotNull(), "refused:not_batch_managed")
+    )
+    r = r.withColumn("_pre", pre).withColumn("request_id", F.monotonically_increasing_id())
+    r = cut_lineage(r)
+    # Requests that pass the checks take the line's open quantity whole or not at all, in seq order.
+    valid = r.filter(F.col("_pre").isNull())
+    room = valid.select("line_id", (F.col("quantity") - F.col("completed")).alias("supply")).distinct()
+    decided = allocation.admit(valid.select("request_id", "line_id", "qty", "seq"), room, ["seq"], "seq", keys=["line_id"])
+    r = r.join(decided, "request_id", "left").withColumn(
+        "outcome", F.coalesce("_pre", F.when(~F.col("admitted"), "refused:over_open_quantity"), F.lit("received"))
+    )
+    ok = r.filter(F.col("outcome") == "received")
+    lots = register_batches(
+        t, ok.filter(F.col("batch").isNotNull()).select(
+            "item_id", F.col("batch").alias("code"), F.lit(settings.today).alias("made_on"), "expires_on",
+            F.col("partner_id").alias("supplier_id"), "supplier_lot",
+        ).dropDuplicates(["item_id", "code"]), settings,
+    )
+    lot_ids = lots.outcomes.select("item_id", F.col("code").alias("batch"), "batch_id", F.col("outcome").alias("_lot"))
+    ok = ok.join(lot_ids, ["item_id", "batch"], "left").filter(F.col("_lot").isNull() | F.col("_lot").isin("created", "reused"))
+    moves = _moves(ok.select(
+        F.col("event").alias("event_key"), "item_id", "warehouse_id", "batch_id", "line_id",
+        F.lit(None).cast("bigint").alias("production_order_id"), F.lit("receipt").alias("kind"), F.col("qty").alias("quantity"),
+        F.concat(F.lit("receive "), F.col("order_code")).alias("reason"), F.col("event").alias("source_event"),
+    ), settings)
+    got = ok.groupBy("line_id").agg(F.sum("qty").alias("_got"))
+    stamp = _stamp(settings)
+    lines_after = t.order_lines.join(got.withColumnRenamed("line_id", "id"), "id", "left").select(*[
+        qty(F.col("completed") + F.coalesce("_got", F.lit(0))).alias(c) if c == "completed"
+        else F.when(F.col("_got").isNotNull(), stamp).otherwise(F.col(c)).alias(c) if c == "updated_at"
+        else F.col(c) for c in t.order_lines.columns
+    ])
+    orders_after = _complete_orders(t, lines_after, ok, settings)
+    outcomes = r.join(ok.select("line_id", "seq", F.lit(True).alias("_ok")), ["line_id", "seq"], "left").select(
+        "line_id", "event", F.when(F.col("_ok"), "received").when(F.col("outcome") == "received", "refused:lot_source")
+        .otherwise(F.col("outcome")).alias("outcome"), "qty",
+    )
+    return Posting(
+        outcomes,
+        {"stock_moves": t.stock_moves.unionByName(moves), "order_lines": lines_after, "trade_orders": orders_after,
+         "batches": lots.tables["batches"]},
+        {"stock_moves": moves, "batches": lots.appended["batches"]},
+    )
+
+
+def plan_production(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
+    """Create planned runs ``requests[item_id, qty, due_on, warehouse_id?, code?, for_order_id?, seq]``.
+
+    The product must be made and have a BOM. The warehouse defaults to the
+    lowest warehouse code; the code defaults to the next 'MO-n' after the
+    highest numbered run, numbered in seq order.
+    """
+    cols = requests.columns
+
+    def opt(name, dtype):
+        return (F.col(name) if name in cols else F.lit(None)).cast(dtype).alias(name)
+
+    r = requests.select(
+        "item_id", F.col("qty").cast("decimal(14,3)").alias("qty"), F.col("due_on").cast("date").alias("due_on"),
+        opt("warehouse_id", "bigint"), opt("code", "string"), opt("for_order_id", "bigint"), "seq",
+    )
+    made = t.products.filter(F.col("kind") == "made").select(F.col("id").alias("item_id"), F.lit(True).alias("_made"))
+    has_bom = t.bom_lines.select(F.col("parent_id").alias("item_id")).distinct().withColumn("_bom", F.lit(True))
+    first_wh = t.warehouses.groupBy().agg(F.min_by("id", "code").alias("_default_wh"))
+    whs = t.warehouses.select(F.col("id").alias("_wh"))
+    codes = t.production_orders.select(F.lower("code").alias("_lc")).distinct().withColumn("_taken", F.lit(True))
+    r = (
+        r.join(made, "item_id", "left").join(has_bom, "item_id", "left").crossJoin(F.broadcast(first_wh))
+        .withColumn("warehouse_id", F.coalesce("warehouse_id", "_default_wh"))
+        .join(F.broadcast(whs), F.col("warehouse_id") == F.col("_wh"), "left")
+        .join(codes, F.lower("code") == F.col("_lc"), "left")
+    )
+    outcome = (
+        F.when(F.col("_made").isNull(), "refused:not_made").when(F.col("_bom").isNull(), "refused:no_bom")
+        .when((F.col("qty").isNull()) | (F.col("qty") <= 0) | F.col("due_on").isNull(), "refused:invalid_value")
+        .when(F.col("_wh").isNull(), "refused:unknown_warehouse").when(F.col("_taken").isNotNull(), "refused:code_exists")
+        .otherwise("planned")
+    )
+    r = r.withColumn("outcome", outcome)
+    top = t.production_orders.filter(F.col("code").rlike(r"^MO-[0-9]+$")).groupBy().agg(
+        F.coalesce(F.max(F.regexp_extract("code", r"^MO-([0-9]+)$", 1).cast("long")), F.lit(0)).alias("_top")
+    )
+    unnamed = r.filter((F.col("outcome") == "planned") & F.col("code").isNull()).orderBy("seq")
+    numbered = unnamed.rdd.zipWithIndex().map(lambda p: (p[0]["seq"], p[1])).toDF("seq long, _n long")
+    r = r.join(numbered, "seq", "left").crossJoin(F.broadcast(top)).withColumn(
+        "code", F.coalesce("code", F.when(F.col("_n").isNotNull(), F.concat(F.lit("MO-"), (F.col("_top") + F.col("_n") + 1).cast("string"))))
+    )
+    stamp = _stamp(settings)
+    runs = r.filter(F.col("outcome") == "planned").select(
+        _new_id("production_orders", F.col("code")).alias("id"), "code", "item_id", "warehouse_id",
+        F.col("qty").alias("planned_qty"), qty(F.lit(0)).alias("completed_qty"), F.lit("planned").alias("status"),
+        "due_on", "for_order_id", F.create_map().cast("map<string,string>").alias("source_data"),
+        stamp.alias("created_at"), stamp.alias("updated_at"),
+    )
+    out = r.select("seq", "item_id", "code", "warehouse_id", "qty", "due_on", "outcome")
+    return Posting(out, {"production_orders": t.production_orders.unionByName(runs)}, {"production_orders": runs})
+
+
+def _split_key(event: Column, picks: Column, pick_no: Column) -> Column:
+    """The event key of one pick: the event itself for a single pick, else event:n."""
+    return F.when(picks == 1, event).otherwise(F.concat_ws(":", event, pick_no.cast("string")))
+
+
+def post_transfers(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
+    """Move stock ``requests[item_id, from_warehouse_id, to_warehouse_id, qty, event, seq]`` by FEFO.
+
+    Each admitted transfer books an out leg per lot (event ':out') and the
+    same lots into the other warehouse (event ':in'), so it nets to zero.
+    Transfers out of a warehouse are admitted in seq order against the
+    stock there before the batch (arrivals in the same batch are not
+    counted).
+    """
+    seen = t.ledger.filter(F.col("source_event").isNotNull()).select(F.col("source_event").alias("event")).distinct().withColumn("_seen", F.lit(True))
+    r = requests.select(
+        F.monotonically_increasing_id().alias("request_id"), "item_id", F.col("from_warehouse_id").alias("warehouse_id"),
+        "to_warehouse_id", F.col("qty").cast("decimal(14,3)").alias("qty"), "event", "seq",
+    ).join(seen, "event", "left")
+    r = cut_lineage(r)
+    pre = (
+        F.when(F.col("warehouse_id") == F.col("to_warehouse_id"), "refused:same_warehouse")
+        .when(F.col("_seen").isNotNull(), "refused:duplicate_event").when(F.col("qty") <= 0, "refused:quantity")
+    )
+    r = r.withColumn("_pre", pre)
+    valid = r.filter(F.col("_pre").isNull()).select("request_id", "item_id", "warehouse_id", "qty", "seq")
+    picks = cut_lineage(allocation.allocate(t, valid, ["seq"], settings))
+    good = picks.filter("pick_no > 0")
+    n = good.groupBy("request_id").agg(F.count("*").alias("_picks"))
+    legs = good.join(n, "request_id").join(r.select("request_id", "item_id", "warehouse_id", "to_warehouse_id", "event"), "request_id")
+    out_legs = legs.select(
+        _split_key(F.concat(F.col("event"), F.lit(":out")), F.col("_picks"), F.col("pick_no")).alias("event_key"),
+        "item_id", "warehouse_id", "batch_id", F.lit(None).cast("bigint").alias("line_id"),
+        F.lit(None).cast("bigint").alias("production_order_id"), F.lit("transfer").alias("kind"),
+        (-F.col("quantity")).alias("quantity"), F.lit("transfer out").alias("reason"), F.col("event").alias("source_event"),
+    )
+    in_legs = legs.select(
+        _split_key(F.concat(F.col("event"), F.lit(":in")), F.col("_picks"), F.col("pick_no")).alias("event_key"),
+        "item_id", F.col("to_warehouse_id").alias("warehouse_id"), "batch_id", F.lit(None).cast("bigint").alias("line_id"),
+        F.lit(None).cast("bigint").alias("production_order_id"), F.lit("transfer").alias("kind"),
+        F.col("quantity"), F.lit("transfer in").alias("reason"), F.col("event").alias("source_event"),
+    )
+    moves = _moves(out_legs.unionByName(in_legs), settings)
+    moved = good.groupBy("request_id").agg(F.sum("quantity").alias("_moved"))
+    outcomes = r.join(moved, "request_id", "left").select(
+        "event", "item_id", F.col("warehouse_id").alias("from_warehouse_id"), "to_warehouse_id",
+        F.coalesce("_pre", F.when(F.col("_moved").isNotNull(), "transferred"), F.lit("refused:insufficient_stock")).alias("outcome"),
+        qty(F.coalesce("_moved", F.lit(0))).alias("quantity"),
+    )
+    return Posting(outcomes, {"stock_moves": t.stock_moves.unionByName(moves)}, {"stock_moves": moves})
+
+
+def post_adjustments(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
+    """Book signed changes ``requests[item_id, warehouse_id, delta, reason, event, batch_id?, seq]``.
+
+    A change must be nonzero with a reason, name a lot exactly when the
+    product is batch-managed (held and expired lots are allowed), and may
+    not take the balance of its stock key below zero, counting earlier
+    admitted changes in seq order. Keys whose running balance never dips
+    below zero are admitted with one running sum; only the others are folded
+    request by request.
+    """
+    cols = requests.columns
+    r = requests.select(
+        F.monotonically_increasing_id().alias("request_id"), "item_id", "warehouse_id",
+        F.col("delta").cast("decimal(14,3)").alias("delta"), "reason", "event",
+        (F.col("batch_id") if "batch_id" in cols else F.lit(None)).cast("bigint").alias("batch_id"), "seq",
+    )
+    items = t.products.select(F.col("id").alias("item_id"), "batch_managed")
+    lots = t.batches.select(F.col("id").alias("batch_id"), F.col("item_id").alias("_lot_item"))
+    seen = t.ledger.filter(F.col("source_event").isNotNull()).select(F.col("source_event").alias("event")).distinct().withColumn("_seen", F.lit(True))
+    r = r.join(items, "item_id", "left").join(lots, "batch_id", "left").join(seen, "event", "left")
+    pre = (
+        F.when(F.col("batch_managed").isNull(), "refused:unknown_item")
+        .when((F.col("delta").isNull()) | (F.col("delta") == 0), "refused:zero_quantity")
+        .when(F.trim(F.coalesce("reason", F.lit(""))) == "", "refused:blank_reason")
+        .when(F.col("batch_managed") & (F.col("batch_id").isNull() | (F.col("_lot_item") != F.col("item_id"))), "refused:lot_required")
+        .when(~F.col("batch_managed") & F.col("batch_id").isNotNull(), "refused:not_batch_managed")
+        .when(F.col("_seen").isNotNull(), "refused:duplicate_event")
+    )
+    r = cut_lineage(r.withColumn("_pre", pre))
+    key = ["item_id", "warehouse_id", "_bkey"]
+    valid = r.filter(F.col("_pre").isNull()).withColumn("_bkey", F.coalesce("batch_id", F.lit(-1)))
+    bal = t.ledger.groupBy("item_id", "warehouse_id", F.coalesce("batch_id", F.lit(-1)).alias("_bkey")).agg(F.sum("quantity").alias("_bal"))
+    valid = valid.join(bal, key, "left").withColumn("_bal", F.coalesce("_bal", F.lit(0)))
+    w = Window.partitionBy(*key).orderBy("seq", "request_id").rowsBetween(Window.unboundedPreceding, 0)
+    valid = valid.withColumn("_run", F.col("_bal") + F.sum("delta").over(w))
+    dips = valid.groupBy(*key).agg(F.min("_run").alias("_low")).filter(F.col("_low") < 0).select(*key)
+    easy = valid.join(dips, key, "left_anti").select("request_id", F.lit(True).alias("admitted"))
+    hard = valid.join(dips, key, "left_semi")
+    folded = hard.groupBy(*key).agg(
+        F.first("_bal").alias("_bal"),
+        F.sort_array(F.collect_list(F.struct("seq", "request_id", "delta"))).alias("_reqs"),
+    ).select(
+        "_reqs",
+        F.aggregate(
+            "_reqs", F.struct(F.col("_bal").cast("decimal(24,3)").alias("b"), F.array().cast("array<boolean>").alias("ok")),
+            lambda acc, x: F.struct(
+                F.when(acc["b"] + x["delta"] >= 0, acc["b"] + x["delta"]).otherwise(acc["b"]).cast("decimal(24,3)").alias("b"),
+                F.array_append(acc["ok"], acc["b"] + x["delta"] >= 0).alias("ok"),
+            ),
+        )["ok"].alias("_ok"),
+    ).select(F.explode(F.arrays_zip("_reqs", "_ok")).alias("z")).select(
+        F.col("z._reqs.request_id").alias("request_id"), F.col("z._ok").alias("admitted")
+    )
+    decided = easy.unionByName(folded)
+    r = r.join(decided, "request_id", "left").withColumn(
+        "outcome", F.coalesce("_pre", F.when(F.col("admitted"), "adjusted"), F.lit("refused:below_zero"))
+    )
+    moves = _moves(r.filter(F.col("outcome") == "adjusted").select(
+        F.col("event").alias("event_key"), "item_id", "warehouse_id", "batch_id", F.lit(None).cast("bigint").alias("line_id"),
+        F.lit(None).cast("bigint").alias("production_order_id"), F.lit("adjust").alias("kind"), F.col("delta").alias("quantity"),
+        "reason", F.col("event").alias("source_event"),
+    ), settings)
+    out = r.select("event", "item_id", "warehouse_id", "batch_id", "delta", "outcome")
+    return Posting(out, {"stock_moves": t.stock_moves.unionByName(moves)}, {"stock_moves": moves})
+
+
+def complete_production(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
+    """Book output ``requests[run_id, qty, event, batch?, seq]`` of released runs.
+
+    Up to what is left of the run. Every BOM component is issued by FEFO from
+    the run's warehouse (quantity x ratio, 3 places, event
+    '<event>:<component code>'); one short component refuses the whole
+    request and it takes nothing. Requests are taken in run due-date order;
+    when one is refused, the allocation is repeated without it, so later
+    requests see exactly the stock that earlier admitted ones left.
+    Output lots are registered with the run as source; a run whose
+    completed quantity reaches the plan closes.
+    """
+    cols = requests.columns
+    runs = t.production_orders.select(
+        F.col("id").alias("run_id"), F.col("code").alias("run_code"), "item_id", "warehouse_id", "status", "due_on",
+        (F.col("planned_qty") - F.col("completed_qty")).alias("left"),
+    )
+    seen = t.ledger.filter(F.col("source_event").isNotNull()).select(F.col("source_event").alias("event")).distinct().withColumn("_seen", F.lit(True))
+    managed = t.products.select(F.col("id").alias("item_id"), "batch_managed")
+    r = requests.select(
+        F.monotonically_increasing_id().alias("request_id"), "run_id", F.col("qty").cast("decimal(14,3)").alias("qty"), "event",
+        (F.col("batch") if "batch" in cols else F.lit(None)).cast("string").alias("batch"), "seq",
+    ).join(runs, "run_id", "left").join(seen, "event", "left").join(managed, "item_id", "left")
+    pre = (
+        F.when(F.col("status").isNull(), "refused:unknown_run").when(F.col("status") != "released", "refused:not_released")
+        .when(F.col("_seen").isNotNull(), "refused:duplicate_event").when(F.col("qty") <= 0, "refused:quantity")
+        .when(F.col("batch_managed") & F.col("batch").isNull(), "refused:lot_required")
+        .when(~F.col("batch_managed") & F.col("batch").isNotNull(), "refused:not_batch_managed")
+    )
+    r = cut_lineage(r.withColumn("_pre", pre))
+    valid = r.filter(F.col("_pre").isNull())
+    room = valid.select("run_id", F.col("left").alias("supply")).distinct()
+    fits = allocation.admit(valid.select("request_id", "run_id", "qty", "seq"), room, ["seq"], "seq", keys=["run_id"])
+    live = cut_lineage(valid.join(fits.filter("admitted"), "request_id").select(
+        "request_id", "run_id", "run_code", "item_id", "warehouse_id", "due_on", "qty", "event", "batch", "seq"
+    ))
+    bom = t.bom_lines.select(F.col("parent_id").alias("item_id"), F.col("component_id"), F.col("quantity").alias("ratio"))
+    codes = t.products.select(F.col("id").alias("component_id"), F.col("code").alias("component"))
+    needs = cut_lineage(live.join(bom, "item_id").join(codes, "component_id").select(
+        F.xxhash64("request_id", "component_id").alias("need_id"), "request_id", F.col("component_id").alias("item_id"),
+        "warehouse_id", qty(F.col("qty") * F.col("ratio")).alias("qty"), "due_on", "run_code", "seq", "component", "event",
+    ))
+    refused = None
+    while True:
+        pending = needs if refused is None else needs.join(refused, "request_id", "left_anti")
+        picks = cut_lineage(allocation.allocate(t, pending.select("need_id", "item_id", "warehouse_id", "qty", "due_on", "run_code", "seq")
+                                                .withColumnRenamed("need_id", "request_id"), ["due_on", "run_code", "seq"], settings))
+        short = picks.filter("pick_no = 0").select(F.col("request_id").alias("need_id")).join(needs, "need_id").select(
+            "request_id", "warehouse_id", "due_on", "run_code", "seq"
+        )
+        if short.isEmpty():
+            break
+        w = Window.partitionBy("warehouse_id").orderBy("due_on", "run_code", "seq")
+        first = short.withColumn("_n", F.row_number().over(w)).filter("_n = 1").select("request_id").distinct()
+        refused = cut_lineage(first if refused is None else refused.unionByName(first))
+    good = picks.filter("pick_no > 0").withColumnRenamed("request_id", "need_id").join(needs.drop("qty"), "need_id")
+    n = good.groupBy("need_id").agg(F.count("*").alias("_picks"))
+    issues = good.join(n, "need_id").select(
+        _split_key(F.concat_ws(":", "event", "component"), F.col("_picks"), F.col("pick_no")).alias("event_key"),
+        "item_id", "warehouse_id", "batch_id", F.lit(None).cast("bigint").alias("line_id"),
+        F.col("request_id").alias("_rid"), F.lit("issue").alias("kind"), (-F.col("quantity")).alias("quantity"),
+        F.concat(F.lit("issue to "), F.col("run_code")).alias("reason"), F.col("event").alias("source_event"),
+    ).join(live.select(F.col("request_id").alias("_rid"), F.col("run_id").alias("production_order_id")), "_rid").drop("_rid")
+    done = live if refused is None else live.join(refused, "request_id", "left_anti")
+    lots = register_batches(t, done.filter(F.col("batch").isNotNull()).select(
+        "item_id", F.col("batch").alias("code"), F.lit(settings.today).alias("made_on"), F.col("run_id").alias("run_id"),
+    ).dropDuplicates(["item_id", "code"]), settings)
+    lot_ids = lots.outcomes.select("item_id", F.col("code").alias("batch"), "batch_id")
+    output = done.join(lot_ids, ["item_id", "batch"], "left").select(
+        F.col("event").alias("event_key"), "item_id", "warehouse_id", "batch_id", F.lit(None).cast("bigint").alias("line_id"),
+        F.col("run_id").alias("production_order_id"), F.lit("output").alias("kind"), F.col("qty").alias("quantity"),
+        F.concat(F.lit("made on "), F.col("run_code")).alias("reason"), F.col("event").alias("source_event"),
+    )
+    moves = _moves(issues.unionByName(output), settings)
+    made = done.groupBy("run_id").agg(F.sum("qty").alias("_made"))
+    stamp = _stamp(settings)
+    runs_after = t.production_orders.join(made.withColumnRenamed("run_id", "id"), "id", "left").select(*[
+        qty(F.col("completed_qty") + F.coalesce("_made", F.lit(0))).alias(c) if c == "completed_qty"
+        else F.when(F.col("_made").isNotNull() & (F.col("completed_qty") + F.col("_made") >= F.col("planned_qty")), "closed")
+        .otherwise(F.col("status")).alias(c) if c == "status"
+        else F.when(F.col("_made").isNotNull(), stamp).otherwise(F.col(c)).alias(c) if c == "updated_at"
+        else F.col(c) for c in t.production_orders.columns
+    ])
+    over = r.join(fits.filter(~F.col("admitted")).select("request_id", F.lit(True).alias("_over")), "request_id", "left")
+    if refused is not None:
+        over = over.join(refused.withColumn("_short", F.lit(True)), "request_id", "left")
+    else:
+        over = over.withColumn("_short", F.lit(None).cast("boolean"))
+    outcomes = over.select(
+        "run_code", "event", "qty",
+        F.coalesce("_pre", F.when(F.col("_over"), "refused:over_plan"), F.when(F.col("_short"), "refused:short_component"),
+                   F.lit("completed")).alias("outcome"),
+    )
+    return Posting(
+        outcomes,
+        {"stock_moves": t.stock_moves.unionByName(moves), "production_orders": runs_after, "batches": lots.tables["batches"]},
+        {"stock_moves": moves, "batches": lots.appended["batches"]},
+    )
