@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import allocation as _allocation
 from stockflow.operators import compliance as _compliance
+from stockflow.operators import constraints as _constraints
 from stockflow.operators import imports as _imports
 from stockflow.operators import lineage as _lineage
 from stockflow.operators import matching as _matching
@@ -21,6 +22,7 @@ from stockflow.plans import boards as _boards
 from stockflow.plans import documents as _documents
 from stockflow.settings import Settings
 from stockflow.sources import exports as _exports
+from stockflow.sources import snapshot as _snapshot
 from stockflow.streaming import ledger as _stream
 from stockflow.sources.tables import load_tables
 
@@ -367,3 +369,24 @@ def stream_stock_balance(spark: SparkSession, path: str) -> DataFrame:
     out = _stream.run_folder(spark, "stream-balance")
     _stream.stream_stock_balance(spark, _feed(path), out).awaitTermination()
     return _stream.read_balance(spark, out)
+
+
+# --- validation and snapshots ----------------------------------------------------
+
+
+def check_constraints(spark: SparkSession, path: str) -> DataFrame:
+    """Every broken schema rule, one row per (table, id, rule)."""
+    return _constraints.check_constraints(load_tables(spark, path))
+
+
+def export_snapshot(spark: SparkSession, path: str, settings: Settings = DEFAULT, fmt: str = "parquet") -> DataFrame:
+    """Snapshot every table into a new folder under the shared checkpoint folder; return its manifest."""
+    target = _stream.run_folder(spark, "snapshot")
+    return _snapshot.export_snapshot(load_tables(spark, path), target, fmt, settings)
+
+
+def approval_checks(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Why each draft sales order must wait for approval (empty when it need not)."""
+    t = load_tables(spark, path)
+    drafts = t.trade_orders.filter((F.col("kind") == "sales") & (F.col("status") == "draft")).select(F.col("id").alias("order_id"))
+    return _postings.approval_checks(t, drafts, settings).select("code", "reasons", "needs_approval")
