@@ -66,3 +66,14 @@ def test_expiry_order_held_and_expired_lots(spark):
     )
     got = sorted((r.pick_no, r.batch_id, r.quantity) for r in allocate(t, reqs, ["due_on"], Settings()).collect())
     assert got == [(1, 2, Decimal("4.000")), (2, 1, Decimal("3.000"))]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distributed_path_matches_sequential_model(spark, data_root, folder, monkeypatch):
+    # Force every key through admission rounds and running totals, as for hot keys.
+    from stockflow.operators import allocation
+
+    monkeypatch.setattr(allocation, "FOLD_MAX_ROWS", 0)
+    path = os.path.join(data_root, folder)
+    got = Counter(tuple(r) for r in jobs.allocate_fefo(spark, path).collect())
+    assert got == Counter(model_picks(path))
