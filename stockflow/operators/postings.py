@@ -352,20 +352,19 @@ def append_moves(t: Tables, feed: DataFrame, ledger: DataFrame | None = None) ->
     items = t.products.select(F.col("id").alias("item_id"), F.lit(True).alias("_item_ok"))
     whs = t.warehouses.select(F.col("id").alias("warehouse_id"), F.lit(True).alias("_wh_ok"))
     lots = t.batches.select(F.col("id").alias("batch_id"), F.col("item_id").alias("_lot_item"))
-    cand = rows.filter((F.col("_rn") == 1) & F.col("_known").isNull())
-    cand = cand.join(F.broadcast(items), "item_id", "left").join(F.broadcast(whs), "warehouse_id", "left").join(lots, "batch_id", "left")
+    judged = rows.join(items, "item_id", "left").join(F.broadcast(whs), "warehouse_id", "left").join(lots, "batch_id", "left")
     bad_ref = (
         F.col("_item_ok").isNull() | F.col("_wh_ok").isNull()
         | (F.col("batch_id").isNotNull() & (F.col("_lot_item").isNull() | (F.col("_lot_item") != F.col("item_id"))))
     )
     verdict = (
-        F.when(F.col("quantity") == 0, "rejected:zero_quantity")
+        F.when((F.col("_rn") > 1) | F.col("_known").isNotNull(), "duplicate")
+        .when(F.col("quantity") == 0, "rejected:zero_quantity")
         .when(F.trim(F.coalesce("reason", F.lit(""))) == "", "rejected:blank_reason")
         .when(bad_ref, "rejected:unknown_reference").otherwise("appended")
     )
-    cand = cand.withColumn("outcome", verdict)
-    others = rows.filter((F.col("_rn") > 1) | F.col("_known").isNotNull()).select("id", "event_key", F.lit("duplicate").alias("outcome"))
-    outcomes = cand.select("id", "event_key", "outcome").unionByName(others)
+    cand = judged.withColumn("outcome", verdict)
+    outcomes = cand.select("id", "event_key", "outcome")
     accepted = cand.filter(F.col("outcome") == "appended").select(*LEDGER_COLUMNS)
     new_ledger = accepted if ledger is None else ledger.select(*LEDGER_COLUMNS).unionByName(accepted)
     return Posting(outcomes, {"ledger": new_ledger}, {"ledger": accepted})
@@ -396,6 +395,7 @@ def post_shipments(t: Tables, requests: DataFrame, settings: Settings = Settings
     admitted request books one delivery per pick; its line is advanced and
     an order whose lines are then all complete becomes completed.
     """
+    t = t.pinned(["item_id", "warehouse_id", "batch_id", "quantity", "source_event"])
     orders = t.trade_orders.select(
         F.col("id").alias("order_id"), "kind", "status", "warehouse_id", "due_on", F.col("code").alias("order_code")
     )

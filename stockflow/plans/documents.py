@@ -89,14 +89,24 @@ def item_detail(t: Tables, settings: Settings = Settings()) -> DataFrame:
     lots with stock, components and where it is used."""
     wh = t.warehouses.select(F.col("id").alias("warehouse_id"), F.col("code").alias("warehouse"))
     z = zero(14, 3)
-    # Warehouses are a short fixed list, so the product x warehouse grid is a broadcast join.
-    grid = t.products.select(F.col("id").alias("item_id")).crossJoin(F.broadcast(wh))
-    pos = grid.join(stock_position(t, settings), ["item_id", "warehouse_id"], "left")
-    stock = nest(
-        pos, ["item_id"], [F.col("warehouse")],
-        [F.col("warehouse"), F.coalesce("on_hand", z).alias("on_hand"), F.coalesce("blocked", z).alias("blocked"),
-         F.coalesce("committed", z).alias("committed"), F.coalesce("incoming", z).alias("incoming")],
-        "stock",
+    # Sparse positions per product, then every warehouse filled in from the
+    # sorted warehouse list (one row, attached to every product).
+    held = nest(
+        stock_position(t, settings).join(F.broadcast(wh), "warehouse_id"), ["item_id"], [F.col("warehouse")],
+        [F.col("warehouse"), "on_hand", "blocked", "committed", "incoming"], "_held",
+    )
+    all_wh = wh.agg(F.sort_array(F.collect_list("warehouse")).alias("_all"))
+
+    def cell(w):
+        hit = F.filter(F.coalesce(F.col("_held"), F.array().cast(held.schema["_held"].dataType)), lambda s: s["warehouse"] == w)
+        return F.when(F.size(hit) > 0, hit[0]).otherwise(
+            F.struct(w.alias("warehouse"), z.alias("on_hand"), z.alias("blocked"), z.alias("committed"), z.alias("incoming"))
+        )
+
+    stock = (
+        t.products.select(F.col("id").alias("item_id")).join(held, "item_id", "left")
+        .join(F.broadcast(all_wh), how="cross")
+        .select("item_id", F.transform("_all", cell).alias("stock"))
     )
     lots = t.batches.select(F.col("id").alias("batch_id"), F.col("code").alias("batch"))
     lot_rows = batch_stock(t, settings).filter(F.col("on_hand") != 0).join(lots, "batch_id").join(F.broadcast(wh), "warehouse_id")

@@ -128,15 +128,22 @@ class Tables:
     def spark(self) -> SparkSession:
         return self.stock_moves.sparkSession
 
-    def pinned(self) -> "Tables":
-        """A bundle whose ledger is materialised once in the checkpoint folder,
-        so several reports read one consistent stock position."""
-        from stockflow.session import cut_lineage
-
+    def with_ledger(self, ledger: DataFrame) -> "Tables":
+        """A bundle that uses ``ledger`` (already one row per event key) as its
+        ledger, for example the table the streaming ledger job maintains."""
         bundle = replace(self)
-        bundle.__dict__["ledger"] = cut_lineage(self.ledger)
+        bundle.__dict__["ledger"] = ledger
         return bundle
 
+    def pinned(self, columns: list[str] | None = None) -> "Tables":
+        """A bundle whose ledger (or the listed ledger columns) is materialised
+        once in the checkpoint folder, so several steps read one consistent
+        stock position without repeating the event-key shuffle."""
+        from stockflow.session import cut_lineage
+
+        ledger = self.ledger if columns is None else self.ledger.select(*columns)
+        return self.with_ledger(cut_lineage(ledger))
+
     def replace(self, **changes: DataFrame) -> "Tables":
         """A new bundle with some tables swapped (nothing changes in place)."""
         return replace(self, **changes)
