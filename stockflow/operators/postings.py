@@ -120,7 +120,16 @@ def release_orders(t: Tables, requests: DataFrame, settings: Settings = Settings
         F.when(F.col("outcome") == "pending", F.col("reasons")).otherwise(F.col("approval_note")).alias("approval_note"),
     )
     changed = out.filter(F.col("outcome").isin("pending", "released")).withColumnRenamed("order_id", "id")
-    return Posting(out, {"trade_orders": _patch(t.trade_orders, changed, "id", ["status", "approval", "approval_note"], settings)})
+    audit = changed.select(
+        F.when(F.col("outcome") == "pending", "approval requested").otherwise("release").alias("action"),
+        F.col("id").cast("string").alias("record_id"),
+        F.to_json(F.struct("status", "approval", F.col("approval_note").alias("note"))).alias("detail"),
+        _stamp(settings).alias("created_at"),
+    )
+    return Posting(
+        out, {"trade_orders": _patch(t.trade_orders, changed, "id", ["status", "approval", "approval_note"], settings)},
+        {"audit": audit},
+    )
 
 
 CLOSED = ("completed", "cancelled", "won", "lost")

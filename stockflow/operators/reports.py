@@ -250,6 +250,12 @@ def movement_log(t: Tables) -> DataFrame:
     )
 
 
+def audit_log(audit: DataFrame) -> DataFrame:
+    """The change history ``audit[id?, action, record_id, detail, created_at]`` in time order."""
+    order = ["created_at", "id"] if "id" in audit.columns else ["created_at", "record_id"]
+    return audit.select("action", "record_id", "detail", "created_at", *(["id"] if "id" in audit.columns else [])).orderBy(*order)
+
+
 def activity_log(t: Tables) -> DataFrame:
     """All notes with the record they refer to, as typed, in time order."""
     return t.activity.select("id", "record", "note", "created_at").orderBy("created_at", "id")

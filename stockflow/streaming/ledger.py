@@ -104,27 +104,47 @@ DELTA_SCHEMA = T.StructType([
 ])
 
 
+def _latest_before(spark: SparkSession, folder: str, batch_id: int) -> int:
+    """The newest balance version written before ``batch_id`` (-1 is the empty start)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = [
+        int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
+        if st.isDirectory() and st.getPath().getName().startswith("batch=")
+    ]
+    return max(v for v in versions if v < batch_id)
+
+
 def stream_stock_balance(spark: SparkSession, feed: str, out: str, files_per_batch: int | None = None,
                          available_now: bool = True):
-    """Start the balance stream: ``out/keys`` (counted event keys), ``out/deltas``.
+    """Start the balance stream: ``out/keys`` (counted event keys) and
+    ``out/balance`` (one full balance table per batch).
 
-    Each batch counts the earliest row of every new event key and writes its
-    per-(item, warehouse) change; the balance is the sum of the changes
-    (:func:`read_balance`), a small aggregate over at most one row per key
-    and batch.
+    Each batch counts the earliest row of every new event key and adds its
+    per-(item, warehouse) change to the previous balance version, writing a
+    new version named after the batch. A replayed batch reads the same
+    previous version and rewrites the same folder.
     """
-    keys_dir, deltas_dir = f"{out}/keys", f"{out}/deltas"
+    keys_dir, balance_dir = f"{out}/keys", f"{out}/balance"
     _init(spark, keys_dir, KEY_SCHEMA)
-    _init(spark, deltas_dir, DELTA_SCHEMA)
+    _init(spark, balance_dir, DELTA_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         known = _read_batches(spark, keys_dir, KEY_SCHEMA, batch_id)
         fresh = _earliest_per_key(batch).join(known, "event_key", "left_anti")
         fresh.select("event_key").write.mode("overwrite").parquet(f"{keys_dir}/batch={batch_id}")
-        fresh.groupBy("item_id", "warehouse_id").agg(
-            F.sum("quantity").cast("decimal(18,3)").alias("on_hand"), F.count("*").alias("moves"),
-            F.max("created_at").alias("last_created_at"),
-        ).write.mode("overwrite").parquet(f"{deltas_dir}/batch={batch_id}")
+        delta = fresh.groupBy("item_id", "warehouse_id").agg(
+            F.sum("quantity").alias("d_on_hand"), F.count("*").alias("d_moves"), F.max("created_at").alias("d_last"),
+        )
+        prev = spark.read.schema(DELTA_SCHEMA).parquet(f"{balance_dir}/batch={_latest_before(spark, balance_dir, batch_id)}")
+        merged = prev.join(delta, ["item_id", "warehouse_id"], "full_outer").select(
+            "item_id", "warehouse_id",
+            (F.coalesce("on_hand", F.lit(0)) + F.coalesce("d_on_hand", F.lit(0))).cast("decimal(18,3)").alias("on_hand"),
+            (F.coalesce("moves", F.lit(0)) + F.coalesce("d_moves", F.lit(0))).cast("bigint").alias("moves"),
+            F.greatest("last_created_at", "d_last").alias("last_created_at"),
+        )
+        merged.write.mode("overwrite").parquet(f"{balance_dir}/batch={batch_id}")
 
     writer = feed_stream(spark, feed, files_per_batch).writeStream.foreachBatch(write).option(
         "checkpointLocation", f"{out}/_checkpoint"
@@ -134,11 +154,9 @@ def stream_stock_balance(spark: SparkSession, feed: str, out: str, files_per_bat
 
 
 def read_balance(spark: SparkSession, out: str) -> DataFrame:
-    deltas = _read_batches(spark, f"{out}/deltas", DELTA_SCHEMA, 1 << 62)
-    return deltas.groupBy("item_id", "warehouse_id").agg(
-        F.sum("on_hand").cast("decimal(18,3)").alias("on_hand"), F.sum("moves").cast("bigint").alias("moves"),
-        F.max("last_created_at").alias("last_created_at"),
-    )
+    """The newest balance version."""
+    folder = f"{out}/balance"
+    return spark.read.schema(DELTA_SCHEMA).parquet(f"{folder}/batch={_latest_before(spark, folder, 1 << 62)}")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
