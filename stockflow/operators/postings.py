@@ -395,7 +395,7 @@ def audit_rows(action: str, accepted: DataFrame, settings: Settings = Settings()
 
 
 def post_shipments(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
-    """Ship sales lines by FEFO picks, ``requests[line_id, event, qty?, seq order columns]``.
+    """Ship sales lines by FEFO picks, ``requests[line_id, event, qty?, batch_id?]``.
 
     Requests are taken per (item, warehouse) in the order of
     :data:`stockflow.operators.allocation.SALES_ORDER` (due date, order code,
@@ -411,7 +411,8 @@ def post_shipments(t: Tables, requests: DataFrame, settings: Settings = Settings
     lines = t.order_lines.select(F.col("id").alias("line_id"), "order_id", "item_id", "line_no", "quantity", "completed")
     cols = requests.columns
     r = requests.select(
-        "line_id", "event", (F.col("qty") if "qty" in cols else F.lit(None).cast("decimal(14,3)")).alias("req_qty")
+        "line_id", "event", (F.col("qty") if "qty" in cols else F.lit(None).cast("decimal(14,3)")).alias("req_qty"),
+        (F.col("batch_id") if "batch_id" in cols else F.lit(None)).cast("bigint").alias("batch_id"),
     ).join(lines, "line_id", "left").join(orders, "order_id", "left")
     r = r.withColumn("open_qty", F.col("quantity") - F.col("completed")).withColumn(
         "qty", F.coalesce("req_qty", "open_qty")
@@ -426,7 +427,7 @@ def post_shipments(t: Tables, requests: DataFrame, settings: Settings = Settings
     )
     r = r.withColumn("refusal", refusal)
     valid = r.filter(F.col("refusal").isNull()).select(
-        F.col("line_id").alias("request_id"), "item_id", "warehouse_id", "qty", *allocation.SALES_ORDER
+        F.col("line_id").alias("request_id"), "item_id", "warehouse_id", "qty", "batch_id", *allocation.SALES_ORDER
     )
     picks = allocation.allocate(t, valid, allocation.SALES_ORDER, settings)
     info = r.select(F.col("line_id").alias("request_id"), "event", "item_id", "warehouse_id", "order_id", "order_code")
@@ -995,7 +996,7 @@ def _split_key(event: Column, picks: Column, pick_no: Column) -> Column:
 
 
 def post_transfers(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
-    """Move stock ``requests[item_id, from_warehouse_id, to_warehouse_id, qty, event, seq]`` by FEFO.
+    """Move stock ``requests[item_id, from_warehouse_id, to_warehouse_id, qty, event, seq, batch_id?]`` by FEFO.
 
     Each admitted transfer books an out leg per lot (event ':out') and the
     same lots into the other warehouse (event ':in'), so it nets to zero.
@@ -1007,6 +1008,7 @@ def post_transfers(t: Tables, requests: DataFrame, settings: Settings = Settings
     r = requests.select(
         F.monotonically_increasing_id().alias("request_id"), "item_id", F.col("from_warehouse_id").alias("warehouse_id"),
         "to_warehouse_id", F.col("qty").cast("decimal(14,3)").alias("qty"), "event", "seq",
+        (F.col("batch_id") if "batch_id" in requests.columns else F.lit(None)).cast("bigint").alias("batch_id"),
     ).join(seen, "event", "left")
     r = cut_lineage(r)
     pre = (
@@ -1014,7 +1016,7 @@ def post_transfers(t: Tables, requests: DataFrame, settings: Settings = Settings
         .when(F.col("_seen").isNotNull(), "refused:duplicate_event").when(F.col("qty") <= 0, "refused:quantity")
     )
     r = r.withColumn("_pre", pre)
-    valid = r.filter(F.col("_pre").isNull()).select("request_id", "item_id", "warehouse_id", "qty", "seq")
+    valid = r.filter(F.col("_pre").isNull()).select("request_id", "item_id", "warehouse_id", "qty", "batch_id", "seq")
     picks = cut_lineage(allocation.allocate(t, valid, ["seq"], settings))
     good = picks.filter("pick_no > 0")
     n = good.groupBy("request_id").agg(F.count("*").alias("_picks"))

@@ -77,3 +77,22 @@ def test_distributed_path_matches_sequential_model(spark, data_root, folder, mon
     path = os.path.join(data_root, folder)
     got = Counter(tuple(r) for r in jobs.allocate_fefo(spark, path).collect())
     assert got == Counter(model_picks(path))
+
+
+@pytest.mark.parametrize("bound", [50_000, 0])
+def test_named_lot_is_the_only_source(spark, bound, monkeypatch):
+    from stockflow.operators import allocation
+
+    monkeypatch.setattr(allocation, "FOLD_MAX_ROWS", bound)
+    lots = [(1, 1, "A", dt.date(2026, 8, 1), False), (2, 1, "B", dt.date(2026, 9, 1), False),
+            (3, 1, "C", dt.date(2026, 9, 1), True)]
+    t = _tables(spark, lots, [(1, 1, 1, "5"), (2, 1, 2, "5"), (3, 1, 3, "5")], [(1, True)])
+    reqs = spark.createDataFrame(
+        [(1, 1, 1, Decimal("4"), 2, dt.date(2026, 1, 1)), (2, 1, 1, Decimal("2"), 2, dt.date(2026, 1, 2)),
+         (3, 1, 1, Decimal("1"), 3, dt.date(2026, 1, 3)), (4, 1, 1, Decimal("3"), None, dt.date(2026, 1, 4))],
+        "request_id bigint, item_id bigint, warehouse_id bigint, qty decimal(14,3), batch_id bigint, due_on date",
+    )
+    got = sorted((r.request_id, r.pick_no, r.batch_id, r.quantity) for r in allocate(t, reqs, ["due_on"], Settings()).collect())
+    # Lot B gives 4 to request 1; request 2 wants 2 of B's last 1: refused. C is held: refused. Request 4 takes A.
+    assert got == [(1, 1, 2, Decimal("4.000")), (2, 0, None, Decimal("0.000")), (3, 0, None, Decimal("0.000")),
+                   (4, 1, 1, Decimal("3.000"))]
