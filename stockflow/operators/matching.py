@@ -6,9 +6,11 @@ ignoring case, or id text); otherwise partial matches (id prefix, code
 prefix, name or code fragment) decide: one is a match, none is no match and
 several are ambiguous, with the candidates listed.
 
-Partial matching is an equi-join: every fragment of every code (and every
-prefix of every id) is exploded once and joined on the typed value, so no
-reference is compared with every record.
+Partial matching is an equi-join: fragments of codes (and prefixes of ids)
+are exploded and joined on the typed value, so no reference is compared
+with every record. Only values without an exact match take part, and
+only fragments as long as one of those values are formed; the driver sees
+just the short list of those lengths.
 """
 
 from __future__ import annotations
@@ -23,23 +25,22 @@ from stockflow.sources.tables import Tables
 MAX_FRAGMENT = 40
 
 
-def _fragments(text: Column) -> Column:
-    """Every substring of ``text`` (up to MAX_FRAGMENT characters)."""
-    n = F.least(F.length(text), F.lit(MAX_FRAGMENT))
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
-    return F.flatten(
+def _fragments(text: Column, lengths: list[int]) -> Column:
+    """Every substring of ``text`` whose length is one of ``lengths``."""
+    parts = [
         F.transform(
-            starts,
-            lambda s: F.transform(
-                F.sequence(F.lit(1), F.greatest(F.least(n, F.length(text) - s + 1), F.lit(1))),
-                lambda k: F.substring(text, s, k),
-            ),
+            F.sequence(F.lit(1), F.greatest(F.length(text) - F.lit(n - 1), F.lit(1))), lambda s, n=n: F.substring(text, s, n)
         )
-    )
+        for n in lengths
+    ]
+    return F.filter(F.flatten(F.array(*parts)), lambda x: F.length(x) > 0) if parts else F.array().cast("array<string>")
 
 
-def _prefixes(text: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), lambda k: F.substring(text, 1, k))
+def _prefixes(text: Column, lengths: list[int]) -> Column:
+    """The prefixes of ``text`` with the given lengths (where the text is long enough)."""
+    return F.filter(
+        F.array(*[F.when(F.length(text) >= n, F.substring(text, 1, n)) for n in lengths]), lambda x: x.isNotNull()
+    ) if lengths else F.array().cast("array<string>")
 
 
 def resolve(refs: DataFrame, records: DataFrame, has_name: bool = False) -> DataFrame:
@@ -56,14 +57,20 @@ def resolve(refs: DataFrame, records: DataFrame, has_name: bool = False) -> Data
     exact = by_code.unionByName(by_id).distinct()
     exact_n = exact.groupBy("value").agg(F.count("*").alias("n_exact"), F.sort_array(F.collect_list("id")).alias("exact_ids"))
 
+    # Only values without an exact match need partial matching, and only
+    # fragments as long as one of those values can match them.
+    open_values = lv.join(exact_n, "value", "left_anti").filter(F.col("value") != "")
+    lengths = sorted(
+        r[0] for r in open_values.select(F.length("value")).distinct().collect() if 0 < r[0] <= MAX_FRAGMENT
+    )
     frag_source = F.lower("name") if has_name else F.col("lcode")
-    frags = recs.select("id", F.explode(F.array_distinct(_fragments(frag_source))).alias("lv"))
-    partial = [lv.join(frags, "lv").select("value", "id")]
+    frags = recs.select("id", F.explode(F.array_distinct(_fragments(frag_source, lengths))).alias("lv"))
+    partial = [open_values.join(frags, "lv").select("value", "id")]
     if has_name:
-        code_pre = recs.select("id", F.explode(F.array_distinct(_prefixes(F.col("lcode")))).alias("lv"))
-        partial.append(lv.join(code_pre, "lv").select("value", "id"))
-    id_pre = records.select("id", F.explode(_prefixes(F.col("id").cast("string"))).alias("value"))
-    partial.append(values.join(id_pre, "value").select("value", "id"))
+        code_pre = recs.select("id", F.explode(F.array_distinct(_prefixes(F.col("lcode"), lengths))).alias("lv"))
+        partial.append(open_values.join(code_pre, "lv").select("value", "id"))
+    id_pre = records.select("id", F.explode(_prefixes(F.col("id").cast("string"), lengths)).alias("value"))
+    partial.append(open_values.select("value").join(id_pre, "value").select("value", "id"))
     cands = partial[0]
     for p in partial[1:]:
         cands = cands.unionByName(p)
