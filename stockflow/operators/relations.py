@@ -61,6 +61,18 @@ def _open_lines(t: Tables, kind: str) -> DataFrame:
     return t.order_lines.join(orders, "order_id")
 
 
+def stock_balances(t: Tables) -> DataFrame:
+    """Ledger balance per (item, warehouse, lot); lot is NULL for products without lots.
+
+    Every stock figure starts from this one aggregate, so a plan that needs
+    several of them deduplicates and scans the movement feed once (Spark
+    reuses the identical exchange) and later joins meet pre-aggregated rows.
+    """
+    return t.ledger.groupBy("item_id", "warehouse_id", "batch_id").agg(
+        F.sum("quantity").cast("decimal(24,3)").alias("balance")
+    )
+
+
 def stock_position(t: Tables, settings: Settings = Settings()) -> DataFrame:
     """Stock per product and warehouse.
 
@@ -73,13 +85,10 @@ def stock_position(t: Tables, settings: Settings = Settings()) -> DataFrame:
     Spark pre-aggregates map-side before the single shuffle on the key.
     """
     z = zero(24, 3)
-    ledger = t.ledger.select("item_id", "warehouse_id", "batch_id", "quantity").join(
-        blocked_batches(t, settings), "batch_id", "left"
-    )
-    moves = ledger.select(
-        "item_id", "warehouse_id",
-        F.col("quantity").cast("decimal(24,3)").alias("on_hand"),
-        F.when(F.col("is_blocked"), F.col("quantity")).otherwise(0).cast("decimal(24,3)").alias("blocked"),
+    balances = stock_balances(t).join(blocked_batches(t, settings), "batch_id", "left")
+    moves = balances.select(
+        "item_id", "warehouse_id", F.col("balance").alias("on_hand"),
+        F.when(F.col("is_blocked"), F.col("balance")).otherwise(0).cast("decimal(24,3)").alias("blocked"),
         z.alias("committed"), z.alias("incoming"), F.lit(True).alias("has_ledger"),
     )
     sales = _open_lines(t, "sales").select(
@@ -120,9 +129,8 @@ def stock_position(t: Tables, settings: Settings = Settings()) -> DataFrame:
 def lot_balances(t: Tables) -> DataFrame:
     """Ledger balance per (batch, warehouse) for movements that name a lot."""
     return (
-        t.ledger.filter(F.col("batch_id").isNotNull())
-        .groupBy("batch_id", "warehouse_id")
-        .agg(qty(F.sum("quantity")).alias("on_hand"))
+        stock_balances(t).filter(F.col("batch_id").isNotNull())
+        .groupBy("batch_id", "warehouse_id").agg(qty(F.sum("balance")).alias("on_hand"))
     )
 
 

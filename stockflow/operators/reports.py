@@ -21,6 +21,7 @@ from stockflow.operators.relations import (
     component_needs,
     customer_exposure,
     orders_with_summary,
+    stock_balances,
     stock_position,
 )
 from stockflow.settings import Settings
@@ -37,12 +38,10 @@ def usable_stock(t: Tables, settings: Settings = Settings()) -> DataFrame:
     The part of :func:`stock_position` that the planning reports compare
     needs against; it skips the order and run contributions.
     """
-    ledger = t.ledger.select("item_id", "warehouse_id", "batch_id", "quantity").join(
-        blocked_batches(t, settings), "batch_id", "left"
-    )
-    return ledger.groupBy("item_id", "warehouse_id").agg(
-        qty(F.sum("quantity")).alias("on_hand"),
-        qty(F.coalesce(F.sum(F.when(F.col("is_blocked"), F.col("quantity"))), F.lit(0))).alias("blocked"),
+    balances = stock_balances(t).join(blocked_batches(t, settings), "batch_id", "left")
+    return balances.groupBy("item_id", "warehouse_id").agg(
+        qty(F.sum("balance")).alias("on_hand"),
+        qty(F.coalesce(F.sum(F.when(F.col("is_blocked"), F.col("balance"))), F.lit(0))).alias("blocked"),
     ).withColumn("usable", qty(F.col("on_hand") - F.col("blocked")))
 
 
@@ -226,7 +225,7 @@ def expiring_stock(t: Tables, settings: Settings = Settings(), days: int = 30) -
 def count_due(t: Tables, settings: Settings = Settings(), days: int = 90) -> DataFrame:
     """Products in stock never counted, or not counted within ``days``."""
     today = F.lit(settings.today)
-    totals = t.ledger.groupBy("item_id").agg(qty(F.sum("quantity")).alias("on_hand"))
+    totals = stock_balances(t).groupBy("item_id").agg(qty(F.sum("balance")).alias("on_hand"))
     items = t.products.select(F.col("id").alias("item_id"), "code", "name", "last_counted_on")
     return (
         items.join(totals.filter(F.col("on_hand") > 0), "item_id")
@@ -286,8 +285,8 @@ def replenishment_plan(t: Tables, settings: Settings = Settings()) -> DataFrame:
             need.alias("need"),
         )
 
-    ledger = t.ledger.select("item_id", "batch_id", "quantity").join(blocked_batches(t, settings), "batch_id", "left")
-    stock = part(ledger.filter(F.col("is_blocked").isNull()), available=F.col("quantity"))
+    balances = stock_balances(t).join(blocked_batches(t, settings), "batch_id", "left")
+    stock = part(balances.filter(F.col("is_blocked").isNull()), available=F.col("balance"))
     open_orders = t.trade_orders.filter(F.col("status") == "open").select(
         F.col("id").alias("order_id"), "kind", "due_on"
     )
