@@ -12,7 +12,10 @@ read with ``readStream`` and an explicit schema. Every micro-batch runs in
 * the batch's output is written to a folder named after the batch id in
   overwrite mode. When a restart replays a batch, Spark gives it the same
   id and data, so the replay rewrites the same folder and adds nothing;
-  earlier batches are read only up to ``batch_id - 1``.
+  earlier batches are read only up to ``batch_id - 1``;
+* counted event keys are kept in a key index partitioned by a hash bucket
+  of the key, and a batch reads only the buckets its own keys fall in, so
+  small batches do not scan every key seen so far.
 
 The streaming checkpoint and all output live in a shared folder.
 """
@@ -67,19 +70,20 @@ def stream_ledger(spark: SparkSession, feed: str, out: str, files_per_batch: int
     Rows with quantity 0 or a blank reason go to the rejects table with
     rule 'zero_quantity' or 'blank_reason'. Returns the StreamingQuery.
     """
-    ledger_dir, rejects_dir = f"{out}/ledger", f"{out}/rejects"
+    ledger_dir, rejects_dir, keys_dir = f"{out}/ledger", f"{out}/rejects", f"{out}/keys"
     _init(spark, ledger_dir, LEDGER_SCHEMA)
     _init(spark, rejects_dir, REJECT_SCHEMA)
+    _write_keys(spark.createDataFrame([], KEY_SCHEMA), keys_dir, -1)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rule = F.when(F.col("quantity") == 0, "zero_quantity").when(F.trim(F.coalesce("reason", F.lit(""))) == "", "blank_reason")
         tagged = batch.withColumn("rule", rule)
         tagged.filter(F.col("rule").isNotNull()).write.mode("overwrite").parquet(f"{rejects_dir}/batch={batch_id}")
-        fresh = _earliest_per_key(tagged.filter(F.col("rule").isNull()).drop("rule"))
-        known = _read_batches(spark, ledger_dir, LEDGER_SCHEMA, batch_id).select("event_key")
-        fresh.join(known, "event_key", "left_anti").select(*LEDGER_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            f"{ledger_dir}/batch={batch_id}"
-        )
+        valid = tagged.filter(F.col("rule").isNull()).drop("rule")
+        fresh = _earliest_per_key(valid).join(_known_keys(spark, keys_dir, valid, batch_id), "event_key", "left_anti")
+        fresh = fresh.select(*LEDGER_SCHEMA.fieldNames())
+        fresh.write.mode("overwrite").parquet(f"{ledger_dir}/batch={batch_id}")
+        _write_keys(spark.read.schema(LEDGER_SCHEMA).parquet(f"{ledger_dir}/batch={batch_id}"), keys_dir, batch_id)
 
     writer = feed_stream(spark, feed, files_per_batch).writeStream.foreachBatch(write).option(
         "checkpointLocation", f"{out}/_checkpoint"
@@ -97,6 +101,29 @@ def read_rejects(spark: SparkSession, out: str) -> DataFrame:
 
 
 KEY_SCHEMA = T.StructType([T.StructField("event_key", T.StringType())])
+
+# Hash buckets of the event-key index: more buckets let small batches read
+# less of the index; each batch writes at most one file per bucket.
+KEY_BUCKETS = 64
+
+
+def _bucket() -> "F.Column":
+    return F.pmod(F.xxhash64("event_key"), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def _write_keys(keys: DataFrame, folder: str, batch_id: int) -> None:
+    keys.select("event_key", _bucket().alias("bucket")).repartition("bucket").write.partitionBy("bucket").mode("overwrite").parquet(
+        f"{folder}/batch={batch_id}"
+    )
+
+
+def _known_keys(spark: SparkSession, folder: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Keys counted by earlier batches, read only from the buckets ``batch`` touches."""
+    buckets = [r[0] for r in batch.select(_bucket()).distinct().collect()]
+    schema = T.StructType([T.StructField("event_key", T.StringType()), T.StructField("batch", T.LongType()),
+                           T.StructField("bucket", T.IntegerType())])
+    known = spark.read.schema(schema).parquet(folder)
+    return known.filter(F.col("bucket").isin(buckets) & (F.col("batch") < batch_id)).select("event_key")
 DELTA_SCHEMA = T.StructType([
     T.StructField("item_id", T.LongType()), T.StructField("warehouse_id", T.LongType()),
     T.StructField("on_hand", T.DecimalType(18, 3)), T.StructField("moves", T.LongType()),
@@ -127,13 +154,12 @@ def stream_stock_balance(spark: SparkSession, feed: str, out: str, files_per_bat
     previous version and rewrites the same folder.
     """
     keys_dir, balance_dir = f"{out}/keys", f"{out}/balance"
-    _init(spark, keys_dir, KEY_SCHEMA)
+    _write_keys(spark.createDataFrame([], KEY_SCHEMA), keys_dir, -1)
     _init(spark, balance_dir, DELTA_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        known = _read_batches(spark, keys_dir, KEY_SCHEMA, batch_id)
-        fresh = _earliest_per_key(batch).join(known, "event_key", "left_anti")
-        fresh.select("event_key").write.mode("overwrite").parquet(f"{keys_dir}/batch={batch_id}")
+        fresh = _earliest_per_key(batch).join(_known_keys(spark, keys_dir, batch, batch_id), "event_key", "left_anti")
+        _write_keys(fresh, keys_dir, batch_id)
         delta = fresh.groupBy("item_id", "warehouse_id").agg(
             F.sum("quantity").alias("d_on_hand"), F.count("*").alias("d_moves"), F.max("created_at").alias("d_last"),
         )
