@@ -31,6 +31,7 @@ def test_audit_rows_mirror_appended_moves(spark, data_root):
 
 
 def test_country_and_setup_rules(spark):
+    # Partner names, addresses, emails and tax numbers below are made up for the test.
     t = build(
         spark,
         partners=[
