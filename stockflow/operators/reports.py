@@ -20,6 +20,7 @@ from stockflow.operators.relations import (
     blocked_batches,
     component_needs,
     customer_exposure,
+    last_note_at,
     orders_with_summary,
     stock_balances,
     stock_position,
@@ -415,10 +416,20 @@ def supplier_chase(t: Tables, settings: Settings = Settings(), days: int = 7) ->
     )
 
 
-def _follow_up_quotes(t: Tables, settings: Settings, quiet: int, days: int) -> DataFrame:
+def _orders_with_activity(t: Tables) -> DataFrame:
+    """Order headers with the time of their last activity (no money figures, so
+    the order lines are not read)."""
+    orders = t.trade_orders.withColumnRenamed("id", "order_id")
+    return orders.join(last_note_at(t), orders["code"] == F.col("record"), "left").select(
+        *[orders[c] for c in orders.columns], F.greatest(orders["updated_at"], F.col("last_note_at")).alias("last_activity")
+    )
+
+
+def _follow_up_quotes(t: Tables, settings: Settings, quiet: int, days: int, money: bool = True) -> DataFrame:
     today = F.lit(settings.today)
     quiet_since = F.lit(settings.as_of - dt.timedelta(days=quiet))
-    return orders_with_summary(t).filter(
+    source = orders_with_summary(t) if money else _orders_with_activity(t)
+    return source.filter(
         (F.col("kind") == "quote") & (F.col("status") == "open")
         & ((F.col("last_activity") < quiet_since) | (F.col("valid_until") <= F.date_add(today, days)))
     )
@@ -533,7 +544,7 @@ def attention_list(t: Tables, settings: Settings = Settings(), quiet: int = 7, q
     Reasons of one row are joined with '; '.
     """
     today = F.lit(settings.today)
-    orders = orders_with_summary(t)
+    orders = _orders_with_activity(t)
     quiet_since = F.lit(settings.as_of - dt.timedelta(days=quiet))
     o_overdue = F.col("due_on") < today
     o_pending = F.col("approval") == "pending"
@@ -548,7 +559,7 @@ def attention_list(t: Tables, settings: Settings = Settings(), quiet: int = 7, q
             F.when(o_quiet, F.lit(f"quiet over {quiet} days")),
         ).alias("reason"),
     )
-    quote_rows = _follow_up_quotes(t, settings, quote_quiet, quote_days).select(
+    quote_rows = _follow_up_quotes(t, settings, quote_quiet, quote_days, money=False).select(
         F.lit("quote").alias("record"), "code",
         F.when(F.col("valid_until") < today, "expired, still open")
         .when(
