@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.numbers import money, qty
+from stockflow.functions.ordered import fold_sorted
 from stockflow.operators import allocation
 from stockflow.operators.matching import resolve_refs
 from stockflow.operators.relations import customer_exposure, order_money
@@ -1109,6 +1110,101 @@ def post_adjustments(t: Tables, requests: DataFrame, settings: Settings = Settin
     return Posting(out, {"stock_moves": t.stock_moves.unionByName(moves)}, {"stock_moves": moves})
 
 
+def _issue_rows(rows: list[tuple]) -> list[tuple]:
+    """One warehouse's production requests, all or nothing, in order.
+
+    Rows are needs ``(0, request_id, need_id, item_id, qty, batch_managed, on_hand)``
+    in request order, then usable lots ``(1, None, batch_id, item_id, qty, None, None)``
+    in FEFO order per item; quantities in thousandths. A request issues
+    every component or nothing. Returns ``(need_id, pick_no, batch_id, qty)``.
+    """
+    lots: dict = {}
+    for r in rows:
+        if r[0]:
+            lots.setdefault(r[3], []).append([r[2], r[4]])
+    left = {item: sum(q for _, q in group) for item, group in lots.items()}
+    first = {item: 0 for item in lots}
+    plain: dict = {}
+    out = []
+    needs = [r for r in rows if not r[0]]
+    i = 0
+    while i < len(needs):
+        j = i
+        while j < len(needs) and needs[j][1] == needs[i][1]:
+            j += 1
+        group = needs[i:j]
+        for _, _, _, item, q, managed, on_hand in group:
+            if not managed and item not in plain:
+                plain[item] = on_hand or 0
+        wanted: dict = {}
+        for _, _, _, item, q, managed, _ in group:
+            wanted[(item, managed)] = wanted.get((item, managed), 0) + q
+        fits = all((left.get(item, 0) if managed else plain[item]) >= q for (item, managed), q in wanted.items())
+        for _, _, need_id, item, q, managed, _ in group:
+            if not fits:
+                out.append((need_id, 0, None, 0))
+            elif not managed:
+                plain[item] -= q
+                out.append((need_id, 1, None, q))
+            else:
+                left[item] -= q
+                rest, n = q, 0
+                while rest > 0:
+                    while lots[item][first[item]][1] == 0:
+                        first[item] += 1
+                    lot = lots[item][first[item]]
+                    take = min(rest, lot[1])
+                    n += 1
+                    out.append((need_id, n, lot[0], take))
+                    lot[1] -= take
+                    rest -= take
+        i = j
+    return out
+
+
+def _production_picks(t: Tables, needs: DataFrame, settings: Settings):
+    """Issue picks for every need in one ordered pass per warehouse, when each
+    warehouse's needs and lots are within the fold bound; else (None, None)."""
+    managed = t.products.select(F.col("id").alias("item_id"), "batch_managed")
+    balances = cut_lineage(allocation.stock_balances(t))
+    usable = allocation.usable_lots(t, settings, balances).join(
+        needs.select("item_id", "warehouse_id").distinct(), ["item_id", "warehouse_id"], "left_semi"
+    )
+    plain = balances.groupBy("item_id", "warehouse_id").agg(F.sum("balance").alias("on_hand"))
+    n = needs.join(managed, "item_id", "left").join(plain, ["item_id", "warehouse_id"], "left")
+    sizes = n.groupBy("warehouse_id").count().unionByName(usable.groupBy("warehouse_id").count()).groupBy(
+        "warehouse_id"
+    ).agg(F.sum("count").alias("_n"))
+    if not sizes.filter(F.col("_n") > allocation.FOLD_MAX_ROWS).isEmpty():
+        return None, None
+    th = allocation._thousandths
+    need_rows = n.select(
+        "warehouse_id", F.lit(0).alias("_k"), "due_on", "run_code", "seq", "request_id", F.col("need_id").alias("_id"),
+        "item_id", th("qty").alias("_q"), F.coalesce("batch_managed", F.lit(False)).alias("_m"),
+        F.coalesce(th("on_hand"), F.lit(0)).alias("_oh"),
+        F.lit(None).cast("date").alias("_e"), F.lit(None).cast("date").alias("_md"), F.lit(None).cast("string").alias("_c"),
+    )
+    lot_rows = usable.select(
+        "warehouse_id", F.lit(1).alias("_k"), F.lit(None).cast("date").alias("due_on"), F.lit(None).cast("string").alias("run_code"),
+        F.lit(None).cast(needs.schema["seq"].dataType).alias("seq"), F.lit(-1).cast("long").alias("request_id"),
+        F.col("batch_id").alias("_id"), "item_id", th("stock").alias("_q"), F.lit(False).alias("_m"),
+        F.lit(0).cast("long").alias("_oh"), F.col("expiry_key").alias("_e"), F.col("made_on").alias("_md"),
+        F.col("batch_code").alias("_c"),
+    )
+    order = ["_k", "due_on", "run_code", "seq", "request_id", "item_id", "_e", "_md", "_c", "_id"]
+    rows = need_rows.unionByName(lot_rows)
+    picks = fold_sorted(
+        rows.select("warehouse_id", *order, "_q", "_m", "_oh"), ["warehouse_id"], order,
+        lambda group: _issue_rows([(r[1], r[5], r[-4], r[6], r[-3], r[-2], r[-1]) for r in group]),
+        "request_id long, pick_no int, batch_id long, _q long", ["request_id", "pick_no", "batch_id", "_q"],
+    ).select("request_id", "pick_no", "batch_id", allocation._from_thousandths("_q").alias("quantity"))
+    picks = cut_lineage(picks)
+    refused = picks.filter("pick_no = 0").withColumnRenamed("request_id", "need_id").join(needs, "need_id").select(
+        "request_id"
+    ).distinct()
+    return picks, refused
+
+
 def complete_production(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
     """Book output ``requests[run_id, qty, event, batch?, seq]`` of released runs.
 
@@ -1151,8 +1247,8 @@ def complete_production(t: Tables, requests: DataFrame, settings: Settings = Set
         F.xxhash64("request_id", "component_id").alias("need_id"), "request_id", F.col("component_id").alias("item_id"),
         "warehouse_id", qty(F.col("qty") * F.col("ratio")).alias("qty"), "due_on", "run_code", "seq", "component", "event",
     ))
-    refused = None
-    while True:
+    picks, refused = _production_picks(t, needs, settings)
+    while picks is None:
         pending = needs if refused is None else needs.join(refused, "request_id", "left_anti")
         picks = cut_lineage(allocation.allocate(t, pending.select("need_id", "item_id", "warehouse_id", "qty", "due_on", "run_code", "seq")
                                                 .withColumnRenamed("need_id", "request_id"), ["due_on", "run_code", "seq"], settings))
@@ -1164,6 +1260,7 @@ def complete_production(t: Tables, requests: DataFrame, settings: Settings = Set
         w = Window.partitionBy("warehouse_id").orderBy("due_on", "run_code", "seq")
         first = short.withColumn("_n", F.row_number().over(w)).filter("_n = 1").select("request_id").distinct()
         refused = cut_lineage(first if refused is None else refused.unionByName(first))
+        picks = None
     good = picks.filter("pick_no > 0").withColumnRenamed("request_id", "need_id").join(needs.drop("qty"), "need_id")
     n = good.groupBy("need_id").agg(F.count("*").alias("_picks"))
     issues = good.join(n, "need_id").select(

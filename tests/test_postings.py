@@ -3,7 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
-from stockflow.operators import postings
+import pytest
+
+from stockflow.operators import allocation, postings
 from stockflow.settings import Settings
 from tests.builders import build
 
@@ -50,7 +52,10 @@ def test_transfers_net_to_zero_and_refuse_what_is_not_there(spark):
     assert sorted(m.event_key for m in moves) == ["x1:in:1", "x1:in:2", "x1:out:1", "x1:out:2"]
 
 
-def test_production_short_component_refuses_the_whole_request(spark):
+@pytest.mark.parametrize("bound", [50_000, 0])
+def test_production_short_component_refuses_the_whole_request(spark, bound, monkeypatch):
+    # bound 0 sends every warehouse through the repeated-allocation path.
+    monkeypatch.setattr(allocation, "FOLD_MAX_ROWS", bound)
     t = build(
         spark,
         warehouses=[{"code": "A"}],
@@ -105,3 +110,26 @@ def test_plan_production_numbers_new_runs_after_the_highest(spark):
     )
     got = {r.seq: (r.code, r.warehouse_id, r.outcome) for r in postings.plan_production(t, reqs, S).outcomes.collect()}
     assert got == {1: ("MO-8", 2, "planned"), 2: ("MO-9", 2, "planned"), 3: (None, 2, "refused:not_made")}
+
+
+def test_production_paths_agree_on_real_runs(spark, sf001, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from stockflow.sources.tables import load_tables
+
+    t = load_tables(spark, sf001)
+    managed = t.products.select(F.col("id").alias("item_id"), "batch_managed")
+    reqs = t.production_orders.filter(F.col("status") == "released").join(managed, "item_id").select(
+        F.col("id").alias("run_id"), ((F.col("planned_qty") - F.col("completed_qty")) / 4).cast("decimal(14,3)").alias("qty"),
+        F.concat(F.lit("mo:"), F.col("code")).alias("event"),
+        F.when(F.col("batch_managed"), F.concat(F.lit("M-"), F.col("code"))).alias("batch"), F.col("id").alias("seq"),
+    )
+
+    def run():
+        result = postings.complete_production(t, reqs, S)
+        return (sorted(tuple(r) for r in result.outcomes.collect()),
+                sorted((m.event_key, m.batch_id, m.quantity) for m in result.appended["stock_moves"].collect()))
+
+    folded = run()
+    monkeypatch.setattr(allocation, "FOLD_MAX_ROWS", 0)
+    assert run() == folded
