@@ -996,14 +996,98 @@ def _split_key(event: Column, picks: Column, pick_no: Column) -> Column:
     return F.when(picks == 1, event).otherwise(F.concat_ws(":", event, pick_no.cast("string")))
 
 
+def _transfer_rows(rows: list[tuple]) -> list[tuple]:
+    """One product's transfers in seq order, moving lots between warehouses as they go.
+
+    Rows are requests ``(0, request_id, from, to, qty, named, None)`` then
+    usable lots ``(1, batch_id, warehouse, None, qty, None, fefo_key)``;
+    quantities in thousandths. Returns ``(request_id, pick_no, batch_id, qty)``.
+    """
+    stock: dict = {}
+    for kind, bid, wh, _, q, _, key in rows:
+        if kind:
+            stock.setdefault(wh, {})[bid] = [key, q]
+    out = []
+    for kind, rid, src, dst, q, named, _ in rows:
+        if kind:
+            continue
+        here = stock.get(src, {})
+        if named is not None and named == named:
+            named = int(named)
+            order = [named] if named in here else []
+        else:
+            order = [b for b, _ in sorted(here.items(), key=lambda kv: kv[1][0])]
+        if sum(here[b][1] for b in order) < q:
+            out.append((rid, 0, None, 0))
+            continue
+        rest, n = q, 0
+        for b in order:
+            if rest == 0:
+                break
+            take = min(rest, here[b][1])
+            if take == 0:
+                continue
+            n += 1
+            out.append((rid, n, b, take))
+            here[b][1] -= take
+            rest -= take
+            there = stock.setdefault(dst, {})
+            there.setdefault(b, [here[b][0], 0])[1] += take
+    return out
+
+
+def _transfer_picks(t: Tables, valid: DataFrame, settings: Settings):
+    """Picks for managed products' transfers in one ordered pass per product, or
+    None when some product's transfers and lots exceed the fold bound."""
+    managed = t.products.filter("batch_managed").select(F.col("id").alias("item_id"))
+    reqs = valid.join(managed, "item_id", "left_semi")
+    if reqs.isEmpty():
+        return None
+    usable = allocation.usable_lots(t, settings).join(reqs.select("item_id").distinct(), "item_id", "left_semi")
+    sizes = reqs.groupBy("item_id").count().unionByName(usable.groupBy("item_id").count()).groupBy("item_id").agg(
+        F.sum("count").alias("_n")
+    )
+    if not sizes.filter(F.col("_n") > allocation.FOLD_MAX_ROWS).isEmpty():
+        return None
+    th = allocation._thousandths
+    req_rows = reqs.select(
+        "item_id", F.lit(0).alias("_k"), F.col("seq").cast("long").alias("_s"), F.col("request_id").alias("_id"),
+        F.col("warehouse_id").alias("_a"), F.col("to_warehouse_id").alias("_b"), th("qty").alias("_q"),
+        F.coalesce(F.col("batch_id"), F.lit(-1)).alias("_named"), F.lit(None).cast("string").alias("_key"),
+    )
+    lot_rows = usable.select(
+        "item_id", F.lit(1).alias("_k"), F.lit(None).cast("long").alias("_s"), F.col("batch_id").alias("_id"),
+        F.col("warehouse_id").alias("_a"), F.lit(-1).cast("long").alias("_b"), th("stock").alias("_q"),
+        F.lit(-1).cast("long").alias("_named"),
+        # One text key that sorts like (expiry, made date, lot code, lot id): fixed-width dates and
+        # id, and a separator that sorts before every character of a code.
+        F.concat_ws("\u0000", F.date_format("expiry_key", "yyyy-MM-dd"), F.date_format("made_on", "yyyy-MM-dd"),
+                    "batch_code", F.lpad(F.col("batch_id").cast("string"), 20, "0")).alias("_key"),
+    )
+    order = ["_k", "_s", "_id"]
+    picks = fold_sorted(
+        req_rows.unionByName(lot_rows).select("item_id", *order, "_a", "_b", "_q", "_named", "_key"), ["item_id"], order,
+        lambda group: _transfer_rows([
+            (r[1], r[3], r[4], r[5], r[6], None if r[7] == -1 else r[7], r[8]) for r in group
+        ]),
+        "request_id long, pick_no int, batch_id long, _q long", ["request_id", "pick_no", "batch_id", "_q"],
+    )
+    plain = valid.join(managed, "item_id", "left_anti").select("request_id", "item_id", "warehouse_id", "qty", "batch_id", "seq")
+    plain_picks = allocation.allocate(t, plain, ["seq"], settings)
+    return picks.select("request_id", "pick_no", "batch_id", allocation._from_thousandths("_q").alias("quantity")).unionByName(
+        plain_picks
+    )
+
+
 def post_transfers(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
     """Move stock ``requests[item_id, from_warehouse_id, to_warehouse_id, qty, event, seq, batch_id?]`` by FEFO.
 
     Each admitted transfer books an out leg per lot (event ':out') and the
     same lots into the other warehouse (event ':in'), so it nets to zero.
-    Transfers out of a warehouse are admitted in seq order against the
-    stock there before the batch (arrivals in the same batch are not
-    counted).
+    Transfers of a lot-managed product are taken in seq order with lots
+    moving between warehouses as they go, so one transfer can feed the next.
+    Products too large for one ordered pass, and products without lots, are
+    admitted per source warehouse against the stock there before the batch.
     """
     seen = t.ledger.filter(F.col("source_event").isNotNull()).select(F.col("source_event").alias("event")).distinct().withColumn("_seen", F.lit(True))
     r = requests.select(
@@ -1018,7 +1102,8 @@ def post_transfers(t: Tables, requests: DataFrame, settings: Settings = Settings
     )
     r = r.withColumn("_pre", pre)
     valid = r.filter(F.col("_pre").isNull()).select("request_id", "item_id", "warehouse_id", "qty", "batch_id", "seq")
-    picks = cut_lineage(allocation.allocate(t, valid, ["seq"], settings))
+    picks = _transfer_picks(t, r.filter(F.col("_pre").isNull()), settings)
+    picks = cut_lineage(picks if picks is not None else allocation.allocate(t, valid, ["seq"], settings))
     good = picks.filter("pick_no > 0")
     n = good.groupBy("request_id").agg(F.count("*").alias("_picks"))
     legs = good.join(n, "request_id").join(r.select("request_id", "item_id", "warehouse_id", "to_warehouse_id", "event"), "request_id")

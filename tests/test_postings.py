@@ -133,3 +133,20 @@ def test_production_paths_agree_on_real_runs(spark, sf001, monkeypatch):
     folded = run()
     monkeypatch.setattr(allocation, "FOLD_MAX_ROWS", 0)
     assert run() == folded
+
+
+def test_a_transfer_can_feed_the_next(spark):
+    t = build(
+        spark,
+        warehouses=[{"code": "A"}, {"code": "B"}, {"code": "C"}],
+        products=[{"code": "P1", "batch_managed": True}],
+        batches=[{"item_id": 1, "code": "L1", "expires_on": dt.date(2026, 8, 1)}],
+        stock_moves=[{"item_id": 1, "batch_id": 1, "warehouse_id": 1, "quantity": 5}],
+    )
+    reqs = spark.createDataFrame(
+        [(1, 1, 2, Decimal("4"), "t1", 1), (1, 2, 3, Decimal("3"), "t2", 2), (1, 2, 3, Decimal("2"), "t3", 3)],
+        "item_id bigint, from_warehouse_id bigint, to_warehouse_id bigint, qty decimal(14,3), event string, seq int",
+    )
+    got = {r.event: r.outcome for r in postings.post_transfers(t, reqs, S).outcomes.collect()}
+    # A -> B moves 4; B -> C can then move 3, leaving 1 in B, so 2 more is refused.
+    assert got == {"t1": "transferred", "t2": "transferred", "t3": "refused:insufficient_stock"}
