@@ -20,6 +20,7 @@ from stockflow.operators import postings as _postings
 from stockflow.operators import relations, reports
 from stockflow.plans import boards as _boards
 from stockflow.plans import documents as _documents
+from stockflow.session import cut_lineage
 from stockflow.settings import Settings
 from stockflow.sources import exports as _exports
 from stockflow.sources import snapshot as _snapshot
@@ -293,8 +294,9 @@ IMPORT_DATE_ORDER = "dmy"
 
 
 def _parsed(spark: SparkSession, path: str):
+    """The tables and the parsed export rows, parsed once for every kind that reads them."""
     t = load_tables(spark, path)
-    return t, _exports.read_exports(t.export_files)
+    return t, cut_lineage(_exports.read_exports(t.export_files))
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
