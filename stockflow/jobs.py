@@ -392,3 +392,21 @@ def approval_checks(spark: SparkSession, path: str, settings: Settings = DEFAULT
     t = load_tables(spark, path)
     drafts = t.trade_orders.filter((F.col("kind") == "sales") & (F.col("status") == "draft")).select(F.col("id").alias("order_id"))
     return _postings.approval_checks(t, drafts, settings).select("code", "reasons", "needs_approval")
+
+
+def quarantine_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Per table, how many rows pass every schema rule and how many are held back."""
+    t = load_tables(spark, path)
+    violations = cut_lineage(_constraints.check_constraints(t))
+    parts = [
+        clean.select(F.lit(name).alias("table"), F.lit("clean").alias("state")).unionByName(
+            held.select(F.lit(name).alias("table"), F.lit("held").alias("state"))
+        )
+        for name, (clean, held) in _constraints.quarantine(t, violations).items()
+    ]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows.groupBy("table").agg(
+        F.count_if(F.col("state") == "clean").alias("clean_rows"), F.count_if(F.col("state") == "held").alias("held_rows")
+    )

@@ -47,3 +47,12 @@ def test_snapshot_round_trips_and_refuses_to_overwrite(spark, sf0001):
     assert sorted(tuple(norm(v) for v in r) for r in back.collect()) == sorted(tuple(norm(v) for v in r) for r in t.partners.collect())
     with pytest.raises(FileExistsError):
         export_snapshot(t, target)
+
+
+def test_quarantine_keeps_every_row_once(spark, data_root):
+    from stockflow import jobs
+
+    path = os.path.join(data_root, "odd")
+    t = load_tables(spark, path)
+    for r in jobs.quarantine_summary(spark, path).collect():
+        assert r.clean_rows + r.held_rows == getattr(t, r.table).count(), r.table
