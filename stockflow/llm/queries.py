@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.llm.divergence import judge_quality
 from stockflow.llm.language import fit_languages, identify_languages
+from stockflow.llm.licenses import scan_licenses
 from stockflow.llm.packing import pack_documents
 from stockflow.llm.preference import fit_preferences, sample_preferences, score_quality
 from stockflow.llm.token_counts import count_tokens
+from stockflow.llm.warc import archive_pages
 
 WORD_BPE = "word_bpe_49k.json"
 
@@ -53,3 +56,18 @@ def document_quality(spark: SparkSession, path: str) -> DataFrame:
     model = fit_preferences(*sample_preferences(docs, table(spark, path, "labels").filter(~held_out())))
     scored = score_quality(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_archives(spark: SparkSession, path: str) -> DataFrame:
+    """Every page as it reads back from the web archives written for it."""
+    return archive_pages(table(spark, path, "pages")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_rules(spark: SparkSession, path: str) -> DataFrame:
+    """Text statistics of every document and whether it looks like a language."""
+    return judge_quality(table(spark, path, "documents"))
+
+
+def license_labels(spark: SparkSession, path: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return scan_licenses(table(spark, path, "documents"))
