@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.divergence import judge_quality
 from stockflow.llm.language import fit_languages, identify_languages
+from stockflow.llm.leaks import find_leaks
 from stockflow.llm.licenses import scan_licenses
 from stockflow.llm.packing import pack_documents
 from stockflow.llm.preference import fit_preferences, sample_preferences, score_quality
@@ -71,3 +72,8 @@ def quality_rules(spark: SparkSession, path: str) -> DataFrame:
 def license_labels(spark: SparkSession, path: str) -> DataFrame:
     """License phrases and notices in every document."""
     return scan_licenses(table(spark, path, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, path: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    return find_leaks(table(spark, path, "documents"), table(spark, path, "benchmark"))
