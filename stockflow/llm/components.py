@@ -1,0 +1,35 @@
+"""Connected components of a graph that is a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stockflow.session import cut_lineage
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component) of every node that ``links`` names; a component is called
+    after its smallest node.
+
+    Each round hangs every node's larger neighbours, then its smaller ones, on
+    the smallest neighbour, until only stars are left. Rounds grow with the
+    logarithm of the longest path; minima are computed map-side, so a node with
+    very many links is no single task's work.
+    """
+    pairs = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+    edges = cut_lineage(pairs.filter("u <> v").distinct())
+    before = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        large = both.join(lowest, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u <> v").distinct()
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(lowest, "u").select(F.explode(F.array(F.struct(F.col("u").alias("u"), F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+        edges = cut_lineage(small.select("e.*").filter("u <> v").distinct())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

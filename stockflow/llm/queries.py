@@ -13,6 +13,7 @@ from stockflow.llm.leaks import find_leaks
 from stockflow.llm.licenses import scan_licenses
 from stockflow.llm.packing import pack_documents
 from stockflow.llm.preference import fit_preferences, sample_preferences, score_quality
+from stockflow.llm.shingle_join import group_near_duplicates
 from stockflow.llm.token_counts import count_tokens
 from stockflow.llm.warc import archive_pages
 
@@ -77,3 +78,8 @@ def license_labels(spark: SparkSession, path: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, path: str) -> DataFrame:
     """Every benchmark item found in a document."""
     return find_leaks(table(spark, path, "documents"), table(spark, path, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return group_near_duplicates(table(spark, path, "documents"))
