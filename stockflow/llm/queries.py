@@ -13,6 +13,7 @@ from stockflow.llm.leaks import find_leaks
 from stockflow.llm.licenses import scan_licenses
 from stockflow.llm.packing import pack_documents
 from stockflow.llm.preference import fit_preferences, sample_preferences, score_quality
+from stockflow.llm.repeats import remove_repeats
 from stockflow.llm.shingle_join import group_near_duplicates
 from stockflow.llm.token_counts import count_tokens
 from stockflow.llm.warc import archive_pages
@@ -83,3 +84,9 @@ def benchmark_leaks(spark: SparkSession, path: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return group_near_duplicates(table(spark, path, "documents"))
+
+
+def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
+    """How much of every document is repeated elsewhere, and a digest of the rest."""
+    cut = remove_repeats(table(spark, path, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
