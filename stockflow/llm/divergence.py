@@ -54,7 +54,8 @@ def repeated_words(words: Column) -> Column:
         return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("long")).otherwise(let(starts, covered))
 
     def windows(w: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(w) - WINDOW + 1), lambda i: F.xxhash64(F.slice(w, i, WINDOW)))
+        ahead = lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, WINDOW)])
+        return F.slice(F.transform(w, ahead), F.lit(1), F.size(w) - WINDOW + 1)
 
     return F.when(F.size(words) > WINDOW, let(windows(words), again)).otherwise(F.lit(0).cast("long"))
 
@@ -72,7 +73,7 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def counts(words: Column) -> Column:
         return F.struct(F.size(words).cast("long").alias("n_words"), repeated_words(words).alias("n_repeat_words"))
 
-    words = let(F.filter(F.split(text, SPACE), lambda w: w != ""), counts)
+    words = let(F.array_remove(F.split(text, SPACE), ""), counts)
     classes = [removed(text, pattern).alias(name) for name, pattern in CLASSES.items()]
     return docs.select(
         F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), words.alias("w"), F.length(text).alias("chars"),

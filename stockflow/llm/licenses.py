@@ -51,7 +51,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def words_of(text: Column) -> Column:
     """The words of lower-cased text, in order."""
-    return F.filter(F.split(text, SEPARATORS), lambda w: w != "")
+    return F.array_remove(F.split(text, SEPARATORS), "")
 
 
 def lowered(text_col: str) -> Column:
