@@ -85,7 +85,9 @@ def describe(texts: DataFrame, often: int = 8, block: int = 4_000_000) -> DataFr
 
 
 def index_entries(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
-    """(shingle, set_id, n, at): the first shingles of each set in the global order."""
+    """(shingle, set_id, n, at, odd): the first shingles of each set in the global
+    order. ``odd`` is how many thousandths of the set are not frequent in the
+    corpus: an original is less odd than its edited copies."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def rows(batches):
@@ -102,16 +104,15 @@ def index_entries(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], thr
                     rank = np.where(known[at] == found, times[at], 0)
                 n = len(found)
                 first = found[np.lexsort((found, rank))[: n - int(np.ceil(threshold * n - 1e-9)) + 1]]
-                out.append((first, set_id(found), n))
-            lengths = [len(x) for x, _, _ in out]
+                out.append((first, set_id(found), n, int(1000 * (rank == 0).mean())))
+            lengths = [len(x[0]) for x in out]
+            each = lambda i: pa.array(np.repeat(np.array([x[i] for x in out], np.int64), lengths))
             yield pa.RecordBatch.from_arrays(
-                [signed(np.concatenate([x for x, _, _ in out] or [np.empty(0, np.uint64)])),
-                 pa.array(np.repeat(np.array([s for _, s, _ in out], np.int64), lengths)),
-                 pa.array(np.repeat(np.array([n for _, _, n in out], np.int64), lengths)),
-                 pa.array(np.concatenate([np.arange(k) for k in lengths] or [np.empty(0)]).astype(np.int64))],
-                ["shingle", "set_id", "n", "at"])
+                [signed(np.concatenate([x[0] for x in out] or [np.empty(0, np.uint64)])), each(1), each(2),
+                 pa.array(np.concatenate([np.arange(k) for k in lengths] or [np.empty(0)]).astype(np.int64)), each(3)],
+                ["shingle", "set_id", "n", "at", "odd"])
 
-    return texts.mapInArrow(rows, "shingle long, set_id long, n long, at long")
+    return texts.mapInArrow(rows, "shingle long, set_id long, n long, at long, odd long")
 
 
 def shingle_sets(texts: DataFrame) -> DataFrame:
@@ -150,13 +151,13 @@ def needed(an: Column, bn: Column, threshold: float) -> Column:
 
 def link_sets(entries: DataFrame, sets_of, threshold: float) -> DataFrame:
     """(a, an, b, bn): enough links between sets to connect every component."""
-    # The smallest set of each list and size band leads it; counting is map-side.
-    band = F.floor(F.log(F.col("n")) / F.log(F.lit(1 / threshold)))
-    lists = cut_lineage(entries.groupBy("shingle", band.alias("band")).agg(
-        F.min(F.struct("n", "set_id")).alias("first"), F.max(F.struct("n", "set_id")).alias("last")))
-    several = lists.groupBy("shingle").agg(F.min("first").alias("first"), F.max("last").alias("last")).filter("first <> last").select("shingle")
-    leads = cut_lineage(lists.join(several, "shingle").select("shingle", "band", F.col("first.set_id").alias("b"), F.col("first.n").alias("bn")))
-    shared = cut_lineage(entries.withColumn("band", band).join(leads, ["shingle", "band"]))
+    several = entries.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low <> high").select("shingle")
+    entries = cut_lineage(entries.join(cut_lineage(several), "shingle").distinct())
+    # The least odd set of each list and size band leads it.
+    entries = entries.withColumn("band", F.floor(F.log(F.col("n")) / F.log(F.lit(1 / threshold))))
+    leads = cut_lineage(entries.groupBy("shingle", "band").agg(F.min(F.struct("odd", "n", "set_id")).alias("lead")))
+    leads = leads.select("shingle", "band", F.col("lead.set_id").alias("b"), F.col("lead.n").alias("bn"))
+    shared = cut_lineage(entries.join(leads, ["shingle", "band"]))
     sets = cut_lineage(sets_of(shared.select(*KEY).distinct()))
 
     a = [F.col("set_id").alias("a"), F.col("n").alias("an")]
