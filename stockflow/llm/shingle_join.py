@@ -19,6 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -158,10 +159,13 @@ def link_sets(entries: DataFrame, sets_of, threshold: float) -> DataFrame:
     leads = cut_lineage(entries.groupBy("shingle", "band").agg(F.min(F.struct("odd", "n", "set_id")).alias("lead")))
     leads = leads.select("shingle", "band", F.col("lead.set_id").alias("b"), F.col("lead.n").alias("bn"))
     shared = cut_lineage(entries.join(leads, ["shingle", "band"]))
-    sets = cut_lineage(sets_of(shared.select(*KEY).distinct()))
+    # Kept by key on the executors' disks, so that only pairs move to meet them; lost parts are computed again.
+    parts = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = sets_of(shared.select(*KEY).distinct()).repartition(parts, *KEY).persist(StorageLevel.DISK_ONLY)
 
     a = [F.col("set_id").alias("a"), F.col("n").alias("an")]
-    votes = shared.select(*a, "b", "bn").filter("a <> b").groupBy("a", "an", "b", "bn").count()
+    votes = shared.select(*a, "b", "bn", "at").filter("a <> b").groupBy("a", "an", "b", "bn").agg(F.count("*").alias("count"), F.min("at").alias("at"))
+    votes = votes.filter(F.col("an") - F.col("at") >= needed(F.col("an"), F.col("bn"), threshold))
     chosen = votes.groupBy("a", "an").agg(F.max(F.struct("count", "b", "bn")).alias("best")).select("a", "an", "best.b", "best.bn")
     led = cut_lineage(overlaps(cut_lineage(chosen), sets).filter(F.col("shared") >= needed(F.col("an"), F.col("bn"), threshold)))
     group = connected_components(led.select("a", "b"))
@@ -189,7 +193,10 @@ def link_sets(entries: DataFrame, sets_of, threshold: float) -> DataFrame:
     possible = candidates.filter("b <> leader").join(derived, ["a", "an", "leader", "leader_n"]).filter(
         F.col("leader_shares") + F.col("bn") - F.col("with_leader") >= enough)
     rest = overlaps(cut_lineage(possible.select("a", "an", "b", "bn")), sets)
-    return led.unionByName(to_leader).unionByName(rest).filter((F.col("shared") >= enough) & (F.col("a") != F.col("b"))).select("a", "an", "b", "bn")
+    links = led.unionByName(to_leader).unionByName(rest).filter((F.col("shared") >= enough) & (F.col("a") != F.col("b")))
+    links = cut_lineage(links.select("a", "an", "b", "bn"))
+    sets.unpersist()
+    return links
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.75,
@@ -218,9 +225,9 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def sets_of(keys: DataFrame) -> DataFrame:  # one text of each set that shares a shingle with another
         wanted = cut_lineage(keys.join(classes, KEY).select(F.col("first_id").alias("id")).distinct())
-        return shingle_sets(texts.join(wanted, "id")).dropDuplicates(KEY)
+        return shingle_sets(texts.join(wanted, "id").dropDuplicates(["id", "text"]))
 
-    links = cut_lineage(link_sets(index_entries(texts, frequent, threshold), sets_of, threshold))
+    links = link_sets(index_entries(texts, frequent, threshold), sets_of, threshold)
     ids = lambda k: classes.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}n"), F.col("first_id").alias(f"{k}_id"))
     linked = links.join(ids("a"), ["a", "an"]).join(ids("b"), ["b", "bn"]).select("a_id", "b_id")
     reached = connected_components(linked, "a_id", "b_id")
