@@ -19,7 +19,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -143,6 +142,12 @@ def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "an", "b", "bn", shared("left", "right").alias("shared"))
 
 
+def ends(pairs: DataFrame, *keys: tuple[str, str]) -> DataFrame:
+    """The distinct sets that pairs name."""
+    each = F.explode(F.array(*[F.struct(F.col(k).alias("set_id"), F.col(n).alias("n")) for k, n in keys]))
+    return pairs.select(each.alias("end")).select("end.*").distinct()
+
+
 def needed(an: Column, bn: Column, threshold: float) -> Column:
     """The smallest intersection at which two sets of these sizes link; in whole
     hundredths, so that sets exactly at the threshold link."""
@@ -159,15 +164,12 @@ def link_sets(entries: DataFrame, sets_of, threshold: float) -> DataFrame:
     leads = cut_lineage(entries.groupBy("shingle", "band").agg(F.min(F.struct("odd", "n", "set_id")).alias("lead")))
     leads = leads.select("shingle", "band", F.col("lead.set_id").alias("b"), F.col("lead.n").alias("bn"))
     shared = cut_lineage(entries.join(leads, ["shingle", "band"]))
-    # Kept by key on the executors' disks, so that only pairs move to meet them; lost parts are computed again.
-    parts = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = sets_of(shared.select(*KEY).distinct()).repartition(parts, *KEY).persist(StorageLevel.DISK_ONLY)
-
     a = [F.col("set_id").alias("a"), F.col("n").alias("an")]
     votes = shared.select(*a, "b", "bn", "at").filter("a <> b").groupBy("a", "an", "b", "bn").agg(F.count("*").alias("count"), F.min("at").alias("at"))
     votes = votes.filter(F.col("an") - F.col("at") >= needed(F.col("an"), F.col("bn"), threshold))
     chosen = votes.groupBy("a", "an").agg(F.max(F.struct("count", "b", "bn")).alias("best")).select("a", "an", "best.b", "best.bn")
-    led = cut_lineage(overlaps(cut_lineage(chosen), sets).filter(F.col("shared") >= needed(F.col("an"), F.col("bn"), threshold)))
+    chosen = cut_lineage(chosen)
+    led = cut_lineage(overlaps(chosen, cut_lineage(sets_of(ends(chosen, ("a", "an"), ("b", "bn"))))).filter(F.col("shared") >= needed(F.col("an"), F.col("bn"), threshold)))
     group = connected_components(led.select("a", "b"))
 
     # Every set with its component, its leader and what it shares with that.
@@ -188,15 +190,14 @@ def link_sets(entries: DataFrame, sets_of, threshold: float) -> DataFrame:
         (F.col("a_component") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("b")))
         & (F.least(F.col("an") - F.col("a_at"), F.col("bn") - F.col("b_at")) >= enough))
     candidates = cut_lineage(candidates.select("a", "an", "b", "bn", "leader", "leader_n", "with_leader").distinct())
+    sets = cut_lineage(sets_of(ends(candidates, ("a", "an"), ("b", "bn"), ("leader", "leader_n"))))
     to_leader = cut_lineage(overlaps(candidates.select("a", "an", F.col("leader").alias("b"), F.col("leader_n").alias("bn")).distinct(), sets))
     derived = to_leader.select("a", "an", F.col("b").alias("leader"), F.col("bn").alias("leader_n"), F.col("shared").alias("leader_shares"))
     possible = candidates.filter("b <> leader").join(derived, ["a", "an", "leader", "leader_n"]).filter(
         F.col("leader_shares") + F.col("bn") - F.col("with_leader") >= enough)
     rest = overlaps(cut_lineage(possible.select("a", "an", "b", "bn")), sets)
     links = led.unionByName(to_leader).unionByName(rest).filter((F.col("shared") >= enough) & (F.col("a") != F.col("b")))
-    links = cut_lineage(links.select("a", "an", "b", "bn"))
-    sets.unpersist()
-    return links
+    return cut_lineage(links.select("a", "an", "b", "bn"))
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.75,
