@@ -26,8 +26,8 @@ from stockflow.llm.suffix_array import common_prefixes, suffix_array
 from stockflow.session import cut_lineage
 
 ANCHOR = 32  # bytes, a power of two
-GROUP_LIMIT = 8192  # different segments that one suffix array may take from one anchor
-BLOCK_BYTES = 4 << 20
+GROUP_LIMIT = 2048  # different segments that one suffix array may take from one anchor
+BLOCK_BYTES = 1 << 20
 _BYTE_HASH = np.random.default_rng(1).integers(1 << 63, size=256, dtype=np.uint64)
 
 

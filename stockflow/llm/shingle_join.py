@@ -53,7 +53,7 @@ def signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def describe(texts: DataFrame, often: int = 8, block: int = 4_000_000) -> DataFrame:
+def describe(texts: DataFrame, often: int = 8, block: int = 1_000_000) -> DataFrame:
     """A row (id, set_id, n) per document, and rows (shingle, times) of shingles
     that occur ``often`` times or more in a block of a task's shingles."""
 
