@@ -46,3 +46,14 @@ def percent_1dp(numerator, denominator) -> Column:
     tenths = ((a - F.pmod(a, b)) / b).cast(T.DecimalType(38, 0))
     signed = F.when(n7 < 0, -tenths).otherwise(tenths)
     return F.when(d > 0, (signed.cast(T.DecimalType(38, 0)) / F.lit(10)).cast(T.DecimalType(6, 1)))
+
+
+def ratio_4dp(numerator, denominator) -> Column:
+    """numerator / denominator to 4 places, half up; NULL unless the denominator
+    is positive. Both have at most 6 places and are divided as whole numbers,
+    because a decimal quotient would be rounded twice."""
+    whole = lambda c: (c.cast(T.DecimalType(30, 6)) * F.lit(1_000_000)).cast(T.DecimalType(30, 0))
+    a = (whole(numerator) * F.lit(20_000) + whole(denominator)).cast(T.DecimalType(38, 0))
+    b = (whole(denominator) * F.lit(2)).cast(T.DecimalType(38, 0))
+    quotient = ((a - F.pmod(a, b)) / b).cast(T.DecimalType(30, 0))
+    return F.when(denominator > 0, (quotient / F.lit(10_000)).cast(T.DecimalType(14, 4)))

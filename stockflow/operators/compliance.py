@@ -67,11 +67,11 @@ def retention_findings(records: DataFrame, settings: Settings = Settings()) -> D
     src = F.lit(SOURCES["records"])
     no_ref = records.filter(F.trim(F.coalesce("source_ref", F.lit(""))) == "").select(
         F.lit("SOURCE_EVIDENCE").alias("rule"), F.col("name").alias("record"),
-        F.lit("No archive reference for the source document").alias("finding"), src.alias("source"),
+        F.lit("Cannot be found again: nothing says where it is filed").alias("finding"), src.alias("source"),
     )
     short = records.filter(F.col("retain_until") < minimum).select(
         F.lit("RETAIN_UNTIL").alias("rule"), F.col("name").alias("record"),
-        F.concat(F.lit("Keep until at least "), F.date_format(minimum, "yyyy-MM-dd")).alias("finding"),
+        F.concat(F.lit("Would be destroyed too early; the earliest date allowed is "), F.date_format(minimum, "yyyy-MM-dd")).alias("finding"),
         src.alias("source"),
     )
     return no_ref.unionByName(short)
@@ -94,7 +94,7 @@ def buyer_detail_findings(t: Tables, settings: Settings = Settings()) -> DataFra
         .join(buyers, "partner_id")
         .select(
             F.lit("BUYER_DETAILS").alias("rule"), F.col("code").alias("record"),
-            F.concat(F.col("partner"), F.lit(" has no identifying details for a supply over 1,000")).alias("finding"),
+            F.concat(F.col("partner"), F.lit(": add an email, phone, address or tax number, as this invoice is above 1,000")).alias("finding"),
             F.lit(SOURCES["gst"]).alias("source"), "partner",
         )
     )
@@ -107,7 +107,7 @@ def credit_security_findings(t: Tables) -> DataFrame:
         & (F.col("terms_days") > 0) & (F.col("ppsr_ref") == "")
     ).select(
         F.lit("PPSR_REGISTRATION").alias("rule"), F.col("code").alias("record"),
-        F.concat(F.col("name"), F.lit(" buys on credit with no security registration recorded")).alias("finding"),
+        F.concat(F.col("name"), F.lit(": goods sold on terms are unprotected until a security interest is registered")).alias("finding"),
         F.lit(SOURCES["ppsr"]).alias("source"), F.col("name").alias("partner"),
     )
 
@@ -121,7 +121,7 @@ def supplier_lot_findings(t: Tables) -> DataFrame:
         .select(
             F.col("id").alias("batch_id"), F.lit("SUPPLIER_LOT").alias("rule"),
             F.concat_ws(" ", "item", "code").alias("record"),
-            F.lit("Received lot has no supplier lot number, so a supplier recall cannot be matched").alias("finding"),
+            F.lit("Ask the supplier for their lot code; without it their recalls cannot be traced here").alias("finding"),
             F.lit(SOURCES["recall"]).alias("source"),
         )
     )
@@ -139,7 +139,7 @@ def expired_stock_findings(t: Tables, settings: Settings = Settings()) -> DataFr
         .select(
             "batch_id", "warehouse_id", F.lit("EXPIRED_STOCK").alias("rule"),
             F.concat_ws(" ", "item", "batch", "warehouse").alias("record"),
-            F.concat(F.col("on_hand").cast("string"), F.lit(" expired and not on hold")).alias("finding"),
+            F.concat(F.col("on_hand").cast("string"), F.lit(" past its expiry date can still be picked; block or write off the lot")).alias("finding"),
             F.lit(SOURCES["house"]).alias("source"), "on_hand",
         )
     )
@@ -152,7 +152,7 @@ def empty_order_findings(t: Tables) -> DataFrame:
         .join(t.order_lines.select(F.col("order_id").alias("id")), "id", "left_anti")
         .select(
             F.lit("EMPTY_ORDER").alias("rule"), F.col("code").alias("record"),
-            F.lit("Released order has no lines").alias("finding"), F.lit(SOURCES["house"]).alias("source"),
+            F.lit("Nothing was ordered: add lines or cancel it").alias("finding"), F.lit(SOURCES["house"]).alias("source"),
         )
     )
 
@@ -161,26 +161,26 @@ def settings_findings(settings: Settings | None, spark) -> DataFrame:
     """Findings about the business settings themselves, on record 'business'."""
     rows = []
     if settings is None:
-        rows.append(("SETUP", "business", "Configure country, currency, tax number and retention first", "setup"))
+        rows.append(("SETUP", "business", "Business settings are missing, so no other rule was checked", "setup"))
     else:
         today = settings.today
         minimum = MIN_RETENTION_YEARS[settings.country]
         name = settings.name
         if settings.retention_years < minimum:
             rows.append(("RETENTION_POLICY", name,
-                         f"Retention policy is {settings.retention_years} years; the minimum is {minimum}",
+                         f"Records are kept {settings.retention_years} years, {minimum - settings.retention_years} fewer than the law asks for",
                          SOURCES["records"]))
         if not settings.tax_number.strip():
-            rows.append(("SELLER_TAX_NUMBER", name, "No tax number recorded for tax invoices", SOURCES["gst"]))
+            rows.append(("SELLER_TAX_NUMBER", name, "Tax invoices cannot show a tax number until one is entered", SOURCES["gst"]))
         if settings.food_business:
             if not settings.recall_plan_ref.strip():
-                rows.append(("RECALL_PLAN", name, "No written recall plan recorded", SOURCES["recall"]))
+                rows.append(("RECALL_PLAN", name, "Enter where the written plan for recalls is kept", SOURCES["recall"]))
             year_ago = today - dt.timedelta(days=365)
             if settings.last_mock_recall is None or settings.last_mock_recall < year_ago:
-                rows.append(("MOCK_RECALL", name, "No practice recall in the last 12 months", SOURCES["recall"]))
+                rows.append(("MOCK_RECALL", name, "A practice recall is due: the last one is over a year old or unknown", SOURCES["recall"]))
         week_ago = today - dt.timedelta(days=7)
         if settings.last_backup is None or not settings.backup_ref or settings.last_backup < week_ago:
-            rows.append(("BACKUP_REVIEW", name, "No referenced backup in the last seven days", SOURCES["house"]))
+            rows.append(("BACKUP_REVIEW", name, "Back up the data and note where: the last week has no backup on record", SOURCES["house"]))
     return spark.createDataFrame(rows, "rule string, record string, finding string, source string")
 
 

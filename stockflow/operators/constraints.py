@@ -26,7 +26,15 @@ def _blank(c: str) -> Column:
     return F.col(c).isNull() | (F.trim(F.col(c)) == "")
 
 
+# Columns that may be NULL; an invoice may also do without its order.
+OPTIONAL = {
+    "email", "shelf_life_days", "supplier_id", "last_counted_on", "valid_until", "from_quote_id", "for_order_id", "expires_on",
+    "production_order_id", "batch_id", "line_id", "source_event",
+}
+
+
 def _row_rules(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
+    rules = rules | {f"{c}_missing": F.col(c).isNull() for c in df.columns if c not in OPTIONAL and f"{c}_blank" not in rules and not (table == "invoices" and c == "order_id")}
     broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]))
     return df.select(F.lit(table).alias("table"), F.col("id").cast("string").alias("id"), F.explode(broken).alias("rule"))
 

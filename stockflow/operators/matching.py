@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 
 from stockflow.sources.tables import Tables
 
-# The longest code fragment that partial matching explodes. Typed references
-# longer than this can still match exactly or by id prefix.
-MAX_FRAGMENT = 40
-
 
 def _fragments(text: Column, lengths: list[int]) -> Column:
     """Every substring of ``text`` whose length is one of ``lengths``."""
@@ -61,7 +57,7 @@ def resolve(refs: DataFrame, records: DataFrame, has_name: bool = False) -> Data
     # fragments as long as one of those values can match them.
     open_values = lv.join(exact_n, "value", "left_anti").filter(F.col("value") != "")
     lengths = sorted(
-        r[0] for r in open_values.select(F.length("value")).distinct().collect() if 0 < r[0] <= MAX_FRAGMENT
+        r[0] for r in open_values.select(F.length("value")).distinct().collect() if r[0] > 0
     )
     frag_source = F.lower("name") if has_name else F.col("lcode")
     frags = recs.select("id", F.explode(F.array_distinct(_fragments(frag_source, lengths))).alias("lv"))

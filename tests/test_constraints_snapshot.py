@@ -56,3 +56,10 @@ def test_quarantine_keeps_every_row_once(spark, data_root):
     t = load_tables(spark, path)
     for r in jobs.quarantine_summary(spark, path).collect():
         assert r.clean_rows + r.held_rows == getattr(t, r.table).count(), r.table
+
+
+def test_missing_required_values_are_found(spark):
+    t = build(spark, order_lines=[{"order_id": 1, "line_no": 1, "item_id": None, "quantity": 1}],
+              stock_moves=[{"item_id": 1, "quantity": 1, "event_key": None}])
+    found = {(r.table, r.rule) for r in check_constraints(t).collect()}
+    assert {("order_lines", "item_id_missing"), ("stock_moves", "event_key_missing")} <= found
