@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.llm.batches import in_parts
+
 UNDETERMINED = "und"
 MAX_LANGUAGES = 64
 
@@ -116,7 +118,7 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     sample = near.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= docs_per_language)
 
     def distinct(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
                 codes = np.unique(ngrams(text, n)).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes), pa.string()), pa.array(codes)], ["lang", "code"])

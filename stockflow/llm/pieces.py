@@ -51,7 +51,7 @@ def chunks_of(text: str | None) -> list[str]:
 class PieceTable(dict):
     """chunk -> ``of(ids)``, filled by :meth:`learn`; starts afresh beyond ``limit`` chunks."""
 
-    def __init__(self, vocabulary: str, of: Callable[[list[int]], object], limit: int = 1_000_000):
+    def __init__(self, vocabulary: str, of: Callable[[list[int]], object], limit: int = 400_000):
         super().__init__()
         self.tokenizer = load_tokenizer(vocabulary)
         self.bpe = self.tokenizer.model.tokenize

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.batches import in_parts
 from stockflow.llm.suffix_array import common_prefixes, suffix_array
 from stockflow.session import cut_lineage
 
@@ -66,7 +67,7 @@ def list_segments(texts: DataFrame, length: int) -> DataFrame:
     ``start``. ``segment`` is a hash of the segment's bytes."""
 
     def rows(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             ids, out = [], [[], [], [], [], []]
             per = []
             for text in batch.column("text").to_pylist():
@@ -121,7 +122,7 @@ def compare(groups: DataFrame, length: int) -> DataFrame:
                         out.append((anchor, segment, shift + a, shift + b))
             return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*out) if out else [[]] * 4)], ["anchor", "segment", "first", "last"])
 
-        for batch in batches:
+        for batch in in_parts(batches):
             for row in zip(*[batch.column(c).to_pylist() for c in ("key", "anchor", "segment", "shift", "data")]):
                 if row[0] != key and size > BLOCK_BYTES:
                     yield found()
@@ -142,7 +143,7 @@ def refine(groups: DataFrame, length: int) -> DataFrame:
 
     def rows(batches):
         names = ["key", "anchor", "segment", "shift", "back", "low", "high", "data"]
-        for batch in batches:
+        for batch in in_parts(batches):
             out = []
             for row in batch.to_pylist():
                 data, back = row["data"], row["back"]
@@ -175,7 +176,7 @@ def find_repeats(texts: DataFrame, length: int, group_limit: int = GROUP_LIMIT)
     listed = chosen.groupBy("id", "crc").agg(F.collect_list(F.struct("anchor", "segment", "start", "stop", "back")).alias("cuts"))
 
     def cut(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             for text, cuts in zip(batch.column("text"), batch.column("cuts")):
                 data, cuts = (text.as_py() or "").encode("utf-8", "replace"), cuts.as_py()
                 parts = [data[c["start"] : c["stop"] + length] for c in cuts]

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.batches import in_parts
 from stockflow.llm.components import connected_components
 from stockflow.session import cut_lineage
 
@@ -67,7 +68,7 @@ def describe(texts: DataFrame, often: int = 8, block: int = 1_000_000) -> DataFr
             return pa.RecordBatch.from_arrays([pa.nulls(len(found), id_type), nothing, nothing, signed(found), pa.array(times)], names)
 
         names = ["id", "set_id", "n", "shingle", "times"]
-        for batch in batches:
+        for batch in in_parts(batches):
             id_type = batch.column("id").type
             sets = [shingles(text) for text in batch.column("text").to_pylist()]
             nothing = pa.nulls(len(batch), pa.int64())
@@ -92,7 +93,7 @@ def index_entries(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], thr
 
     def rows(batches):
         known, times = shared.value
-        for batch in batches:
+        for batch in in_parts(batches):
             out = []
             for text in batch.column("text").to_pylist():
                 found = shingles(text)
@@ -119,7 +120,7 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
     """(set_id, n, hashes) of the given texts."""
 
     def rows(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = [shingles(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(map(set_id, sets), pa.int64()), pa.array(map(len, sets), pa.int64()),
                                               pa.array([s.tobytes() for s in sets], pa.binary())], ["set_id", "n", "hashes"])
@@ -130,16 +131,16 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
 def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (a, an, b, bn) with ``shared``, the size of the intersection."""
 
-    @F.pandas_udf("long")
-    def shared(left, right):
-        import pandas as pd
-
-        return pd.Series([len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
-                          for a, b in zip(left, right)])
+    def shared(batches):
+        names = ["a", "an", "b", "bn"]
+        for batch in in_parts(batches):
+            sizes = [len(np.intersect1d(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), assume_unique=True))
+                     for x, y in zip(batch.column("left"), batch.column("right"))]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(sizes, pa.int64())], [*names, "shared"])
 
     named = lambda k, s: sets.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}n"), F.col("hashes").alias(s))
     both = pairs.join(named("b", "right"), ["b", "bn"]).join(named("a", "left"), ["a", "an"])
-    return both.select("a", "an", "b", "bn", shared("left", "right").alias("shared"))
+    return both.mapInArrow(shared, "a long, an long, b long, bn long, shared long")
 
 
 def ends(pairs: DataFrame, *keys: tuple[str, str]) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.batches import in_parts
 from stockflow.llm.pieces import PieceTable, chunks_of, read_vocabulary
 
 
@@ -33,7 +34,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
 
     def count(batches):
         pieces = PieceTable(vocabulary, of=len)
-        for batch in batches:
+        for batch in in_parts(batches):
             frequencies = [Counter(chunks_of(text)) for text in batch.column("text").to_pylist()]
             pieces.learn(frequencies)
             totals = [sum(map(mul, map(pieces.__getitem__, f), f.values())) for f in frequencies]
