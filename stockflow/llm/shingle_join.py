@@ -140,7 +140,8 @@ def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     named = lambda k, s: sets.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}n"), F.col("hashes").alias(s))
     both = pairs.join(named("b", "right"), ["b", "bn"]).join(named("a", "left"), ["a", "an"])
-    return both.mapInArrow(shared, "a long, an long, b long, bn long, shared long")
+    # A text that stands in the table twice under one id has its set twice.
+    return both.mapInArrow(shared, "a long, an long, b long, bn long, shared long").distinct()
 
 
 def ends(pairs: DataFrame, *keys: tuple[str, str]) -> DataFrame:
@@ -164,7 +165,7 @@ def link_sets(entries: DataFrame, sets_of, threshold: float) -> DataFrame:
     entries = entries.withColumn("band", F.floor(F.log(F.col("n")) / F.log(F.lit(1 / threshold))))
     leads = cut_lineage(entries.groupBy("shingle", "band").agg(F.min(F.struct("odd", "n", "set_id")).alias("lead")))
     leads = leads.select("shingle", "band", F.col("lead.set_id").alias("b"), F.col("lead.n").alias("bn"))
-    shared = cut_lineage(entries.join(leads, ["shingle", "band"]))
+    shared = entries.join(leads, ["shingle", "band"])
     a = [F.col("set_id").alias("a"), F.col("n").alias("an")]
     votes = shared.select(*a, "b", "bn", "at").filter("a <> b").groupBy("a", "an", "b", "bn").agg(F.count("*").alias("count"), F.min("at").alias("at"))
     votes = votes.filter(F.col("an") - F.col("at") >= needed(F.col("an"), F.col("bn"), threshold))
@@ -175,7 +176,7 @@ def link_sets(entries: DataFrame, sets_of, threshold: float) -> DataFrame:
 
     # Every set with its component, its leader and what it shares with that.
     follows = led.select(F.col("a").alias("set_id"), F.col("an").alias("n"), F.col("b").alias("leader"), F.col("bn").alias("leader_n"), "shared")
-    members = (shared.select("shingle", *KEY, "at").join(follows, KEY, "left").join(group.withColumnRenamed("node", "set_id"), "set_id", "left")
+    members = (entries.select("shingle", *KEY, "at").join(follows, KEY, "left").join(group.withColumnRenamed("node", "set_id"), "set_id", "left")
                .select("shingle", *KEY, "at", F.coalesce("component", "set_id").alias("component"), F.coalesce("leader", "set_id").alias("leader"),
                        F.coalesce("leader_n", "n").alias("leader_n"), F.coalesce("shared", "n").alias("with_leader")))
     members = cut_lineage(members)
@@ -227,7 +228,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def sets_of(keys: DataFrame) -> DataFrame:  # one text of each set that shares a shingle with another
         wanted = cut_lineage(keys.join(classes, KEY).select(F.col("first_id").alias("id")).distinct())
-        return shingle_sets(texts.join(wanted, "id").dropDuplicates(["id", "text"]))
+        return shingle_sets(texts.join(wanted, "id"))
 
     links = link_sets(index_entries(texts, frequent, threshold), sets_of, threshold)
     ids = lambda k: classes.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}n"), F.col("first_id").alias(f"{k}_id"))
