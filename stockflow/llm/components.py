@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.session import cut_lineage
+from stockflow.session import cut_lineage, job_step
 
 
+@job_step
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component) of every node that ``links`` names; a component is called
     after its smallest node.

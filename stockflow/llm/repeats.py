@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.batches import in_parts
 from stockflow.llm.suffix_array import common_prefixes, suffix_array
-from stockflow.session import cut_lineage
+from stockflow.session import cut_lineage, job_step
 
 ANCHOR = 32  # bytes, a power of two
 GROUP_LIMIT = 2048  # different segments that one suffix array may take from one anchor
@@ -162,6 +162,7 @@ def refine(groups: DataFrame, length: int) -> DataFrame:
     return groups.mapInArrow(rows, "key long, anchor long, segment long, shift long, back long, low long, high long, data binary")
 
 
+@job_step
 def find_repeats(texts: DataFrame, length: int, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """(id, crc, start, end) of repeated byte ranges; ranges of one text may overlap."""
     places = cut_lineage(list_segments(texts, length))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.batches import in_parts
 from stockflow.llm.components import connected_components
-from stockflow.session import cut_lineage
+from stockflow.session import cut_lineage, job_step
 
 WORDS = 5
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -157,36 +157,53 @@ def needed(an: Column, bn: Column, threshold: float) -> Column:
     return F.ceil(t * (an + bn) / F.lit(100 + t) - 1e-9)
 
 
-def link_sets(entries: DataFrame, sets_of, threshold: float) -> DataFrame:
-    """(a, an, b, bn): enough links between sets to connect every component."""
+@job_step
+def listed_entries(entries: DataFrame) -> DataFrame:
+    """The entries whose shingle stands among the first of several sets, each once."""
+    entries = cut_lineage(entries)
     several = entries.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low <> high").select("shingle")
-    entries = cut_lineage(entries.join(cut_lineage(several), "shingle").distinct())
+    return entries.join(cut_lineage(several), "shingle").distinct()
+
+
+@job_step
+def link_leaders(entries: DataFrame, sets_of, threshold: float) -> DataFrame:
+    """(a, an, b, bn, shared): each set linked with the leader that it meets most often, if they are similar enough."""
     # The least odd set of each list and size band leads it.
     entries = entries.withColumn("band", F.floor(F.log(F.col("n")) / F.log(F.lit(1 / threshold))))
     leads = cut_lineage(entries.groupBy("shingle", "band").agg(F.min(F.struct("odd", "n", "set_id")).alias("lead")))
     leads = leads.select("shingle", "band", F.col("lead.set_id").alias("b"), F.col("lead.n").alias("bn"))
     shared = entries.join(leads, ["shingle", "band"])
-    a = [F.col("set_id").alias("a"), F.col("n").alias("an")]
-    votes = shared.select(*a, "b", "bn", "at").filter("a <> b").groupBy("a", "an", "b", "bn").agg(F.count("*").alias("count"), F.min("at").alias("at"))
+    votes = (shared.select(F.col("set_id").alias("a"), F.col("n").alias("an"), "b", "bn", "at").filter("a <> b")
+             .groupBy("a", "an", "b", "bn").agg(F.count("*").alias("count"), F.min("at").alias("at")))
     votes = votes.filter(F.col("an") - F.col("at") >= needed(F.col("an"), F.col("bn"), threshold))
-    chosen = votes.groupBy("a", "an").agg(F.max(F.struct("count", "b", "bn")).alias("best")).select("a", "an", "best.b", "best.bn")
-    chosen = cut_lineage(chosen)
-    led = cut_lineage(overlaps(chosen, cut_lineage(sets_of(ends(chosen, ("a", "an"), ("b", "bn"))))).filter(F.col("shared") >= needed(F.col("an"), F.col("bn"), threshold)))
-    group = connected_components(led.select("a", "b"))
+    chosen = cut_lineage(votes.groupBy("a", "an").agg(F.max(F.struct("count", "b", "bn")).alias("best")).select("a", "an", "best.b", "best.bn"))
+    sets = cut_lineage(sets_of(ends(chosen, ("a", "an"), ("b", "bn"))))
+    return overlaps(chosen, sets).filter(F.col("shared") >= needed(F.col("an"), F.col("bn"), threshold))
+
 
-    # Every set with its component, its leader and what it shares with that.
+@job_step
+def mixed_lists(entries: DataFrame, led: DataFrame) -> DataFrame:
+    """The lists that several components meet in: every set with its component, its
+    leader, what it shares with that, and the list's largest component, ``main``."""
+    group = connected_components(led.select("a", "b"))
     follows = led.select(F.col("a").alias("set_id"), F.col("an").alias("n"), F.col("b").alias("leader"), F.col("bn").alias("leader_n"), "shared")
     members = (entries.select("shingle", *KEY, "at").join(follows, KEY, "left").join(group.withColumnRenamed("node", "set_id"), "set_id", "left")
                .select("shingle", *KEY, "at", F.coalesce("component", "set_id").alias("component"), F.coalesce("leader", "set_id").alias("leader"),
                        F.coalesce("leader_n", "n").alias("leader_n"), F.coalesce("shared", "n").alias("with_leader")))
     members = cut_lineage(members)
-    # Lists with several components; the largest component of a list is only met by the others.
     sizes = members.groupBy("shingle", "component").count()
     mixed = (sizes.groupBy("shingle").agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("k")).filter("k > 1")
              .select("shingle", F.col("main.component").alias("main")))
-    open_lists = cut_lineage(members.join(cut_lineage(mixed), "shingle"))
-    other = open_lists.filter("component <> main").select("shingle", *a, F.col("at").alias("a_at"), F.col("component").alias("a_component"))
-    met = open_lists.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("bn"), F.col("at").alias("b_at"), "component", "leader", "leader_n", "with_leader", "main")
+    return members.join(cut_lineage(mixed), "shingle")
+
+
+@job_step
+def link_components(lists: DataFrame, sets_of, threshold: float) -> DataFrame:
+    """(a, an, b, bn, shared) between sets of different components; the largest
+    component of a list is only met by the others."""
+    other = lists.filter("component <> main").select(
+        "shingle", F.col("set_id").alias("a"), F.col("n").alias("an"), F.col("at").alias("a_at"), F.col("component").alias("a_component"))
+    met = lists.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("bn"), F.col("at").alias("b_at"), "component", "leader", "leader_n", "with_leader", "main")
     enough = needed(F.col("an"), F.col("bn"), threshold)
     candidates = other.join(met, "shingle").filter(
         (F.col("a_component") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("b")))
@@ -198,10 +215,18 @@ def link_sets(entries: DataFrame, sets_of, threshold: float) -> DataFrame:
     possible = candidates.filter("b <> leader").join(derived, ["a", "an", "leader", "leader_n"]).filter(
         F.col("leader_shares") + F.col("bn") - F.col("with_leader") >= enough)
     rest = overlaps(cut_lineage(possible.select("a", "an", "b", "bn")), sets)
-    links = led.unionByName(to_leader).unionByName(rest).filter((F.col("shared") >= enough) & (F.col("a") != F.col("b")))
-    return cut_lineage(links.select("a", "an", "b", "bn"))
+    return to_leader.unionByName(rest).filter((F.col("shared") >= enough) & (F.col("a") != F.col("b")))
+
+
+@job_step
+def link_sets(entries: DataFrame, sets_of, threshold: float) -> DataFrame:
+    """(a, an, b, bn): enough links between sets to connect every component."""
+    entries = listed_entries(entries)
+    led = link_leaders(entries, sets_of, threshold)
+    return led.unionByName(link_components(mixed_lists(entries, led), sets_of, threshold)).select("a", "an", "b", "bn")
 
 
+@job_step
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.75,
                           frequent_shingles: int = 200_000) -> DataFrame:
     """One row per document: the id, ``n_shingles`` and ``component_id``, the
