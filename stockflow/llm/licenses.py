@@ -44,13 +44,14 @@ TEMPLATES = [
 ]
 CONTAINMENT = 0.8
 
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII but for letters and digits; in texts of either case.
+SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words_of(text: Column) -> Column:
-    """The words of lower-cased text, in order."""
+    """The words of a text, in order."""
     return F.array_remove(F.split(text, SEPARATORS), "")
 
 
@@ -59,10 +60,10 @@ def lowered(text_col: str) -> Column:
     return F.translate(F.coalesce(F.col(text_col), F.lit("")), UPPER, LOWER)
 
 
-def phrase_places(text: Column) -> Column:
+def phrase_places(text_col: str) -> Column:
     """Array of (start word, label), one for each place where a phrase stands. The
     words are only looked at where a phrase occurs in the text at all."""
-    pattern = "|".join(SEPARATORS.join(p.split()) for p in PHRASES)
+    pattern = "(?i)" + "|".join(SEPARATORS.join(p.split()) for p in PHRASES)
     spans = []
     for phrase, label in PHRASES.items():
         parts = phrase.split()
@@ -74,8 +75,8 @@ def phrase_places(text: Column) -> Column:
                      lambda i: i.isNotNull()),
             lambda i: F.struct(i.cast("long").alias("start"), F.lit(label).alias("label"))))
     # The one-element array binds the words to a name, so that they are split once.
-    found = F.get(F.transform(F.array(words_of(text)), lambda words: F.concat(*[s(words) for s in spans])), F.lit(0))
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<start:bigint,label:string>>"))
+    found = F.get(F.transform(F.array(words_of(lowered(text_col))), lambda words: F.concat(*[s(words) for s in spans])), F.lit(0))
+    return F.when(F.col(text_col).rlike(pattern), found).otherwise(F.array().cast("array<struct<start:bigint,label:string>>"))
 
 
 def template_words(spark, templates: list[tuple[str, str]]) -> DataFrame:
@@ -94,12 +95,14 @@ def find_template_blocks(docs: DataFrame, templates: list[tuple[str, str]] | Non
     """
     spark = docs.sparkSession
     listed = template_words(spark, templates or TEMPLATES)
-    known = F.broadcast(listed.select(F.explode("words").alias("word")).distinct())
+    known = F.flatten(F.array(*[words_of(F.translate(F.lit(text), UPPER, LOWER)) for _, text in templates or TEMPLATES]))
 
+    # Of a block, only the words count that some template has; so long lines stay short.
     blocks = (docs.select(F.col(id_col).alias("id"), F.explode(F.split(lowered(text_col), "\n")).alias("block"))
-              .withColumn("words", F.array_distinct(words_of(F.col("block")))))
+              .select("id", F.array_intersect(words_of(F.col("block")), known).alias("words")))
+    blocks = cut_lineage(blocks.filter(F.size("words") > 0))
     # How many blocks hold each template word: one row per word leaves each task.
-    frequency = (blocks.select(F.explode("words").alias("word")).join(known, "word").groupBy("word").agg(F.count("*").alias("blocks")))
+    frequency = blocks.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("blocks"))
     ranked = (listed.select("template", "label", F.explode("words").alias("word")).join(frequency, "word", "left")
               .groupBy("template", "label")
               .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("blocks", F.lit(0)).alias("n"), "word"))).alias("ordered"))
@@ -131,9 +134,8 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     their own phrases and share the labels of matching blocks. An empty table
     gives an empty result; other columns are not read.
     """
-    text = lowered(text_col)
-    base = docs.select(
-        F.col(id_col).alias("id"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), phrase_places(text).alias("places"))
+    words = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD))
+    base = docs.select(F.col(id_col).alias("id"), words.cast("long").alias("n_words"), phrase_places(text_col).alias("places"))
     found = (find_template_blocks(docs, templates, threshold, id_col, text_col).withColumnRenamed(id_col, "found_id")
              .groupBy("found_id").agg(F.collect_set("label").alias("found"), F.max("containment").alias("containment")))
     joined = base.join(found, F.col("id").eqNullSafe(F.col("found_id")), "left")
