@@ -189,6 +189,16 @@ def test_leaks_are_found_and_clean_documents_left(spark):
     assert leaks.find_leaks(rows, bench.limit(0)).count() == 0
 
 
+def test_leaks_into_most_documents_are_found(spark):
+    rng = random.Random(4)
+    items = [words(rng, 30, 5000) for _ in range(20)]
+    docs = [f"{words(rng, 10, 5000)} {items[0]}" for _ in range(40)] + [words(rng, 60, 5000) for _ in range(20)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for some in (docs, docs[:1], docs[-1:]):
+        found = leaks.find_leaks(spark.createDataFrame(list(enumerate(some)), "doc_id long, text string"), bench).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == {(i, 0) for i, text in enumerate(some) if items[0] in text}
+
+
 def test_empty_tables(spark, vocabulary):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     for job in (lambda d: token_counts.count_tokens(d, vocabulary), lambda d: packing.pack_documents(d, vocabulary), repeats.remove_repeats,
