@@ -199,6 +199,15 @@ def test_leaks_into_most_documents_are_found(spark):
         assert {(r.doc_id, r.item_id) for r in found} == {(i, 0) for i, text in enumerate(some) if items[0] in text}
 
 
+def test_verbatim_leaks_of_a_large_benchmark_are_found(spark):
+    rng = random.Random(6)
+    items = [words(rng, rng.choice((4, 15, 38, 59)), 5000) for _ in range(500)]
+    docs = [f"{words(rng, 60, 5000)} {item} {words(rng, 60, 5000)}" for item in items]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = leaks.find_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), bench)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(len(items))}
+
+
 def test_empty_tables(spark, vocabulary):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     for job in (lambda d: token_counts.count_tokens(d, vocabulary), lambda d: packing.pack_documents(d, vocabulary), repeats.remove_repeats,
