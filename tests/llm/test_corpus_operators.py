@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stockflow.llm import divergence, language, leaks, licenses, packing, preference, queries, repeats, shingle_join, token_counts, warc
 from stockflow.llm.suffix_array import common_prefixes, suffix_array
 
@@ -208,6 +209,20 @@ def test_verbatim_leaks_of_a_large_benchmark_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(len(items))}
 
 
+def test_one_row_of_each_group_is_kept(spark, tmp_path):
+    rng = random.Random(8)
+    twice, item, *single = [words(rng, 80, 5000) for _ in range(5)]
+    rows = [(7, twice), (7, twice), (9, twice), (None, twice), (None, single[0]), (None, single[1]), (3, single[2]), (None, item)]
+    docs = spark.createDataFrame([(i, t, "xx", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    expected = [(3, single[2]), (7, twice), (None, item), (None, single[0]), (None, single[1])]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(expected, key=str)
+    left = corpus_pipeline.cut_repeated_passages(spark, kept, "")
+    assert sorted(r.text for r in left.collect()) == sorted(t for _, t in expected)
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert item not in {r.text for r in corpus_pipeline.drop_benchmark_leaks(spark, left, str(tmp_path)).collect()}
+
+
 def test_empty_tables(spark, vocabulary):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     for job in (lambda d: token_counts.count_tokens(d, vocabulary), lambda d: packing.pack_documents(d, vocabulary), repeats.remove_repeats,
