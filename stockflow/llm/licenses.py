@@ -1,7 +1,9 @@
 """Finding license texts: phrases, and blocks that contain a license template.
 
-A block is a line of text. A template counts as found in a block when at least
-``CONTAINMENT`` of its distinct words occur there. The join is exact: words are
+A block is a window of words, which can reach over line ends; windows overlap by
+half, and each half can hold the template. A template counts as found in a block
+when at least ``CONTAINMENT`` of its distinct words occur there, and all those
+that name its license. The join is exact: words are
 ordered by how many blocks hold them, rarest first, and only the rarest words
 of a template, its prefix, can be the first word it shares with a block; blocks
 that are too short, or that meet the prefix too late, are skipped.
@@ -11,6 +13,11 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import math
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +50,8 @@ TEMPLATES = [
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license version 2.0"),
 ]
 CONTAINMENT = 0.8
+# Words that tell a license from others with a similar notice.
+NAMES = {"mit", "apache", "gnu", "mozilla", "attribution", "nc", "noncommercial", "sharealike", "2", "3"}
 
 # ASCII but for letters and digits; in texts of either case.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -79,11 +88,22 @@ def phrase_places(text_col: str) -> Column:
     return F.when(F.col(text_col).rlike(pattern), found).otherwise(F.array().cast("array<struct<start:bigint,label:string>>"))
 
 
-def template_words(spark, templates: list[tuple[str, str]]) -> DataFrame:
-    """(template, label, words): the distinct words of each template."""
-    rows = spark.createDataFrame([(i, label, text) for i, (label, text) in enumerate(templates)],
-                                 "template int, label string, text string")
-    return rows.select("template", "label", F.array_distinct(words_of(F.translate("text", UPPER, LOWER))).alias("words"))
+def template_words(text: str) -> list[str]:
+    """The words of a template, in order."""
+    return re.findall(WORD, text.translate(str.maketrans(UPPER, LOWER)))
+
+
+def span_of(words: list[str]) -> int:
+    """Half the length of the windows that a template is looked for in: a quarter more than its words, in steps of 16."""
+    return -(-5 * len(words) // 64) * 16
+
+
+def telling_words(words: list[str], threshold: float) -> list[str]:
+    """Words of which a text with the template holds one at least: its longest name, or
+    as many of its longest words as can't all be missing."""
+    distinct = sorted(set(words), key=lambda w: (-len(w), w))
+    names = [w for w in distinct if w in NAMES]
+    return names[:1] or distinct[: len(distinct) - max(1, math.ceil(len(distinct) * threshold - 1e-9)) + 1]
 
 
 def find_template_blocks(docs: DataFrame, templates: list[tuple[str, str]] | None = None, threshold: float = CONTAINMENT,
@@ -94,28 +114,41 @@ def find_template_blocks(docs: DataFrame, templates: list[tuple[str, str]] | Non
     Only templates are broadcast; they are a parameter, not data.
     """
     spark = docs.sparkSession
-    listed = template_words(spark, templates or TEMPLATES)
-    known = F.flatten(F.array(*[words_of(F.translate(F.lit(text), UPPER, LOWER)) for _, text in templates or TEMPLATES]))
-
-    # Of a block, only the words count that some template has; so long lines stay short.
-    blocks = (docs.select(F.col(id_col).alias("id"), F.explode(F.split(lowered(text_col), "\n")).alias("block"))
-              .select("id", F.array_intersect(words_of(F.col("block")), known).alias("words")))
+    texts = [(label, template_words(text)) for label, text in templates or TEMPLATES]
+    listed = spark.createDataFrame(
+        [(i, label, span_of(words), list(dict.fromkeys(words)), sorted(NAMES.intersection(words))) for i, (label, words) in enumerate(texts)],
+        "template int, label string, span int, words array<string>, names array<string>")
+    known = F.array(*[F.lit(w) for w in sorted({w for _, words in texts for w in words})])
+    telling = sorted({w for _, words in texts for w in telling_words(words, threshold)})
+
+    def windows(words: Column, span: int) -> Column:
+        """Of a window, only the words count that some template has."""
+        last = F.greatest(F.lit(0), F.ceil(F.size(words) / F.lit(span)).cast("int") - 2)
+        return F.transform(F.sequence(F.lit(0), last), lambda k: F.struct(
+            F.lit(span).alias("span"), F.array_intersect(F.slice(words, k * span + 1, F.lit(2 * span)), known).alias("words")))
+
+    spans = sorted({span_of(words) for _, words in texts})
+    possible = docs.filter(reduce(or_, [F.lower(text_col).contains(w) for w in telling]))
+    # The one-element array binds the words to a name, so that they are split once.
+    each = F.get(F.transform(F.array(words_of(lowered(text_col))), lambda words: F.concat(*[windows(words, span) for span in spans])), F.lit(0))
+    blocks = possible.select(F.col(id_col).alias("id"), F.explode(each).alias("block")).select("id", "block.span", "block.words")
     blocks = cut_lineage(blocks.filter(F.size("words") > 0))
     # How many blocks hold each template word: one row per word leaves each task.
     frequency = blocks.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("blocks"))
-    ranked = (listed.select("template", "label", F.explode("words").alias("word")).join(frequency, "word", "left")
-              .groupBy("template", "label")
+    ranked = (listed.select("template", "label", "span", "names", F.explode("words").alias("word")).join(frequency, "word", "left")
+              .groupBy("template", "label", "span", "names")
               .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("blocks", F.lit(0)).alias("n"), "word"))).alias("ordered"))
               .withColumn("words", F.col("ordered.word")).withColumn("size", F.size("words"))
               .withColumn("needed", F.ceil(F.col("size") * threshold - 1e-9).cast("int"))
-              .select("template", "label", "words", "size", "needed"))
+              .select("template", "label", "span", "names", "words", "size", "needed"))
     ranked = cut_lineage(ranked)
     # A block that shares `needed` words has one of the first size - needed + 1.
     prefix = ranked.select("*", F.posexplode(F.slice("words", F.lit(1), F.col("size") - F.col("needed") + 1)).alias("at", "word"))
     rare = F.broadcast(prefix)
-    candidates = (blocks.select("id", "words", F.explode("words").alias("word"))
-                  .join(rare.select("word", "template", "label", F.col("words").alias("wanted"), "size", "needed", "at"), "word")
-                  .filter((F.size(blocks["words"]) >= F.col("needed")) & (F.col("size") - F.col("at") >= F.col("needed"))))
+    candidates = (blocks.select("id", "span", "words", F.explode("words").alias("word"))
+                  .join(rare.select("word", "span", "template", "label", "names", F.col("words").alias("wanted"), "size", "needed", "at"), ["word", "span"])
+                  .filter((F.size(blocks["words"]) >= F.col("needed")) & (F.col("size") - F.col("at") >= F.col("needed"))
+                          & (F.size(F.array_except("names", blocks["words"])) == 0)))
     shared = F.size(F.array_intersect("wanted", "words"))
     first = F.element_at(F.filter("wanted", lambda w: F.array_contains(F.col("words"), w)), 1)  # count each block once
     return (candidates.withColumn("shared", shared).filter((F.col("shared") >= F.col("needed")) & (F.col("word") == first))

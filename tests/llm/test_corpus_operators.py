@@ -147,6 +147,15 @@ def test_licenses(spark):
     assert (got[5].n_base, got[5].n_words) == (2, 6)
 
 
+def test_wrapped_and_similar_license_notices(spark):
+    wrapped = {label: "\n".join(" ".join(text.split()[i : i + 7]) for i in range(0, len(text.split()), 7)) for label, text in licenses.TEMPLATES}
+    before = "some other words that stand before it " * 9
+    rows = [(label, before + text) for label, text in wrapped.items()] + [("", "released under the BSD license")]
+    got = {r.doc_id: r.labels.split(",") for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert all(label in got[label] for label in wrapped)
+    assert got["mit"] == ["mit"] and got["cc-by"] == ["cc-by"] and got[""] == [""]
+
+
 def test_quality_rules_count_repeated_windows(spark, odd):
     def repeated(text):
         w = (text or "").split()
