@@ -12,9 +12,12 @@ from stockflow.llm.language import fit_languages, identify_languages
 from stockflow.llm.leaks import find_leaks
 from stockflow.llm.licenses import scan_licenses
 from stockflow.llm.packing import pack_documents
+from stockflow.llm.periodic_runs import collapse_runs
 from stockflow.llm.preference import fit_preferences, sample_preferences, score_quality
+from stockflow.llm.ranked_search import search_documents
 from stockflow.llm.repeats import remove_repeats
 from stockflow.llm.shingle_join import group_near_duplicates
+from stockflow.llm.simhash import group_by_fingerprint
 from stockflow.llm.token_counts import count_tokens
 from stockflow.llm.warc import archive_pages
 
@@ -90,3 +93,28 @@ def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
     """How much of every document is repeated elsewhere, and a digest of the rest."""
     cut = remove_repeats(table(spark, path, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(table(spark, path, "documents"), table(spark, path, "benchmark"))
+
+
+def fingerprint_groups(spark: SparkSession, path: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its group of similar ones."""
+    return group_by_fingerprint(table(spark, path, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the one with the most repeats
+    (null if none), and digests of the list of runs and of the text without repeats."""
+    runs = collapse_runs(docs)
+    # Fractions are compared by their cross products; of equal ones the first stays.
+    strongest = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run.length * best.period > best.length * run.period, run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    found = runs.withColumn("top", strongest)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
