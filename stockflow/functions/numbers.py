@@ -57,3 +57,20 @@ def ratio_4dp(numerator, denominator) -> Column:
     b = (whole(denominator) * F.lit(2)).cast(T.DecimalType(38, 0))
     quotient = ((a - F.pmod(a, b)) / b).cast(T.DecimalType(30, 0))
     return F.when(denominator > 0, (quotient / F.lit(10_000)).cast(T.DecimalType(14, 4)))
+
+
+def in_multiples(gap: Column, multiple: Column) -> Column:
+    """The smallest multiple that covers ``gap`` (above 0). Both are divided as
+    whole thousandths, so that the number of multiples is exact."""
+    top = ((gap + multiple) * 1000 - 1).cast(T.DecimalType(38, 0))
+    step = (multiple * 1000).cast(T.DecimalType(38, 0))
+    return (((top - F.pmod(top, step)) / step).cast(T.DecimalType(38, 0)) * multiple).cast(T.DecimalType(24, 3))
+
+
+def thousandths(col) -> Column:
+    """An exact decimal with 3 places as a whole number of thousandths."""
+    return ((F.col(col) if isinstance(col, str) else col) * 1000).cast("long")
+
+
+def from_thousandths(col: str) -> Column:
+    return (F.col(col).cast(T.DecimalType(24, 0)) / F.lit(1000)).cast(T.DecimalType(14, 3))

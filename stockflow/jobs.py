@@ -11,20 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators import allocation as _allocation
+from stockflow.operators import changes as _changes
 from stockflow.operators import compliance as _compliance
 from stockflow.operators import constraints as _constraints
+from stockflow.operators import dispatch as _dispatch
 from stockflow.operators import imports as _imports
 from stockflow.operators import lineage as _lineage
 from stockflow.operators import matching as _matching
 from stockflow.operators import postings as _postings
+from stockflow.operators import production as _production
 from stockflow.operators import relations, reports
+from stockflow.operators import requirements as _requirements
 from stockflow.plans import boards as _boards
 from stockflow.plans import documents as _documents
 from stockflow.session import cut_lineage
 from stockflow.settings import Settings
 from stockflow.sources import exports as _exports
 from stockflow.sources import snapshot as _snapshot
-from stockflow.sources.tables import load_tables
+from stockflow.sources.tables import load_tables, read_table
 from stockflow.streaming import ledger as _stream
 
 DEFAULT = Settings()
@@ -410,3 +414,28 @@ def quarantine_summary(spark: SparkSession, path: str) -> DataFrame:
     return rows.groupBy("table").agg(
         F.count_if(F.col("state") == "clean").alias("clean_rows"), F.count_if(F.col("state") == "held").alias("held_rows")
     )
+
+
+# --- planning and postings that leave their results in a folder ------------------
+
+
+def explode_requirements(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    """What to buy and make at every level. Products left out because of a cycle in
+    the bill of materials are listed in ``left_out`` beside the plan's folder."""
+    found = _requirements.explode_requirements(load_tables(spark, path), settings)
+    target = _stream.run_folder(spark, "requirements")
+    found.left_out.write.parquet(f"{target}/left_out")
+    return found.plan
+
+
+def post_dispatch(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Ship the day's dispatch requests; deliveries, changed lines and orders,
+    refusals and audit rows go to a new folder."""
+    t = load_tables(spark, path)
+    posting = _dispatch.post_dispatch(t, read_table(spark, path, "ship_requests"), settings)
+    return _changes.write_changes(posting, _stream.run_folder(spark, "dispatch"), settings)
+
+
+def feasible_runs(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    """How much of each live production run can be made, and what it is short of."""
+    return _production.feasible_runs(load_tables(spark, path), settings)

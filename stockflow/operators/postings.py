@@ -27,11 +27,13 @@ from stockflow.sources.tables import SCHEMAS, Tables
 
 @dataclass
 class Posting:
-    """The result of a posting: one outcome row per request, and new table versions."""
+    """The result of a posting: one outcome row per request, new table versions or
+    only the new and changed rows of tables, and rows to append (``audit`` among them)."""
 
     outcomes: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
     appended: dict[str, DataFrame] = field(default_factory=dict)
+    changes: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def _stamp(settings: Settings) -> Column:

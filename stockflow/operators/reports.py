@@ -264,18 +264,12 @@ def activity_log(t: Tables) -> DataFrame:
 # --- planning --------------------------------------------------------------------
 
 
-def replenishment_plan(t: Tables, settings: Settings = Settings()) -> DataFrame:
-    """What to buy or make, how much and by when.
-
-    Per product over all warehouses: usable stock plus incoming supply
-    (open purchases, planned and released runs) minus demand (open sales,
-    component needs of live runs). Products projected below their reorder
-    point get a suggestion rounded up to the order multiple, a need-by date
-    (earliest demand, else today) and an order-by date (need-by minus the
-    make or supplier lead time). Planning is single level and not time
-    phased. All supply and demand rows meet in one aggregation by item.
+def supply_and_demand(t: Tables, settings: Settings = Settings()) -> DataFrame:
+    """(item_id, available, incoming, demand, need) over all warehouses, for products
+    that have any: usable stock; open purchases and live runs; open sales and the
+    components of live runs; and the earliest due date of that demand. All rows
+    meet in one aggregation by item.
     """
-    today = F.lit(settings.today)
     z = zero(24, 3)
     null_date = F.lit(None).cast("date")
 
@@ -301,7 +295,7 @@ def replenishment_plan(t: Tables, settings: Settings = Settings()) -> DataFrame:
         incoming=F.col("planned_qty") - F.col("completed_qty"),
     )
     needs = part(component_needs(t), demand=F.col("remaining"), need=F.col("due_on"))
-    totals = (
+    return (
         stock.unionByName(purchases).unionByName(sales).unionByName(runs).unionByName(needs)
         .groupBy("item_id")
         .agg(
@@ -309,6 +303,22 @@ def replenishment_plan(t: Tables, settings: Settings = Settings()) -> DataFrame:
             F.sum("demand").alias("demand"), F.min("need").alias("need"),
         )
     )
+
+
+def replenishment_plan(t: Tables, settings: Settings = Settings()) -> DataFrame:
+    """What to buy or make, how much and by when.
+
+    Per product over all warehouses: usable stock plus incoming supply
+    (open purchases, planned and released runs) minus demand (open sales,
+    component needs of live runs). Products projected below their reorder
+    point get a suggestion rounded up to the order multiple, a need-by date
+    (earliest demand, else today) and an order-by date (need-by minus the
+    make or supplier lead time). Planning is single level and not time
+    phased.
+    """
+    today = F.lit(settings.today)
+    z = zero(24, 3)
+    totals = supply_and_demand(t, settings)
     suppliers = t.partners.select(
         F.col("id").alias("supplier_id"), F.col("name").alias("supplier"), "lead_days"
     )

@@ -79,6 +79,13 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# Requests that come in from outside and are posted to the tables above.
+REQUEST_SCHEMAS: dict[str, T.StructType] = {
+    "ship_requests": _schema(("id", _L), ("line_id", _L), ("quantity", QTY), ("batch_id", _L), ("event_key", _S), ("requested_at", _TS)),
+    "count_sheets": _schema(("id", _L), ("item_id", _L), ("warehouse_id", _L), ("batch_id", _L), ("counted", QTY), ("event_key", _S), ("counted_at", _TS)),
+    "migration_files": SCHEMAS["export_files"],
+}
+
 # Signed movement kinds: the first three add stock, the next two take it out,
 # and the last three carry their own sign.
 MOVE_KINDS = ("opening", "receipt", "output", "delivery", "issue", "transfer", "adjust", "count")
@@ -88,7 +95,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     """Scan one table with its declared schema."""
     base = path.rstrip("/")
     location = f"{base}/{name}.{fmt}" if fmt == "parquet" else f"{base}/{name}"
-    return spark.read.schema(SCHEMAS[name]).format(fmt).load(location)
+    return spark.read.schema({**SCHEMAS, **REQUEST_SCHEMAS}[name]).format(fmt).load(location)
 
 
 def dedupe_events(moves: DataFrame, order_cols=("created_at", "id")) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Row
 
 TABLES = (
     "warehouses", "partners", "products", "bom_lines", "trade_orders", "order_lines", "production_orders",
-    "batches", "stock_moves", "invoices", "activity", "export_files",
+    "batches", "stock_moves", "invoices", "activity", "export_files", "ship_requests", "count_sheets", "migration_files",
 )
 
 
