@@ -24,6 +24,7 @@ from stockflow.operators import relations, reports
 from stockflow.operators import requirements as _requirements
 from stockflow.plans import boards as _boards
 from stockflow.plans import documents as _documents
+from stockflow.operators import stock_postings as _stock_postings
 from stockflow.session import cut_lineage
 from stockflow.settings import Settings
 from stockflow.sources import exports as _exports
@@ -416,6 +417,10 @@ def quarantine_summary(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def stock_month_ends(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    return reports.stock_month_ends(load_tables(spark, path), settings)
+
+
 # --- planning and postings that leave their results in a folder ------------------
 
 
@@ -439,3 +444,11 @@ def post_dispatch(spark: SparkSession, path: str, settings: Settings = DEFAULT)
 def feasible_runs(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
     """How much of each live production run can be made, and what it is short of."""
     return _production.feasible_runs(load_tables(spark, path), settings)
+
+
+def post_stocktake(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Book the day's count sheets; movements, counted products, refusals and audit
+    rows go to a new folder."""
+    t = load_tables(spark, path)
+    posting = _stock_postings.post_stocktake(t, read_table(spark, path, "count_sheets"), settings)
+    return _changes.write_changes(posting, _stream.run_folder(spark, "stocktake"), settings)

@@ -8,6 +8,8 @@ tables as they stand afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ from stockflow.settings import Settings
 from stockflow.sources.snapshot import path_exists
 from stockflow.sources.tables import SCHEMAS, Tables
 
+APPEND_ONLY = ("stock_moves", "activity")
 AUDIT = T.StructType([T.StructField("action", T.StringType()), T.StructField("record_id", T.StringType()),
                       T.StructField("detail", T.StringType()), T.StructField("created_at", T.TimestampType())])
 
@@ -34,7 +37,8 @@ def write_changes(posting: Posting, target: str, settings: Settings = Settings()
     spark = posting.outcomes.sparkSession
     posting.outcomes.write.parquet(f"{target}/outcomes")
     outcomes = spark.read.schema(posting.outcomes.schema).parquet(f"{target}/outcomes")
-    outcomes.filter(F.col("outcome").startswith("refused")).write.parquet(f"{target}/refused")
+    if "outcome" in outcomes.columns:
+        outcomes.filter(F.col("outcome").rlike("^(refused|rejected)")).write.parquet(f"{target}/refused")
     for name, rows in changed_rows(posting, settings).items():
         rows.select(*SCHEMAS[name].fieldNames()).write.parquet(f"{target}/{name}")
     if "audit" in posting.appended:
@@ -52,3 +56,10 @@ def with_changes(t: Tables, target: str) -> Tables:
             kept = table if name == "stock_moves" else table.join(changes.select("id"), "id", "left_anti")
             replaced[name] = kept.select(*SCHEMAS[name].fieldNames()).unionByName(changes)
     return t.replace(**replaced)
+
+
+def append_audit(postings: Iterable[Posting], table: str) -> DataFrame:
+    """Append what the postings accepted to the audit table at ``table``; return the table."""
+    for posting in postings:
+        posting.appended["audit"].select(*AUDIT.fieldNames()).write.mode("append").parquet(table)
+    return posting.outcomes.sparkSession.read.schema(AUDIT).parquet(table)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.components import connected_components
 from stockflow.functions.numbers import from_thousandths, qty, thousandths
 from stockflow.functions.ordered import scan_sorted
-from stockflow.operators.allocation import KEY, usable_lots
+from stockflow.operators.allocation import KEY, SALES_ORDER, place_of, shelf_rows
+from stockflow.operators.in_order import decision_groups, known_events
 from stockflow.operators.postings import Posting, _moves, _split_key, _stamp
-from stockflow.operators.relations import stock_balances
 from stockflow.operators.shelves import Shelf
 from stockflow.session import cut_lineage
 from stockflow.settings import Settings
@@ -19,22 +20,6 @@ from stockflow.sources.tables import Tables
 PICKS = "request_id long, pick_no int, batch_id long, quantity long, outcome string"
 
 
-def shelf_rows(t: Tables, keys: DataFrame, settings: Settings) -> DataFrame:
-    """What can be picked of the products and warehouses in ``keys``: each usable lot,
-    or the stock on hand of a product without lots, with its place on the shelf."""
-    balances = cut_lineage(stock_balances(t).join(keys.select(*KEY).distinct(), KEY, "left_semi"))
-    plain = t.products.filter(~F.col("batch_managed")).select(F.col("id").alias("item_id"))
-    lots = usable_lots(t, settings, balances).join(plain, "item_id", "left_anti")
-    whole = balances.join(plain, "item_id", "left_semi").groupBy(*KEY).agg(F.sum("balance").alias("stock"))
-    place = [F.col("expiry_key").cast("string").alias("expiry"), F.col("made_on").cast("string").alias("made"), F.col("batch_code").alias("lot_code")]
-    return lots.select(*KEY, "batch_id", *place, thousandths("stock").alias("quantity")).unionByName(
-        whole.select(*KEY, thousandths("stock").alias("quantity")), allowMissingColumns=True)
-
-
-def place_of(row) -> tuple:
-    return (None,) if row.batch_id is None else (row.expiry, row.made, row.lot_code, row.batch_id)
-
-
 def dispatcher():
     """Ships one group's requests as they pass, after its stock has passed."""
     shelves: dict[tuple, Shelf] = {}
@@ -52,7 +37,7 @@ def dispatcher():
             rule = row.lot_rule
         elif not shelf.covers(row.quantity, row.batch_id):
             rule = "stock"
-        elif row.event_known or row.event_key in used:
+        elif row.known or row.event_key in used:
             rule = "event"
         else:
             if row.repeated:  # only lines and events that come again need remembering
@@ -64,20 +49,21 @@ def dispatcher():
     return step
 
 
-def joined_groups(requests: DataFrame) -> DataFrame:
-    """(item_id, warehouse_id, group): products and warehouses whose requests share an
-    event are decided together; all others on their own."""
-    keys = requests.select(*KEY, "event_key", F.xxhash64(*KEY).alias("group"))
-    several = keys.groupBy("event_key").agg(F.min("group").alias("a"), F.max("group").alias("b")).filter("a <> b").select("event_key", "a")
-    links = cut_lineage(keys.join(several, "event_key").select("a", F.col("group").alias("b")).distinct())
-    own = keys.drop("event_key").distinct()
-    if links.isEmpty():
-        return own
-    return own.join(connected_components(links), F.col("group") == F.col("node"), "left").select(*KEY, F.coalesce("component", "group").alias("group"))
+def post_shipments(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
+    """Ship sales lines ``requests[line_id, event, qty?, batch_id?]`` as :func:`post_dispatch`
+    does, but by due date, order code and line number. Without ``qty`` a line ships
+    what it has left."""
+    given = lambda name, dtype: (F.col(name) if name in requests.columns else F.lit(None)).cast(dtype)
+    left = t.order_lines.select(F.col("id").alias("line_id"), (F.col("quantity") - F.col("completed")).alias("left"))
+    asked = requests.select("line_id", F.col("event").alias("event_key"), given("qty", "decimal(14,3)").alias("quantity"), given("batch_id", "long").alias("batch_id"))
+    asked = cut_lineage(asked.join(left, "line_id", "left").select(
+        F.monotonically_increasing_id().alias("id"), "line_id", F.coalesce("quantity", "left").alias("quantity"), "batch_id", "event_key"))
+    return post_dispatch(t, asked, settings, order=SALES_ORDER)
 
 
-def post_dispatch(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
-    """Ship ``requests[id, line_id, quantity, batch_id, event_key]`` by ascending id.
+def post_dispatch(t: Tables, requests: DataFrame, settings: Settings = Settings(), order: Sequence[str] = ()) -> Posting:
+    """Ship ``requests[id, line_id, quantity, batch_id, event_key]`` by ascending id, or
+    by the columns ``order`` of their lines and orders first.
 
     Each request sees what earlier ones shipped. It is filled whole, from the lot
     it names or else from the lots that expire first, or refused without effect.
@@ -91,8 +77,8 @@ def post_dispatch(t: Tables, requests: DataFrame, settings: Settings = Settings(
     by, so its memory holds lots, not requests.
     """
     orders = t.trade_orders.filter((F.col("kind") == "sales") & (F.col("status") == "open")).select(
-        F.col("id").alias("order_id"), "warehouse_id", F.col("code").alias("order_code"))
-    lines = t.order_lines.select(F.col("id").alias("line_id"), "order_id", "item_id", (F.col("quantity") - F.col("completed")).alias("open_quantity"))
+        F.col("id").alias("order_id"), "warehouse_id", "due_on", F.col("code").alias("order_code"))
+    lines = t.order_lines.select(F.col("id").alias("line_id"), "line_no", "order_id", "item_id", (F.col("quantity") - F.col("completed")).alias("open_quantity"))
     asked = requests.select(F.col("id").alias("request_id"), "line_id", "quantity", "batch_id", "event_key").join(
         lines.join(orders, "order_id"), "line_id", "left")
 
@@ -103,19 +89,18 @@ def post_dispatch(t: Tables, requests: DataFrame, settings: Settings = Settings(
     named = asked.filter("batch_id is not null").join(managed, "item_id", "left").join(lots, "batch_id", "left")
     asked = named.select(*asked.columns, rule.alias("lot_rule")).unionByName(asked.filter("batch_id is null"), allowMissingColumns=True)
 
-    events = t.stock_moves.select(F.explode(F.array("event_key", "source_event")).alias("event_key")).join(
-        requests.select("event_key").distinct(), "event_key", "left_semi").distinct().withColumn("event_known", F.lit(True))
+    events = known_events(t, requests, "event_key")
     again = lambda key: requests.groupBy(key).agg((F.count("*") > 1).alias(f"{key}_again"))
     asked = cut_lineage(asked.join(events, "event_key", "left").join(again("line_id"), "line_id", "left").join(again("event_key"), "event_key", "left"))
 
     valid = asked.filter("order_id is not null")
-    groups = cut_lineage(joined_groups(valid))
+    groups = cut_lineage(decision_groups(valid, KEY, "event_key"))
     passing = valid.select(
-        *KEY, "request_id", "line_id", thousandths("quantity").alias("quantity"), thousandths("open_quantity").alias("open_quantity"), "batch_id",
-        "lot_rule", "event_key", F.coalesce("event_known", F.lit(False)).alias("event_known"), (F.col("line_id_again") | F.col("event_key_again")).alias("repeated"))
+        *KEY, *order, "request_id", "line_id", thousandths("quantity").alias("quantity"), thousandths("open_quantity").alias("open_quantity"), "batch_id",
+        "lot_rule", "event_key", F.coalesce("known", F.lit(False)).alias("known"), (F.col("line_id_again") | F.col("event_key_again")).alias("repeated"))
     rows = passing.unionByName(shelf_rows(t, groups, settings), allowMissingColumns=True).join(groups, KEY)
-    # Stock has no request and sorts first.
-    decided = scan_sorted(rows, ["group"], ["request_id"], dispatcher, PICKS)
+    # Stock has none of these columns and sorts first.
+    decided = scan_sorted(rows, ["group"], [*order, "request_id"], dispatcher, PICKS)
     no_line = asked.filter("order_id is null").select(
         "request_id", F.lit(0).alias("pick_no"), F.lit(None).cast("long").alias("batch_id"), F.lit(0).cast("long").alias("quantity"), F.lit("refused:line").alias("outcome"))
     outcomes = cut_lineage(decided.unionByName(no_line).withColumn("quantity", from_thousandths("quantity")))

@@ -16,11 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.numbers import money, qty
-from stockflow.functions.ordered import fold_sorted
-from stockflow.operators import allocation
+from stockflow.functions.scan import running_total
 from stockflow.operators.matching import resolve_refs
 from stockflow.operators.relations import customer_exposure, order_money
-from stockflow.session import cut_lineage
 from stockflow.settings import Settings
 from stockflow.sources.tables import SCHEMAS, Tables
 
@@ -40,6 +38,13 @@ def _stamp(settings: Settings) -> Column:
     return F.lit(settings.as_of)
 
 
+def audit(action: str | Column, accepted: DataFrame, record: str, settings: Settings, *details: str) -> DataFrame:
+    """One change-history row per accepted request: what was done, to which record, and the details as JSON."""
+    return accepted.select(
+        (F.lit(action) if isinstance(action, str) else action).alias("action"), F.col(record).cast("string").alias("record_id"),
+        F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in details])).alias("detail"), _stamp(settings).alias("created_at"))
+
+
 def _first_per(df: DataFrame, key: str, order: str = "seq") -> DataFrame:
     w = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last())
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
@@ -123,15 +128,10 @@ def release_orders(t: Tables, requests: DataFrame, settings: Settings = Settings
         F.when(F.col("outcome") == "pending", F.col("reasons")).otherwise(F.col("approval_note")).alias("approval_note"),
     )
     changed = out.filter(F.col("outcome").isin("pending", "released")).withColumnRenamed("order_id", "id")
-    audit = changed.select(
-        F.when(F.col("outcome") == "pending", "approval requested").otherwise("release").alias("action"),
-        F.col("id").cast("string").alias("record_id"),
-        F.to_json(F.struct("status", "approval", F.col("approval_note").alias("note"))).alias("detail"),
-        _stamp(settings).alias("created_at"),
-    )
     return Posting(
         out, {"trade_orders": _patch(t.trade_orders, changed, "id", ["status", "approval", "approval_note"], settings)},
-        {"audit": audit},
+        {"audit": audit(F.when(F.col("outcome") == "pending", "approval requested").otherwise("release"), changed, "id", settings,
+                        "status", "approval", "approval_note")},
     )
 
 
@@ -182,11 +182,12 @@ def decide_approvals(t: Tables, requests: DataFrame, settings: Settings = Settin
         F.coalesce("new_approval", "approval").alias("approval"),
         F.coalesce("new_note", "approval_note").alias("approval_note"),
     )
+    history = audit(F.when(F.col("outcome") == "approved", "approve").otherwise("reject"), decided, "order_id", settings, "new_status", "new_note")
     changes = decided.select(
         F.col("order_id").alias("id"), F.col("new_status").alias("status"), F.col("new_approval").alias("approval"),
         F.col("new_note").alias("approval_note"),
     )
-    return Posting(out, {"trade_orders": _patch(t.trade_orders, changes, "id", ["status", "approval", "approval_note"], settings)})
+    return Posting(out, {"trade_orders": _patch(t.trade_orders, changes, "id", ["status", "approval", "approval_note"], settings)}, {"audit": history})
 
 
 def win_quotes(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
@@ -241,7 +242,7 @@ def win_quotes(t: Tables, requests: DataFrame, settings: Settings = Settings())
     return Posting(
         out,
         {"trade_orders": quotes.unionByName(new_orders), "order_lines": t.order_lines.unionByName(new_lines)},
-        {"trade_orders": new_orders, "order_lines": new_lines},
+        {"trade_orders": new_orders, "order_lines": new_lines, "audit": audit("win-quote", won, "order_id", settings, "code", "so_code")},
     )
 
 
@@ -268,7 +269,8 @@ def lose_quotes(t: Tables, requests: DataFrame, settings: Settings = Settings())
     lost = r.filter("ok")
     notes = _notes(lost.select(F.col("code").alias("record"), F.concat(F.lit("Lost: "), F.col("reason")).alias("note")), settings)
     orders = _patch(t.trade_orders, lost.select(F.col("order_id").alias("id"), F.lit("lost").alias("status")), "id", ["status"], settings)
-    return Posting(out, {"trade_orders": orders, "activity": t.activity.unionByName(notes)}, {"activity": notes})
+    return Posting(out, {"trade_orders": orders, "activity": t.activity.unionByName(notes)},
+                   {"activity": notes, "audit": audit("lose-quote", lost, "order_id", settings, "code", "reason")})
 
 
 def cancel_orders(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
@@ -289,7 +291,8 @@ def cancel_orders(t: Tables, requests: DataFrame, settings: Settings = Settings(
     r = r.withColumn("outcome", outcome)
     out = r.select("code", "outcome", F.when(F.col("outcome") == "cancelled", "cancelled").otherwise(F.col("status")).alias("status"))
     done = r.filter(F.col("outcome") == "cancelled").select(F.col("order_id").alias("id"), F.lit("cancelled").alias("status"))
-    return Posting(out, {"trade_orders": _patch(t.trade_orders, done, "id", ["status"], settings)})
+    history = audit("cancel-order", r.filter(F.col("outcome") == "cancelled"), "order_id", settings, "code", "reason")
+    return Posting(out, {"trade_orders": _patch(t.trade_orders, done, "id", ["status"], settings)}, {"audit": history})
 
 
 def transition_production(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
@@ -331,7 +334,8 @@ def transition_production(t: Tables, requests: DataFrame, settings: Settings = S
         out,
         {"production_orders": _patch(t.production_orders, last, "id", ["status"], settings),
          "activity": t.activity.unionByName(notes)},
-        {"activity": notes},
+        {"activity": notes, "audit": audit(F.concat(F.col("action"), F.lit("-production")), r.filter(F.col("outcome") == "applied"), "run_id", settings,
+                                           "code", "new_status", "reason")},
     )
 
 
@@ -397,81 +401,6 @@ def audit_rows(action: str, accepted: DataFrame, settings: Settings = Settings()
 # --- stock postings ------------------------------------------------------------------
 
 
-def post_shipments(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
-    """Ship sales lines by FEFO picks, ``requests[line_id, event, qty?, batch_id?]``.
-
-    Requests are taken per (item, warehouse) in the order of
-    :data:`stockflow.operators.allocation.SALES_ORDER` (due date, order code,
-    line number). A request must name an open sales order's line, ship no
-    more than is open, and carry an event not already in the ledger. Each
-    admitted request books one delivery per pick; its line is advanced and
-    an order whose lines are then all complete becomes completed.
-    """
-    t = t.pinned(["item_id", "warehouse_id", "batch_id", "quantity", "source_event"])
-    orders = t.trade_orders.select(
-        F.col("id").alias("order_id"), "kind", "status", "warehouse_id", "due_on", F.col("code").alias("order_code")
-    )
-    lines = t.order_lines.select(F.col("id").alias("line_id"), "order_id", "item_id", "line_no", "quantity", "completed")
-    cols = requests.columns
-    r = requests.select(
-        "line_id", "event", (F.col("qty") if "qty" in cols else F.lit(None).cast("decimal(14,3)")).alias("req_qty"),
-        (F.col("batch_id") if "batch_id" in cols else F.lit(None)).cast("bigint").alias("batch_id"),
-    ).join(lines, "line_id", "left").join(orders, "order_id", "left")
-    r = r.withColumn("open_qty", F.col("quantity") - F.col("completed")).withColumn(
-        "qty", F.coalesce("req_qty", "open_qty")
-    )
-    seen = t.ledger.filter(F.col("source_event").isNotNull()).select(F.col("source_event").alias("event")).distinct()
-    r = r.join(seen.withColumn("_seen", F.lit(True)), "event", "left")
-    refusal = (
-        F.when(F.col("order_id").isNull(), "refused:no_line")
-        .when((F.col("kind") != "sales") | (F.col("status") != "open"), "refused:order_not_open")
-        .when(F.col("_seen").isNotNull(), "refused:duplicate_event")
-        .when((F.col("qty") <= 0) | (F.col("qty") > F.col("open_qty")), "refused:quantity")
-    )
-    r = r.withColumn("refusal", refusal)
-    valid = r.filter(F.col("refusal").isNull()).select(
-        F.col("line_id").alias("request_id"), "item_id", "warehouse_id", "qty", "batch_id", *allocation.SALES_ORDER
-    )
-    picks = allocation.allocate(t, valid, allocation.SALES_ORDER, settings)
-    info = r.select(F.col("line_id").alias("request_id"), "event", "item_id", "warehouse_id", "order_id", "order_code")
-    counts = picks.filter("pick_no > 0").groupBy("request_id").agg(F.count("*").alias("_picks"))
-    moves = picks.filter("pick_no > 0").join(info, "request_id").join(counts, "request_id").select(
-        F.when(F.col("_picks") == 1, F.col("event")).otherwise(F.concat_ws(":", "event", F.col("pick_no").cast("string"))).alias("event_key"),
-        F.col("request_id").alias("line_id"), "item_id", "warehouse_id", "batch_id", F.lit("delivery").alias("kind"),
-        qty(-F.col("quantity")).alias("quantity"), F.col("event").alias("source_event"),
-        F.concat(F.lit("ship "), F.col("order_code")).alias("reason"), "pick_no",
-    )
-    shipped = picks.filter("pick_no > 0").groupBy("request_id").agg(F.sum("quantity").alias("shipped"))
-    outcomes = r.join(shipped, F.col("line_id") == F.col("request_id"), "left").select(
-        "line_id", "event",
-        F.coalesce("refusal", F.when(F.col("shipped").isNotNull(), "shipped"), F.lit("refused:insufficient_stock")).alias("outcome"),
-        qty(F.coalesce("shipped", F.lit(0))).alias("quantity"),
-    )
-    stamp = _stamp(settings)
-    advanced = t.order_lines.join(
-        shipped.select(F.col("request_id").alias("id"), "shipped"), "id", "left"
-    ).select(
-        *[qty(F.col("completed") + F.coalesce("shipped", F.lit(0))).alias(c) if c == "completed"
-          else F.when(F.col("shipped").isNotNull(), stamp).otherwise(F.col(c)).alias(c) if c == "updated_at"
-          else F.col(c) for c in t.order_lines.columns]
-    )
-    touched = advanced.join(shipped.select(F.col("request_id").alias("id")), "id", "left_semi").select("order_id").distinct()
-    open_left = advanced.filter(F.col("completed") < F.col("quantity")).select("order_id").distinct()
-    done = touched.join(open_left, "order_id", "left_anti").select(F.col("order_id").alias("id"), F.lit("completed").alias("status"))
-    orders_after = _patch(t.trade_orders, done.join(
-        t.trade_orders.filter(F.col("status") == "open").select("id"), "id", "left_semi"), "id", ["status"], settings)
-    new_moves = moves.select(
-        _new_id("stock_moves", "event_key").alias("id"), "item_id", "warehouse_id", "batch_id", "line_id",
-        F.lit(None).cast("bigint").alias("production_order_id"), "kind", "quantity", "reason", "event_key",
-        "source_event", stamp.alias("created_at"), stamp.alias("updated_at"), stamp.alias("received_at"),
-    )
-    return Posting(
-        outcomes,
-        {"order_lines": advanced, "trade_orders": orders_after, "stock_moves": t.stock_moves.unionByName(new_moves)},
-        {"stock_moves": new_moves, "deliveries": moves.drop("reason", "pick_no")},
-    )
-
-
 def post_counts(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
     """Book stock-count differences for products without lots.
 
@@ -514,7 +443,7 @@ def post_counts(t: Tables, requests: DataFrame, settings: Settings = Settings())
         out,
         {"stock_moves": t.stock_moves.unionByName(moves),
          "products": _patch(t.products, counted_items, "id", ["last_counted_on"], settings)},
-        {"stock_moves": moves},
+        {"stock_moves": moves, "audit": audit("count", r.filter("ok"), "item_id", settings, "warehouse_id", "on_record", "counted", "event")},
     )
 
 
@@ -538,7 +467,8 @@ def set_batch_holds(t: Tables, requests: DataFrame, settings: Settings = Setting
     out = batches.join(r.select(F.col("batch_id").alias("id")).distinct(), "id", "left_semi").select(
         F.col("id").alias("batch_id"), "on_hold", "hold_reason"
     )
-    return Posting(out, {"batches": batches})
+    history = audit(F.when(F.col("hold"), "hold-batch").otherwise("release-batch"), valid, "batch_id", settings, "reason")
+    return Posting(out, {"batches": batches}, {"audit": history})
 
 
 def apply_invoice_balances(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
@@ -565,7 +495,8 @@ def apply_invoice_balances(t: Tables, requests: DataFrame, settings: Settings =
     final = out.groupBy("invoice_id").agg(F.max_by(F.struct("paid", "ledger_ref"), "seq").alias("_l")).select(
         F.col("invoice_id").alias("id"), F.col("_l.paid").alias("paid"), F.col("_l.ledger_ref").alias("ledger_ref")
     )
-    return Posting(out.drop("seq", "invoice_id"), {"invoices": _patch(t.invoices, final, "id", ["paid", "ledger_ref"], settings)})
+    history = audit("invoice-balance", r.filter(applied), "invoice_id", settings, "code", "new_paid", "new_ref")
+    return Posting(out.drop("seq", "invoice_id"), {"invoices": _patch(t.invoices, final, "id", ["paid", "ledger_ref"], settings)}, {"audit": history})
 
 
 def append_notes(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
@@ -591,7 +522,8 @@ def append_notes(t: Tables, requests: DataFrame, settings: Settings = Settings()
     joined = joined.withColumn("outcome", F.when(blank & (F.col("outcome") == "appended"), "refused:blank_note").otherwise(F.col("outcome")))
     notes = _notes(joined.filter(F.col("outcome") == "appended").select("record", "note"), settings)
     out = joined.select("ref", F.when(F.col("outcome") == "appended", F.col("record")).alias("record"), "outcome")
-    return Posting(out, {"activity": t.activity.unionByName(notes)}, {"activity": notes})
+    history = audit("log", joined.filter(F.col("outcome") == "appended"), "record", settings, "ref", "note")
+    return Posting(out, {"activity": t.activity.unionByName(notes)}, {"activity": notes, "audit": history})
 
 
 def upsert_bom(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
@@ -623,7 +555,8 @@ def upsert_bom(t: Tables, requests: DataFrame, settings: Settings = Settings())
         F.coalesce("created_at", stamp).alias("created_at"),
         F.when(F.col("new_quantity").isNotNull(), stamp).otherwise(F.col("updated_at")).alias("updated_at"),
     )
-    return Posting(merged.select("parent_id", "component_id", "quantity"), {"bom_lines": merged}, {"refused": refused})
+    return Posting(merged.select("parent_id", "component_id", "quantity"), {"bom_lines": merged}, {
+        "refused": refused, "audit": audit("set-bom", r.filter(F.col("reason").isNull()), "parent_id", settings, "component_id", "quantity")})
 
 
 # --- records -------------------------------------------------------------------------
@@ -660,6 +593,13 @@ EDITABLE = {
 }
 
 
+def _once(r: DataFrame, key: list, order: list, accepted: str, refusal: str) -> DataFrame:
+    """Of rows with one key that pass all other checks, only the first is accepted; refused rows don't count."""
+    passed = F.col("outcome") == accepted
+    place = F.row_number().over(Window.partitionBy(*key, passed).orderBy(*order))
+    return r.withColumn("_place", place).withColumn("outcome", F.when(passed & (F.col("_place") > 1), refusal).otherwise(F.col("outcome"))).drop("_place")
+
+
 def add_records(t: Tables, entity: str, rows: DataFrame, settings: Settings = Settings()) -> Posting:
     """Append new records of one entity with defaults and reference checks.
 
@@ -677,15 +617,13 @@ def add_records(t: Tables, entity: str, rows: DataFrame, settings: Settings = Se
         (F.col(c) if c in cols else F.lit(d)).cast(schema[c].dataType).alias(c) for c, d in ADDABLE[entity].items()
     ]
     r = rows.select("seq" if "seq" in cols else F.lit(0).alias("seq"), *vals)
-    w = Window.partitionBy(F.lower("code")).orderBy("seq")
-    r = r.withColumn("_dup", F.row_number().over(w) > 1)
     known = table.select(F.lower("code").alias("_lc")).distinct().withColumn("_exists", F.lit(True))
     r = r.join(known, F.lower("code") == F.col("_lc"), "left")
     missing = F.lit(False)
     for c, d in ADDABLE[entity].items():
         if d is None and c not in ("valid_until", "from_quote_id", "order_id", "shelf_life_days", "supplier_id", "last_counted_on"):
             missing = missing | F.col(c).isNull() | (F.trim(F.col(c).cast("string")) == "")
-    checks = [(missing, "refused:missing_field"), (F.col("_exists").isNotNull(), "refused:code_exists"), (F.col("_dup"), "refused:repeated_code")]
+    checks = [(missing, "refused:missing_field"), (F.col("_exists").isNotNull(), "refused:code_exists")]
     if entity == "partners":
         checks.append((~F.col("kind").isin("customer", "supplier"), "refused:kind"))
     if entity == "products":
@@ -708,14 +646,14 @@ def add_records(t: Tables, entity: str, rows: DataFrame, settings: Settings = Se
     outcome = F.lit("added")
     for cond, label in reversed(checks):
         outcome = F.when(cond, label).otherwise(outcome)
-    r = r.withColumn("outcome", outcome)
+    r = _once(r.withColumn("outcome", outcome), [F.lower("code")], ["seq"], "added", "refused:repeated_code")
     stamp = _stamp(settings)
     added = r.filter(F.col("outcome") == "added")
     extra = {"created_at": stamp, "updated_at": stamp, "id": _new_id(entity, F.lower("code"))}
     if "source_data" in schema.fieldNames():
         extra["source_data"] = F.create_map().cast("map<string,string>")
     new_rows = added.select(*[extra[c].alias(c) if c in extra else F.col(c) for c in schema.fieldNames()])
-    return Posting(r.select("code", "outcome"), {entity: table.unionByName(new_rows)}, {entity: new_rows})
+    return Posting(r.select("code", "outcome"), {entity: table.unionByName(new_rows)}, {entity: new_rows, "audit": audit("add", added, "code", settings, "code")})
 
 
 def update_records(t: Tables, entity: str, changes: DataFrame, settings: Settings = Settings()) -> Posting:
@@ -731,9 +669,11 @@ def update_records(t: Tables, entity: str, changes: DataFrame, settings: Setting
     known = table.select("id").withColumn("_known", F.lit(True))
     c = c.join(status, "id", "left").join(known, "id", "left")
     closed = F.col("status").isin(*CLOSED) if "status" in table.columns else F.lit(False)
+    fits = F.coalesce(*[F.when(F.col("field") == f, F.col("value").try_cast(table.schema[f].dataType).isNotNull()) for f in allowed], F.lit(False))
     outcome = (
         F.when(F.col("_known").isNull(), "refused:unknown_record")
-        .when(~F.col("field").isin(*allowed), "refused:not_editable").when(closed, "refused:closed").otherwise("applied")
+        .when(~F.col("field").isin(*allowed), "refused:not_editable").when(closed, "refused:closed")
+        .when(F.col("value").isNotNull() & ~fits, "refused:invalid_value").otherwise("applied")
     )
     c = c.withColumn("outcome", outcome)
     current = table.select("id", *[F.col(f).cast("string").alias(f"_old_{f}") for f in allowed])
@@ -751,7 +691,7 @@ def update_records(t: Tables, entity: str, changes: DataFrame, settings: Setting
         else F.when(F.col("_hit"), stamp).otherwise(F.col(col)).alias(col) if col == "updated_at"
         else F.col(col) for col in table.columns
     ])
-    return Posting(out.drop("seq"), {entity: new_table})
+    return Posting(out.drop("seq"), {entity: new_table}, {"audit": audit("update", out.filter("outcome = 'applied'"), "id", settings, "field", "before", "after")})
 
 
 def add_lines(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
@@ -767,15 +707,13 @@ def add_lines(t: Tables, requests: DataFrame, settings: Settings = Settings()) -
         "order_id", "line_no", "item_id", F.col("quantity").cast("decimal(14,3)").alias("quantity"),
         F.col("unit_price").cast("decimal(14,4)").alias("unit_price"),
     ).join(orders, "order_id", "left").join(items, "item_id", "left").join(taken, ["order_id", "line_no"], "left")
-    w = Window.partitionBy("order_id", "line_no").orderBy("item_id", "quantity")
-    r = r.withColumn("_n", F.row_number().over(w))
     outcome = (
         F.when(F.col("status").isNull(), "refused:unknown_order").when(F.col("status") != "draft", "refused:not_draft")
         .when(F.col("unit_cost").isNull(), "refused:unknown_item")
         .when((F.col("line_no") <= 0) | (F.col("quantity") <= 0) | (F.col("unit_price") < 0), "refused:invalid_value")
-        .when(F.col("_taken").isNotNull() | (F.col("_n") > 1), "refused:line_exists").otherwise("added")
+        .when(F.col("_taken").isNotNull(), "refused:line_exists").otherwise("added")
     )
-    r = r.withColumn("outcome", outcome)
+    r = _once(r.withColumn("outcome", outcome), ["order_id", "line_no"], ["item_id", "quantity", "unit_price"], "added", "refused:line_exists")
     stamp = _stamp(settings)
     added = r.filter(F.col("outcome") == "added")
     lines = added.select(
@@ -860,86 +798,6 @@ def _moves(df: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _complete_orders(t: Tables, lines_after: DataFrame, touched: DataFrame, settings: Settings) -> DataFrame:
-    open_left = lines_after.filter(F.col("completed") < F.col("quantity")).select("order_id").distinct()
-    done = touched.select("order_id").distinct().join(open_left, "order_id", "left_anti").select(
-        F.col("order_id").alias("id"), F.lit("completed").alias("status")
-    ).join(t.trade_orders.filter(F.col("status") == "open").select("id"), "id", "left_semi")
-    return _patch(t.trade_orders, done, "id", ["status"], settings)
-
-
-def post_receipts(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
-    """Receive ``requests[line_id, qty, event, batch?, expires_on?, supplier_lot?, seq]`` against open purchase lines.
-
-    Up to the open quantity, in seq order per line. A lot is required exactly
-    when the product is batch-managed; it is registered with the supplier as
-    its source. Each receipt advances its line; an order with every line
-    done is completed.
-    """
-    cols = requests.columns
-
-    def opt(name, dtype):
-        return (F.col(name) if name in cols else F.lit(None)).cast(dtype).alias(name)
-
-    lines = t.order_lines.select(F.col("id").alias("line_id"), "order_id", "item_id", "quantity", "completed")
-    orders = t.trade_orders.select(F.col("id").alias("order_id"), "kind", "status", "warehouse_id", "partner_id", F.col("code").alias("order_code"))
-    items = t.products.select(F.col("id").alias("item_id"), "batch_managed")
-    seen = t.ledger.filter(F.col("source_event").isNotNull()).select(F.col("source_event").alias("event")).distinct().withColumn("_seen", F.lit(True))
-    r = requests.select(
-        "line_id", F.col("qty").cast("decimal(14,3)").alias("qty"), "event", opt("batch", "string"),
-        opt("expires_on", "date"), opt("supplier_lot", "string"), (F.col("seq") if "seq" in cols else F.lit(0)).alias("seq"),
-    ).join(lines, "line_id", "left").join(orders, "order_id", "left").join(items, "item_id", "left").join(seen, "event", "left")
-    pre = (
-        F.when(F.col("order_id").isNull(), "refused:no_line")
-        .when((F.col("kind") != "purchase") | (F.col("status") != "open"), "refused:order_not_open")
-        .when(F.col("_seen").isNotNull(), "refused:duplicate_event")
-        .when(F.col("qty") <= 0, "refused:quantity")
-        .when(F.col("batch_managed") & F.col("batch").isNull(), "refused:lot_required")
-        .when(~F.col("batch_managed") & F.col("batch").isNotNull(), "refused:not_batch_managed")
-    )
-    r = r.withColumn("_pre", pre).withColumn("request_id", F.monotonically_increasing_id())
-    r = cut_lineage(r)
-    # Requests that pass the checks take the line's open quantity whole or not at all, in seq order.
-    valid = r.filter(F.col("_pre").isNull())
-    room = valid.select("line_id", (F.col("quantity") - F.col("completed")).alias("supply")).distinct()
-    decided = allocation.admit(valid.select("request_id", "line_id", "qty", "seq"), room, ["seq"], "seq", keys=["line_id"])
-    r = r.join(decided, "request_id", "left").withColumn(
-        "outcome", F.coalesce("_pre", F.when(~F.col("admitted"), "refused:over_open_quantity"), F.lit("received"))
-    )
-    ok = r.filter(F.col("outcome") == "received")
-    lots = register_batches(
-        t, ok.filter(F.col("batch").isNotNull()).select(
-            "item_id", F.col("batch").alias("code"), F.lit(settings.today).alias("made_on"), "expires_on",
-            F.col("partner_id").alias("supplier_id"), "supplier_lot",
-        ).dropDuplicates(["item_id", "code"]), settings,
-    )
-    lot_ids = lots.outcomes.select("item_id", F.col("code").alias("batch"), "batch_id", F.col("outcome").alias("_lot"))
-    ok = ok.join(lot_ids, ["item_id", "batch"], "left").filter(F.col("_lot").isNull() | F.col("_lot").isin("created", "reused"))
-    moves = _moves(ok.select(
-        F.col("event").alias("event_key"), "item_id", "warehouse_id", "batch_id", "line_id",
-        F.lit(None).cast("bigint").alias("production_order_id"), F.lit("receipt").alias("kind"), F.col("qty").alias("quantity"),
-        F.concat(F.lit("receive "), F.col("order_code")).alias("reason"), F.col("event").alias("source_event"),
-    ), settings)
-    got = ok.groupBy("line_id").agg(F.sum("qty").alias("_got"))
-    stamp = _stamp(settings)
-    lines_after = t.order_lines.join(got.withColumnRenamed("line_id", "id"), "id", "left").select(*[
-        qty(F.col("completed") + F.coalesce("_got", F.lit(0))).alias(c) if c == "completed"
-        else F.when(F.col("_got").isNotNull(), stamp).otherwise(F.col(c)).alias(c) if c == "updated_at"
-        else F.col(c) for c in t.order_lines.columns
-    ])
-    orders_after = _complete_orders(t, lines_after, ok, settings)
-    outcomes = r.join(ok.select("line_id", "seq", F.lit(True).alias("_ok")), ["line_id", "seq"], "left").select(
-        "line_id", "event", F.when(F.col("_ok"), "received").when(F.col("outcome") == "received", "refused:lot_source")
-        .otherwise(F.col("outcome")).alias("outcome"), "qty",
-    )
-    return Posting(
-        outcomes,
-        {"stock_moves": t.stock_moves.unionByName(moves), "order_lines": lines_after, "trade_orders": orders_after,
-         "batches": lots.tables["batches"]},
-        {"stock_moves": moves, "batches": lots.appended["batches"]},
-    )
-
-
 def plan_production(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
     """Create planned runs ``requests[item_id, qty, due_on, warehouse_id?, code?, for_order_id?, seq]``.
 
@@ -973,15 +831,15 @@ def plan_production(t: Tables, requests: DataFrame, settings: Settings = Setting
         .when(F.col("_wh").isNull(), "refused:unknown_warehouse").when(F.col("_taken").isNotNull(), "refused:code_exists")
         .otherwise("planned")
     )
-    r = r.withColumn("outcome", outcome)
-    top = t.production_orders.filter(F.col("code").rlike(r"^MO-[0-9]+$")).groupBy().agg(
-        F.coalesce(F.max(F.regexp_extract("code", r"^MO-([0-9]+)$", 1).cast("long")), F.lit(0)).alias("_top")
-    )
-    unnamed = r.filter((F.col("outcome") == "planned") & F.col("code").isNull()).orderBy("seq")
-    numbered = unnamed.rdd.zipWithIndex().map(lambda p: (p[0]["seq"], p[1])).toDF("seq long, _n long")
+    # A given code is planned once; numbers follow the highest one, given ones included.
+    given = F.col("code").isNotNull()
+    r = _once(r.withColumn("outcome", outcome), [F.coalesce(F.lower("code"), F.col("seq").cast("string")), given], ["seq"], "planned", "refused:code_exists")
+    number = F.regexp_extract("code", r"^MO-([0-9]+)$", 1).try_cast("long")
+    top = t.production_orders.select(number.alias("n")).unionByName(r.filter(given).select(number.alias("n"))).agg(F.coalesce(F.max("n"), F.lit(0)).alias("_top"))
+    unnamed = r.filter((F.col("outcome") == "planned") & ~given).select("seq", F.lit(1).alias("one"), F.floor(F.col("seq") / 10_000).alias("part"))
+    numbered = running_total(unnamed.withColumn("all", F.lit(1)), ["all"], ["part"], ["seq"], "one", "_n").select("seq", "_n")
     r = r.join(numbered, "seq", "left").crossJoin(F.broadcast(top)).withColumn(
-        "code", F.coalesce("code", F.when(F.col("_n").isNotNull(), F.concat(F.lit("MO-"), (F.col("_top") + F.col("_n") + 1).cast("string"))))
-    )
+        "code", F.coalesce("code", F.when(F.col("_n").isNotNull(), F.concat(F.lit("MO-"), (F.col("_top") + F.col("_n")).cast("string")))))
     stamp = _stamp(settings)
     runs = r.filter(F.col("outcome") == "planned").select(
         _new_id("production_orders", F.col("code")).alias("id"), "code", "item_id", "warehouse_id",
@@ -996,398 +854,3 @@ def plan_production(t: Tables, requests: DataFrame, settings: Settings = Setting
 def _split_key(event: Column, picks: Column, pick_no: Column) -> Column:
     """The event key of one pick: the event itself for a single pick, else event:n."""
     return F.when(picks == 1, event).otherwise(F.concat_ws(":", event, pick_no.cast("string")))
-
-
-def _transfer_rows(rows: list[tuple]) -> list[tuple]:
-    """One product's transfers in seq order, moving lots between warehouses as they go.
-
-    Rows are requests ``(0, request_id, from, to, qty, named, None)`` then
-    usable lots ``(1, batch_id, warehouse, None, qty, None, fefo_key)``;
-    quantities in thousandths. Returns ``(request_id, pick_no, batch_id, qty)``.
-    """
-    stock: dict = {}
-    for kind, bid, wh, _, q, _, key in rows:
-        if kind:
-            stock.setdefault(wh, {})[bid] = [key, q]
-    out = []
-    for kind, rid, src, dst, q, named, _ in rows:
-        if kind:
-            continue
-        here = stock.get(src, {})
-        if named is not None and named == named:
-            named = int(named)
-            order = [named] if named in here else []
-        else:
-            order = [b for b, _ in sorted(here.items(), key=lambda kv: kv[1][0])]
-        if sum(here[b][1] for b in order) < q:
-            out.append((rid, 0, None, 0))
-            continue
-        rest, n = q, 0
-        for b in order:
-            if rest == 0:
-                break
-            take = min(rest, here[b][1])
-            if take == 0:
-                continue
-            n += 1
-            out.append((rid, n, b, take))
-            here[b][1] -= take
-            rest -= take
-            there = stock.setdefault(dst, {})
-            there.setdefault(b, [here[b][0], 0])[1] += take
-    return out
-
-
-def _transfer_picks(t: Tables, valid: DataFrame, settings: Settings):
-    """Picks for managed products' transfers in one ordered pass per product, or
-    None when some product's transfers and lots exceed the fold bound."""
-    managed = t.products.filter("batch_managed").select(F.col("id").alias("item_id"))
-    reqs = valid.join(managed, "item_id", "left_semi")
-    if reqs.isEmpty():
-        return None
-    usable = allocation.usable_lots(t, settings).join(reqs.select("item_id").distinct(), "item_id", "left_semi")
-    sizes = reqs.groupBy("item_id").count().unionByName(usable.groupBy("item_id").count()).groupBy("item_id").agg(
-        F.sum("count").alias("_n")
-    )
-    if not sizes.filter(F.col("_n") > allocation.FOLD_MAX_ROWS).isEmpty():
-        return None
-    th = allocation._thousandths
-    req_rows = reqs.select(
-        "item_id", F.lit(0).alias("_k"), F.col("seq").cast("long").alias("_s"), F.col("request_id").alias("_id"),
-        F.col("warehouse_id").alias("_a"), F.col("to_warehouse_id").alias("_b"), th("qty").alias("_q"),
-        F.coalesce(F.col("batch_id"), F.lit(-1)).alias("_named"), F.lit(None).cast("string").alias("_key"),
-    )
-    lot_rows = usable.select(
-        "item_id", F.lit(1).alias("_k"), F.lit(None).cast("long").alias("_s"), F.col("batch_id").alias("_id"),
-        F.col("warehouse_id").alias("_a"), F.lit(-1).cast("long").alias("_b"), th("stock").alias("_q"),
-        F.lit(-1).cast("long").alias("_named"),
-        # One text key that sorts like (expiry, made date, lot code, lot id): fixed-width dates and
-        # id, and a separator that sorts before every character of a code.
-        F.concat_ws("\u0000", F.date_format("expiry_key", "yyyy-MM-dd"), F.date_format("made_on", "yyyy-MM-dd"),
-                    "batch_code", F.lpad(F.col("batch_id").cast("string"), 20, "0")).alias("_key"),
-    )
-    order = ["_k", "_s", "_id"]
-    picks = fold_sorted(
-        req_rows.unionByName(lot_rows).select("item_id", *order, "_a", "_b", "_q", "_named", "_key"), ["item_id"], order,
-        lambda group: _transfer_rows([
-            (r[1], r[3], r[4], r[5], r[6], None if r[7] == -1 else r[7], r[8]) for r in group
-        ]),
-        "request_id long, pick_no int, batch_id long, _q long", ["request_id", "pick_no", "batch_id", "_q"],
-    )
-    plain = valid.join(managed, "item_id", "left_anti").select("request_id", "item_id", "warehouse_id", "qty", "batch_id", "seq")
-    plain_picks = allocation.allocate(t, plain, ["seq"], settings)
-    return picks.select("request_id", "pick_no", "batch_id", allocation._from_thousandths("_q").alias("quantity")).unionByName(
-        plain_picks
-    )
-
-
-def post_transfers(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
-    """Move stock ``requests[item_id, from_warehouse_id, to_warehouse_id, qty, event, seq, batch_id?]`` by FEFO.
-
-    Each admitted transfer books an out leg per lot (event ':out') and the
-    same lots into the other warehouse (event ':in'), so it nets to zero.
-    Transfers of a lot-managed product are taken in seq order with lots
-    moving between warehouses as they go, so one transfer can feed the next.
-    Products too large for one ordered pass, and products without lots, are
-    admitted per source warehouse against the stock there before the batch.
-    """
-    seen = t.ledger.filter(F.col("source_event").isNotNull()).select(F.col("source_event").alias("event")).distinct().withColumn("_seen", F.lit(True))
-    r = requests.select(
-        F.monotonically_increasing_id().alias("request_id"), "item_id", F.col("from_warehouse_id").alias("warehouse_id"),
-        "to_warehouse_id", F.col("qty").cast("decimal(14,3)").alias("qty"), "event", "seq",
-        (F.col("batch_id") if "batch_id" in requests.columns else F.lit(None)).cast("bigint").alias("batch_id"),
-    ).join(seen, "event", "left")
-    r = cut_lineage(r)
-    pre = (
-        F.when(F.col("warehouse_id") == F.col("to_warehouse_id"), "refused:same_warehouse")
-        .when(F.col("_seen").isNotNull(), "refused:duplicate_event").when(F.col("qty") <= 0, "refused:quantity")
-    )
-    r = r.withColumn("_pre", pre)
-    valid = r.filter(F.col("_pre").isNull()).select("request_id", "item_id", "warehouse_id", "qty", "batch_id", "seq")
-    picks = _transfer_picks(t, r.filter(F.col("_pre").isNull()), settings)
-    picks = cut_lineage(picks if picks is not None else allocation.allocate(t, valid, ["seq"], settings))
-    good = picks.filter("pick_no > 0")
-    n = good.groupBy("request_id").agg(F.count("*").alias("_picks"))
-    legs = good.join(n, "request_id").join(r.select("request_id", "item_id", "warehouse_id", "to_warehouse_id", "event"), "request_id")
-    out_legs = legs.select(
-        _split_key(F.concat(F.col("event"), F.lit(":out")), F.col("_picks"), F.col("pick_no")).alias("event_key"),
-        "item_id", "warehouse_id", "batch_id", F.lit(None).cast("bigint").alias("line_id"),
-        F.lit(None).cast("bigint").alias("production_order_id"), F.lit("transfer").alias("kind"),
-        (-F.col("quantity")).alias("quantity"), F.lit("transfer out").alias("reason"), F.col("event").alias("source_event"),
-    )
-    in_legs = legs.select(
-        _split_key(F.concat(F.col("event"), F.lit(":in")), F.col("_picks"), F.col("pick_no")).alias("event_key"),
-        "item_id", F.col("to_warehouse_id").alias("warehouse_id"), "batch_id", F.lit(None).cast("bigint").alias("line_id"),
-        F.lit(None).cast("bigint").alias("production_order_id"), F.lit("transfer").alias("kind"),
-        F.col("quantity"), F.lit("transfer in").alias("reason"), F.col("event").alias("source_event"),
-    )
-    moves = _moves(out_legs.unionByName(in_legs), settings)
-    moved = good.groupBy("request_id").agg(F.sum("quantity").alias("_moved"))
-    outcomes = r.join(moved, "request_id", "left").select(
-        "event", "item_id", F.col("warehouse_id").alias("from_warehouse_id"), "to_warehouse_id",
-        F.coalesce("_pre", F.when(F.col("_moved").isNotNull(), "transferred"), F.lit("refused:insufficient_stock")).alias("outcome"),
-        qty(F.coalesce("_moved", F.lit(0))).alias("quantity"),
-    )
-    return Posting(outcomes, {"stock_moves": t.stock_moves.unionByName(moves)}, {"stock_moves": moves})
-
-
-def post_adjustments(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
-    """Book signed changes ``requests[item_id, warehouse_id, delta, reason, event, batch_id?, seq]``.
-
-    A change must be nonzero with a reason, name a lot exactly when the
-    product is batch-managed (held and expired lots are allowed), and may
-    not take the balance of its stock key below zero, counting earlier
-    admitted changes in seq order. Keys whose running balance never dips
-    below zero are admitted with one running sum; only the others are folded
-    request by request.
-    """
-    cols = requests.columns
-    r = requests.select(
-        F.monotonically_increasing_id().alias("request_id"), "item_id", "warehouse_id",
-        F.col("delta").cast("decimal(14,3)").alias("delta"), "reason", "event",
-        (F.col("batch_id") if "batch_id" in cols else F.lit(None)).cast("bigint").alias("batch_id"), "seq",
-    )
-    items = t.products.select(F.col("id").alias("item_id"), "batch_managed")
-    lots = t.batches.select(F.col("id").alias("batch_id"), F.col("item_id").alias("_lot_item"))
-    seen = t.ledger.filter(F.col("source_event").isNotNull()).select(F.col("source_event").alias("event")).distinct().withColumn("_seen", F.lit(True))
-    r = r.join(items, "item_id", "left").join(lots, "batch_id", "left").join(seen, "event", "left")
-    pre = (
-        F.when(F.col("batch_managed").isNull(), "refused:unknown_item")
-        .when((F.col("delta").isNull()) | (F.col("delta") == 0), "refused:zero_quantity")
-        .when(F.trim(F.coalesce("reason", F.lit(""))) == "", "refused:blank_reason")
-        .when(F.col("batch_managed") & (F.col("batch_id").isNull() | (F.col("_lot_item") != F.col("item_id"))), "refused:lot_required")
-        .when(~F.col("batch_managed") & F.col("batch_id").isNotNull(), "refused:not_batch_managed")
-        .when(F.col("_seen").isNotNull(), "refused:duplicate_event")
-    )
-    r = cut_lineage(r.withColumn("_pre", pre))
-    key = ["item_id", "warehouse_id", "_bkey"]
-    valid = r.filter(F.col("_pre").isNull()).withColumn("_bkey", F.coalesce("batch_id", F.lit(-1)))
-    bal = t.ledger.groupBy("item_id", "warehouse_id", F.coalesce("batch_id", F.lit(-1)).alias("_bkey")).agg(F.sum("quantity").alias("_bal"))
-    valid = valid.join(bal, key, "left").withColumn("_bal", F.coalesce("_bal", F.lit(0)))
-    w = Window.partitionBy(*key).orderBy("seq", "request_id").rowsBetween(Window.unboundedPreceding, 0)
-    valid = valid.withColumn("_run", F.col("_bal") + F.sum("delta").over(w))
-    dips = valid.groupBy(*key).agg(F.min("_run").alias("_low")).filter(F.col("_low") < 0).select(*key)
-    easy = valid.join(dips, key, "left_anti").select("request_id", F.lit(True).alias("admitted"))
-    hard = valid.join(dips, key, "left_semi")
-    folded = hard.groupBy(*key).agg(
-        F.first("_bal").alias("_bal"),
-        F.sort_array(F.collect_list(F.struct("seq", "request_id", "delta"))).alias("_reqs"),
-    ).select(
-        "_reqs",
-        F.aggregate(
-            "_reqs", F.struct(F.col("_bal").cast("decimal(24,3)").alias("b"), F.array().cast("array<boolean>").alias("ok")),
-            lambda acc, x: F.struct(
-                F.when(acc["b"] + x["delta"] >= 0, acc["b"] + x["delta"]).otherwise(acc["b"]).cast("decimal(24,3)").alias("b"),
-                F.array_append(acc["ok"], acc["b"] + x["delta"] >= 0).alias("ok"),
-            ),
-        )["ok"].alias("_ok"),
-    ).select(F.explode(F.arrays_zip("_reqs", "_ok")).alias("z")).select(
-        F.col("z._reqs.request_id").alias("request_id"), F.col("z._ok").alias("admitted")
-    )
-    decided = easy.unionByName(folded)
-    r = r.join(decided, "request_id", "left").withColumn(
-        "outcome", F.coalesce("_pre", F.when(F.col("admitted"), "adjusted"), F.lit("refused:below_zero"))
-    )
-    moves = _moves(r.filter(F.col("outcome") == "adjusted").select(
-        F.col("event").alias("event_key"), "item_id", "warehouse_id", "batch_id", F.lit(None).cast("bigint").alias("line_id"),
-        F.lit(None).cast("bigint").alias("production_order_id"), F.lit("adjust").alias("kind"), F.col("delta").alias("quantity"),
-        "reason", F.col("event").alias("source_event"),
-    ), settings)
-    out = r.select("event", "item_id", "warehouse_id", "batch_id", "delta", "outcome")
-    return Posting(out, {"stock_moves": t.stock_moves.unionByName(moves)}, {"stock_moves": moves})
-
-
-def _issue_rows(rows: list[tuple]) -> list[tuple]:
-    """One warehouse's production requests, all or nothing, in order.
-
-    Rows are needs ``(0, request_id, need_id, item_id, qty, batch_managed, on_hand)``
-    in request order, then usable lots ``(1, None, batch_id, item_id, qty, None, None)``
-    in FEFO order per item; quantities in thousandths. A request issues
-    every component or nothing. Returns ``(need_id, pick_no, batch_id, qty)``.
-    """
-    lots: dict = {}
-    for r in rows:
-        if r[0]:
-            lots.setdefault(r[3], []).append([r[2], r[4]])
-    left = {item: sum(q for _, q in group) for item, group in lots.items()}
-    first = {item: 0 for item in lots}
-    plain: dict = {}
-    out = []
-    needs = [r for r in rows if not r[0]]
-    i = 0
-    while i < len(needs):
-        j = i
-        while j < len(needs) and needs[j][1] == needs[i][1]:
-            j += 1
-        group = needs[i:j]
-        for _, _, _, item, q, managed, on_hand in group:
-            if not managed and item not in plain:
-                plain[item] = on_hand or 0
-        wanted: dict = {}
-        for _, _, _, item, q, managed, _ in group:
-            wanted[(item, managed)] = wanted.get((item, managed), 0) + q
-        fits = all((left.get(item, 0) if managed else plain[item]) >= q for (item, managed), q in wanted.items())
-        for _, _, need_id, item, q, managed, _ in group:
-            if not fits:
-                out.append((need_id, 0, None, 0))
-            elif not managed:
-                plain[item] -= q
-                out.append((need_id, 1, None, q))
-            else:
-                left[item] -= q
-                rest, n = q, 0
-                while rest > 0:
-                    while lots[item][first[item]][1] == 0:
-                        first[item] += 1
-                    lot = lots[item][first[item]]
-                    take = min(rest, lot[1])
-                    n += 1
-                    out.append((need_id, n, lot[0], take))
-                    lot[1] -= take
-                    rest -= take
-        i = j
-    return out
-
-
-def _production_picks(t: Tables, needs: DataFrame, settings: Settings):
-    """Issue picks for every need in one ordered pass per warehouse, when each
-    warehouse's needs and lots are within the fold bound; else (None, None)."""
-    managed = t.products.select(F.col("id").alias("item_id"), "batch_managed")
-    balances = cut_lineage(allocation.stock_balances(t))
-    usable = allocation.usable_lots(t, settings, balances).join(
-        needs.select("item_id", "warehouse_id").distinct(), ["item_id", "warehouse_id"], "left_semi"
-    )
-    plain = balances.groupBy("item_id", "warehouse_id").agg(F.sum("balance").alias("on_hand"))
-    n = needs.join(managed, "item_id", "left").join(plain, ["item_id", "warehouse_id"], "left")
-    sizes = n.groupBy("warehouse_id").count().unionByName(usable.groupBy("warehouse_id").count()).groupBy(
-        "warehouse_id"
-    ).agg(F.sum("count").alias("_n"))
-    if not sizes.filter(F.col("_n") > allocation.FOLD_MAX_ROWS).isEmpty():
-        return None, None
-    th = allocation._thousandths
-    need_rows = n.select(
-        "warehouse_id", F.lit(0).alias("_k"), "due_on", "run_code", "seq", "request_id", F.col("need_id").alias("_id"),
-        "item_id", th("qty").alias("_q"), F.coalesce("batch_managed", F.lit(False)).alias("_m"),
-        F.coalesce(th("on_hand"), F.lit(0)).alias("_oh"),
-        F.lit(None).cast("date").alias("_e"), F.lit(None).cast("date").alias("_md"), F.lit(None).cast("string").alias("_c"),
-    )
-    lot_rows = usable.select(
-        "warehouse_id", F.lit(1).alias("_k"), F.lit(None).cast("date").alias("due_on"), F.lit(None).cast("string").alias("run_code"),
-        F.lit(None).cast(needs.schema["seq"].dataType).alias("seq"), F.lit(-1).cast("long").alias("request_id"),
-        F.col("batch_id").alias("_id"), "item_id", th("stock").alias("_q"), F.lit(False).alias("_m"),
-        F.lit(0).cast("long").alias("_oh"), F.col("expiry_key").alias("_e"), F.col("made_on").alias("_md"),
-        F.col("batch_code").alias("_c"),
-    )
-    order = ["_k", "due_on", "run_code", "seq", "request_id", "item_id", "_e", "_md", "_c", "_id"]
-    rows = need_rows.unionByName(lot_rows)
-    picks = fold_sorted(
-        rows.select("warehouse_id", *order, "_q", "_m", "_oh"), ["warehouse_id"], order,
-        lambda group: _issue_rows([(r[1], r[5], r[-4], r[6], r[-3], r[-2], r[-1]) for r in group]),
-        "request_id long, pick_no int, batch_id long, _q long", ["request_id", "pick_no", "batch_id", "_q"],
-    ).select("request_id", "pick_no", "batch_id", allocation._from_thousandths("_q").alias("quantity"))
-    picks = cut_lineage(picks)
-    refused = picks.filter("pick_no = 0").withColumnRenamed("request_id", "need_id").join(needs, "need_id").select(
-        "request_id"
-    ).distinct()
-    return picks, refused
-
-
-def complete_production(t: Tables, requests: DataFrame, settings: Settings = Settings()) -> Posting:
-    """Book output ``requests[run_id, qty, event, batch?, seq]`` of released runs.
-
-    Up to what is left of the run. Every BOM component is issued by FEFO from
-    the run's warehouse (quantity x ratio, 3 places, event
-    '<event>:<component code>'); one short component refuses the whole
-    request and it takes nothing. Requests are taken in run due-date order;
-    when one is refused, the allocation is repeated without it, so later
-    requests see exactly the stock that earlier admitted ones left.
-    Output lots are registered with the run as source; a run whose
-    completed quantity reaches the plan closes.
-    """
-    cols = requests.columns
-    runs = t.production_orders.select(
-        F.col("id").alias("run_id"), F.col("code").alias("run_code"), "item_id", "warehouse_id", "status", "due_on",
-        (F.col("planned_qty") - F.col("completed_qty")).alias("left"),
-    )
-    seen = t.ledger.filter(F.col("source_event").isNotNull()).select(F.col("source_event").alias("event")).distinct().withColumn("_seen", F.lit(True))
-    managed = t.products.select(F.col("id").alias("item_id"), "batch_managed")
-    r = requests.select(
-        F.monotonically_increasing_id().alias("request_id"), "run_id", F.col("qty").cast("decimal(14,3)").alias("qty"), "event",
-        (F.col("batch") if "batch" in cols else F.lit(None)).cast("string").alias("batch"), "seq",
-    ).join(runs, "run_id", "left").join(seen, "event", "left").join(managed, "item_id", "left")
-    pre = (
-        F.when(F.col("status").isNull(), "refused:unknown_run").when(F.col("status") != "released", "refused:not_released")
-        .when(F.col("_seen").isNotNull(), "refused:duplicate_event").when(F.col("qty") <= 0, "refused:quantity")
-        .when(F.col("batch_managed") & F.col("batch").isNull(), "refused:lot_required")
-        .when(~F.col("batch_managed") & F.col("batch").isNotNull(), "refused:not_batch_managed")
-    )
-    r = cut_lineage(r.withColumn("_pre", pre))
-    valid = r.filter(F.col("_pre").isNull())
-    room = valid.select("run_id", F.col("left").alias("supply")).distinct()
-    fits = allocation.admit(valid.select("request_id", "run_id", "qty", "seq"), room, ["seq"], "seq", keys=["run_id"])
-    live = cut_lineage(valid.join(fits.filter("admitted"), "request_id").select(
-        "request_id", "run_id", "run_code", "item_id", "warehouse_id", "due_on", "qty", "event", "batch", "seq"
-    ))
-    bom = t.bom_lines.select(F.col("parent_id").alias("item_id"), F.col("component_id"), F.col("quantity").alias("ratio"))
-    codes = t.products.select(F.col("id").alias("component_id"), F.col("code").alias("component"))
-    needs = cut_lineage(live.join(bom, "item_id").join(codes, "component_id").select(
-        F.xxhash64("request_id", "component_id").alias("need_id"), "request_id", F.col("component_id").alias("item_id"),
-        "warehouse_id", qty(F.col("qty") * F.col("ratio")).alias("qty"), "due_on", "run_code", "seq", "component", "event",
-    ))
-    picks, refused = _production_picks(t, needs, settings)
-    while picks is None:
-        pending = needs if refused is None else needs.join(refused, "request_id", "left_anti")
-        picks = cut_lineage(allocation.allocate(t, pending.select("need_id", "item_id", "warehouse_id", "qty", "due_on", "run_code", "seq")
-                                                .withColumnRenamed("need_id", "request_id"), ["due_on", "run_code", "seq"], settings))
-        short = picks.filter("pick_no = 0").select(F.col("request_id").alias("need_id")).join(needs, "need_id").select(
-            "request_id", "warehouse_id", "due_on", "run_code", "seq"
-        )
-        if short.isEmpty():
-            break
-        w = Window.partitionBy("warehouse_id").orderBy("due_on", "run_code", "seq")
-        first = short.withColumn("_n", F.row_number().over(w)).filter("_n = 1").select("request_id").distinct()
-        refused = cut_lineage(first if refused is None else refused.unionByName(first))
-        picks = None
-    good = picks.filter("pick_no > 0").withColumnRenamed("request_id", "need_id").join(needs.drop("qty"), "need_id")
-    n = good.groupBy("need_id").agg(F.count("*").alias("_picks"))
-    issues = good.join(n, "need_id").select(
-        _split_key(F.concat_ws(":", "event", "component"), F.col("_picks"), F.col("pick_no")).alias("event_key"),
-        "item_id", "warehouse_id", "batch_id", F.lit(None).cast("bigint").alias("line_id"),
-        F.col("request_id").alias("_rid"), F.lit("issue").alias("kind"), (-F.col("quantity")).alias("quantity"),
-        F.concat(F.lit("issue to "), F.col("run_code")).alias("reason"), F.col("event").alias("source_event"),
-    ).join(live.select(F.col("request_id").alias("_rid"), F.col("run_id").alias("production_order_id")), "_rid").drop("_rid")
-    done = live if refused is None else live.join(refused, "request_id", "left_anti")
-    lots = register_batches(t, done.filter(F.col("batch").isNotNull()).select(
-        "item_id", F.col("batch").alias("code"), F.lit(settings.today).alias("made_on"), F.col("run_id").alias("run_id"),
-    ).dropDuplicates(["item_id", "code"]), settings)
-    lot_ids = lots.outcomes.select("item_id", F.col("code").alias("batch"), "batch_id")
-    output = done.join(lot_ids, ["item_id", "batch"], "left").select(
-        F.col("event").alias("event_key"), "item_id", "warehouse_id", "batch_id", F.lit(None).cast("bigint").alias("line_id"),
-        F.col("run_id").alias("production_order_id"), F.lit("output").alias("kind"), F.col("qty").alias("quantity"),
-        F.concat(F.lit("made on "), F.col("run_code")).alias("reason"), F.col("event").alias("source_event"),
-    )
-    moves = _moves(issues.unionByName(output), settings)
-    made = done.groupBy("run_id").agg(F.sum("qty").alias("_made"))
-    stamp = _stamp(settings)
-    runs_after = t.production_orders.join(made.withColumnRenamed("run_id", "id"), "id", "left").select(*[
-        qty(F.col("completed_qty") + F.coalesce("_made", F.lit(0))).alias(c) if c == "completed_qty"
-        else F.when(F.col("_made").isNotNull() & (F.col("completed_qty") + F.col("_made") >= F.col("planned_qty")), "closed")
-        .otherwise(F.col("status")).alias(c) if c == "status"
-        else F.when(F.col("_made").isNotNull(), stamp).otherwise(F.col(c)).alias(c) if c == "updated_at"
-        else F.col(c) for c in t.production_orders.columns
-    ])
-    over = r.join(fits.filter(~F.col("admitted")).select("request_id", F.lit(True).alias("_over")), "request_id", "left")
-    if refused is not None:
-        over = over.join(refused.withColumn("_short", F.lit(True)), "request_id", "left")
-    else:
-        over = over.withColumn("_short", F.lit(None).cast("boolean"))
-    outcomes = over.select(
-        "run_code", "event", "qty",
-        F.coalesce("_pre", F.when(F.col("_over"), "refused:over_plan"), F.when(F.col("_short"), "refused:short_component"),
-                   F.lit("completed")).alias("outcome"),
-    )
-    return Posting(
-        outcomes,
-        {"stock_moves": t.stock_moves.unionByName(moves), "production_orders": runs_after, "batches": lots.tables["batches"]},
-        {"stock_moves": moves, "batches": lots.appended["batches"]},
-    )

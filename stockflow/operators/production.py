@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from stockflow.functions.components import connected_components
 from stockflow.functions.numbers import from_thousandths, qty, thousandths, zero
 from stockflow.functions.ordered import scan_sorted
-from stockflow.operators.allocation import KEY
-from stockflow.operators.dispatch import place_of, shelf_rows
+from stockflow.operators.allocation import KEY, place_of, shelf_rows
+from stockflow.operators.in_order import known_events
 from stockflow.operators.postings import Posting, _moves, _split_key, _stamp, register_batches
 from stockflow.operators.relations import LIVE_RUN
 from stockflow.operators.shelves import Shelf
@@ -165,11 +165,9 @@ def complete_production(t: Tables, requests: DataFrame, settings: Settings = Set
         F.col("id").alias("run_id"), F.col("code").alias("run_code"), "item_id", "warehouse_id", "status", "due_on",
         (F.col("planned_qty") - F.col("completed_qty")).alias("room"))
     managed = t.products.select(F.col("id").alias("item_id"), "batch_managed")
-    known = t.stock_moves.select(F.explode(F.array("event_key", "source_event")).alias("event")).join(
-        requests.select("event").distinct(), "event", "left_semi").distinct().withColumn("known", F.lit(True))
     order = ["due_on", "run_code", "seq", "run_id", "event"]
     asked = cut_lineage(requests.select("run_id", qty("qty").alias("qty"), "event", lot_code, "seq", F.monotonically_increasing_id().alias("request_id")))
-    asked = asked.join(runs, "run_id", "left").join(managed, "item_id", "left").join(known, "event", "left")
+    asked = asked.join(runs, "run_id", "left").join(managed, "item_id", "left").join(known_events(t, requests), "event", "left")
     asked = asked.withColumn("refusal", F.when(F.col("status").isNull(), "refused:unknown_run").when(F.col("status") != "released", "refused:not_released")
                              .when(F.col("known"), "refused:duplicate_event").when(~(F.coalesce("qty", zero()) > 0), "refused:quantity")
                              .when(F.col("batch_managed") & F.col("batch").isNull(), "refused:lot_required")
@@ -226,7 +224,7 @@ def _booked(t: Tables, done: DataFrame, picks: DataFrame, new_lots: DataFrame, s
     count = F.count("*").over(Window.partitionBy("request_id", "item_id"))
     no_line = F.lit(None).cast("long").alias("line_id")
     issues = picks.withColumn("picks", count).join(codes, "item_id").join(done.select("request_id", "event", "run_id", "run_code", "warehouse_id"), "request_id").select(
-        _split_key(resource_key("event", "component"), F.col("picks"), F.col("pick_no")).alias("event_key"), "item_id", "warehouse_id", "batch_id", no_line,
+        _split_key(F.concat_ws(":", "event", "component"), F.col("picks"), F.col("pick_no")).alias("event_key"), "item_id", "warehouse_id", "batch_id", no_line,
         F.col("run_id").alias("production_order_id"), F.lit("issue").alias("kind"), (-from_thousandths("quantity")).alias("quantity"),
         F.concat(F.lit("issue to "), "run_code").alias("reason"), F.col("event").alias("source_event"))
     outputs = done.select(
@@ -239,10 +237,6 @@ def _booked(t: Tables, done: DataFrame, picks: DataFrame, new_lots: DataFrame, s
     return {"stock_moves": _moves(issues.unionByName(outputs), settings), "production_orders": runs.select(*t.production_orders.columns), "batches": lots}
 
 
-def resource_key(event: str, component: str) -> Column:
-    return F.concat_ws(":", event, component)
-
-
 def _audit(done: DataFrame, settings: Settings) -> DataFrame:
     detail = F.to_json(F.struct(F.col("qty").cast("string").alias("quantity"), "event", F.col("batch").alias("lot")))
     return done.select(F.lit("complete-production").alias("action"), F.col("run_id").cast("string").alias("record_id"), detail.alias("detail"), _stamp(settings).alias("created_at"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -250,6 +250,29 @@ def movement_log(t: Tables) -> DataFrame:
     )
 
 
+def stock_month_ends(t: Tables, settings: Settings = Settings()) -> DataFrame:
+    """Stock, usage and stock value per product and warehouse at every month end.
+
+    Movements count in the UTC month in which they happened, however late they
+    arrived. Months run from the first movement of a product at a warehouse to
+    the last complete one; months without movements repeat the stock. Only
+    monthly sums are put in order: each covers the months up to the next one.
+    """
+    this_month = F.trunc(F.lit(settings.today), "month")
+    month = F.trunc(F.col("created_at").cast("date"), "month")
+    used = F.when(F.col("kind").isin("issue", "delivery"), -F.col("quantity"))
+    sums = t.ledger.withColumn("month", month).filter(F.col("month") < this_month).groupBy("item_id", "warehouse_id", "month").agg(
+        F.sum("quantity").alias("change"), F.sum(used).alias("used"))
+    in_order = Window.partitionBy("item_id", "warehouse_id").orderBy("month")
+    stock = sums.withColumn("on_hand", F.sum("change").over(in_order)).withColumn("next", F.coalesce(F.lead("month").over(in_order), this_month))
+    months = stock.withColumn("at", F.explode(F.sequence("month", F.add_months("next", -1), F.expr("interval 1 month"))))
+    costs = t.products.select(F.col("id").alias("item_id"), "unit_cost")
+    return months.join(costs, "item_id", "left").select(
+        "item_id", "warehouse_id", F.last_day("at").alias("month_end"), F.col("on_hand").cast("decimal(18,3)").alias("on_hand"),
+        F.when(F.col("at") == F.col("month"), F.coalesce("used", zero())).otherwise(zero()).cast("decimal(18,3)").alias("used"),
+        (F.col("on_hand").cast("decimal(18,3)") * F.col("unit_cost")).cast("decimal(18,2)").alias("value"))
+
+
 def audit_log(audit: DataFrame) -> DataFrame:
     """The change history ``audit[id?, action, record_id, detail, created_at]`` in time order."""
     order = ["created_at", "id"] if "id" in audit.columns else ["created_at", "record_id"]

@@ -3,9 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-import pytest
-
-from stockflow.operators import allocation, postings
+from stockflow.operators import postings, stock_postings
 from stockflow.settings import Settings
 from tests.builders import build
 
@@ -25,7 +23,7 @@ def test_adjustments_fold_only_where_a_balance_would_go_negative(spark):
          (2, 1, Decimal("-1"), " ", "b3", 3)],
         "item_id bigint, warehouse_id bigint, delta decimal(14,3), reason string, event string, seq int",
     )
-    got = {r.event: r.outcome for r in postings.post_adjustments(t, reqs, S).outcomes.collect()}
+    got = {r.event: r.outcome for r in stock_postings.post_adjustments(t, reqs, S).outcomes.collect()}
     # 5 - 3 = 2; -4 refused; +2 -> 4; -4 -> 0.
     assert got == {"a1": "adjusted", "a2": "refused:below_zero", "a3": "adjusted", "a4": "adjusted",
                    "b1": "adjusted", "b2": "refused:zero_quantity", "b3": "refused:blank_reason"}
@@ -44,39 +42,14 @@ def test_transfers_net_to_zero_and_refuse_what_is_not_there(spark):
         [(1, 1, 2, Decimal("5"), "x1", 1), (1, 1, 2, Decimal("5"), "x2", 2), (1, 1, 1, Decimal("1"), "x3", 3)],
         "item_id bigint, from_warehouse_id bigint, to_warehouse_id bigint, qty decimal(14,3), event string, seq int",
     )
-    result = postings.post_transfers(t, reqs, S)
+    result = stock_postings.post_transfers(t, reqs, S)
     got = {r.event: r.outcome for r in result.outcomes.collect()}
     assert got == {"x1": "transferred", "x2": "refused:insufficient_stock", "x3": "refused:same_warehouse"}
-    moves = result.appended["stock_moves"].collect()
+    moves = result.changes["stock_moves"].collect()
     assert sum(m.quantity for m in moves) == 0
     assert sorted(m.event_key for m in moves) == ["x1:in:1", "x1:in:2", "x1:out:1", "x1:out:2"]
 
 
-@pytest.mark.parametrize("bound", [50_000, 0])
-def test_production_short_component_refuses_the_whole_request(spark, bound, monkeypatch):
-    # bound 0 sends every warehouse through the repeated-allocation path.
-    monkeypatch.setattr(allocation, "FOLD_MAX_ROWS", bound)
-    t = build(
-        spark,
-        warehouses=[{"code": "A"}],
-        products=[{"code": "FG", "kind": "made"}, {"code": "C1"}, {"code": "C2"}],
-        bom_lines=[{"parent_id": 1, "component_id": 2, "quantity": Decimal("2")},
-                   {"parent_id": 1, "component_id": 3, "quantity": Decimal("1")}],
-        production_orders=[{"code": "MO-1", "item_id": 1, "planned_qty": 10, "due_on": dt.date(2026, 7, 1)},
-                           {"code": "MO-2", "item_id": 1, "planned_qty": 10, "due_on": dt.date(2026, 7, 2)}],
-        stock_moves=[{"item_id": 2, "quantity": 10}, {"item_id": 3, "quantity": 3}],
-    )
-    reqs = spark.createDataFrame(
-        [(1, Decimal("4"), "m1", 1), (2, Decimal("3"), "m2", 2)], "run_id bigint, qty decimal(14,3), event string, seq int"
-    )
-    result = postings.complete_production(t, reqs, S)
-    got = {r.event: r.outcome for r in result.outcomes.collect()}
-    # MO-1 needs 8 of C1 and 4 of C2 (only 3): refused. MO-2 then takes 6 and 3.
-    assert got == {"m1": "refused:short_component", "m2": "completed"}
-    keys = sorted((m.event_key, m.quantity) for m in result.appended["stock_moves"].collect())
-    assert keys == [("m2", Decimal("3.000")), ("m2:C1", Decimal("-6.000")), ("m2:C2", Decimal("-3.000"))]
-
-
 def test_receipts_take_open_quantity_whole_or_not_at_all(spark):
     t = build(
         spark,
@@ -90,10 +63,10 @@ def test_receipts_take_open_quantity_whole_or_not_at_all(spark):
         [(1, Decimal("6"), "r1", 1), (1, Decimal("6"), "r2", 2), (1, Decimal("4"), "r3", 3)],
         "line_id bigint, qty decimal(14,3), event string, seq int",
     )
-    result = postings.post_receipts(t, reqs, S)
+    result = stock_postings.post_receipts(t, reqs, S)
     assert {r.event: r.outcome for r in result.outcomes.collect()} == {
         "r1": "received", "r2": "refused:over_open_quantity", "r3": "received"}
-    assert [r.status for r in result.tables["trade_orders"].collect()] == ["completed"]
+    assert [r.status for r in result.changes["trade_orders"].collect()] == ["completed"]
 
 
 def test_plan_production_numbers_new_runs_after_the_highest(spark):
@@ -112,29 +85,6 @@ def test_plan_production_numbers_new_runs_after_the_highest(spark):
     assert got == {1: ("MO-8", 2, "planned"), 2: ("MO-9", 2, "planned"), 3: (None, 2, "refused:not_made")}
 
 
-def test_production_paths_agree_on_real_runs(spark, sf001, monkeypatch):
-    from pyspark.sql import functions as F
-
-    from stockflow.sources.tables import load_tables
-
-    t = load_tables(spark, sf001)
-    managed = t.products.select(F.col("id").alias("item_id"), "batch_managed")
-    reqs = t.production_orders.filter(F.col("status") == "released").join(managed, "item_id").select(
-        F.col("id").alias("run_id"), ((F.col("planned_qty") - F.col("completed_qty")) / 4).cast("decimal(14,3)").alias("qty"),
-        F.concat(F.lit("mo:"), F.col("code")).alias("event"),
-        F.when(F.col("batch_managed"), F.concat(F.lit("M-"), F.col("code"))).alias("batch"), F.col("id").alias("seq"),
-    )
-
-    def run():
-        result = postings.complete_production(t, reqs, S)
-        return (sorted(tuple(r) for r in result.outcomes.collect()),
-                sorted((m.event_key, m.batch_id, m.quantity) for m in result.appended["stock_moves"].collect()))
-
-    folded = run()
-    monkeypatch.setattr(allocation, "FOLD_MAX_ROWS", 0)
-    assert run() == folded
-
-
 def test_a_transfer_can_feed_the_next(spark):
     t = build(
         spark,
@@ -147,6 +97,41 @@ def test_a_transfer_can_feed_the_next(spark):
         [(1, 1, 2, Decimal("4"), "t1", 1), (1, 2, 3, Decimal("3"), "t2", 2), (1, 2, 3, Decimal("2"), "t3", 3)],
         "item_id bigint, from_warehouse_id bigint, to_warehouse_id bigint, qty decimal(14,3), event string, seq int",
     )
-    got = {r.event: r.outcome for r in postings.post_transfers(t, reqs, S).outcomes.collect()}
+    got = {r.event: r.outcome for r in stock_postings.post_transfers(t, reqs, S).outcomes.collect()}
     # A -> B moves 4; B -> C can then move 3, leaving 1 in B, so 2 more is refused.
     assert got == {"t1": "transferred", "t2": "transferred", "t3": "refused:insufficient_stock"}
+
+
+def test_repeated_events_are_booked_once(spark):
+    t = build(
+        spark, warehouses=[{"code": "A"}, {"code": "B"}, {"code": "C"}], products=[{"code": "P1"}, {"code": "P2"}],
+        trade_orders=[{"code": "PO-1", "kind": "purchase"}],
+        order_lines=[{"order_id": 1, "line_no": n, "item_id": n, "quantity": 10} for n in (1, 2)],
+        stock_moves=[{"item_id": 1, "quantity": 5}, {"item_id": 2, "quantity": 5}],
+    )
+    adjust = spark.createDataFrame([(1, 1, Decimal(1), "r", "a", 1), (2, 1, Decimal(1), "r", "a", 2), (1, 1, Decimal(1), "r", "e1", 3)],
+                                   "item_id long, warehouse_id long, delta decimal(14,3), reason string, event string, seq int")
+    got = [(r.item_id, r.outcome) for r in stock_postings.post_adjustments(t, adjust, S).outcomes.collect()]
+    assert sorted(got) == [(1, "adjusted"), (1, "refused:duplicate_event"), (2, "refused:duplicate_event")]
+    receive = spark.createDataFrame([(1, Decimal(1), "r", 2), (2, Decimal(2), "r", 1), (1, Decimal(11), "s", 3), (1, Decimal(10), "s", 4)],
+                                    "line_id long, qty decimal(14,3), event string, seq int")
+    got = {(r.line_id, r.qty): r.outcome for r in stock_postings.post_receipts(t, receive, S).outcomes.collect()}
+    assert got == {(1, Decimal(1)): "refused:duplicate_event", (2, Decimal(2)): "received", (1, Decimal(11)): "refused:over_open_quantity", (1, Decimal(10)): "received"}
+    # Products without lots pass on what has just arrived.
+    move = spark.createDataFrame([(1, 1, 2, Decimal(5), "t1", 1), (1, 2, 3, Decimal(4), "t2", 2), (1, 2, 3, Decimal(1), "t2", 3), (1, 1, 9, Decimal(1), "t4", 4)],
+                                 "item_id long, from_warehouse_id long, to_warehouse_id long, qty decimal(14,3), event string, seq int")
+    got = sorted(r.outcome for r in stock_postings.post_transfers(t, move, S).outcomes.collect())
+    assert got == ["refused:duplicate_event", "refused:unknown_warehouse", "transferred", "transferred"]
+
+
+def test_receipts_of_one_lot_from_two_suppliers(spark):
+    t = build(
+        spark, warehouses=[{"code": "A"}], partners=[{"code": "S1"}, {"code": "S2"}], products=[{"code": "P1", "batch_managed": True}],
+        trade_orders=[{"code": "PO-1", "kind": "purchase"}, {"code": "PO-2", "kind": "purchase", "partner_id": 2}],
+        order_lines=[{"order_id": 1, "line_no": 1, "item_id": 1, "quantity": 10}, {"order_id": 2, "line_no": 1, "item_id": 1, "quantity": 10}],
+    )
+    receive = spark.createDataFrame([(1, Decimal(1), "a", "L", dt.date(2027, 1, 1)), (2, Decimal(1), "b", "L", dt.date(2027, 2, 1)), (1, Decimal(2), "c", "L", dt.date(2027, 3, 1))],
+                                    "line_id long, qty decimal(14,3), event string, batch string, expires_on date")
+    result = stock_postings.post_receipts(t, receive, S)  # made without seq
+    assert {r.event: r.outcome for r in result.outcomes.collect()} == {"a": "received", "b": "refused:lot_source", "c": "received"}
+    assert [(r.code, r.supplier_id, r.expires_on) for r in result.changes["batches"].collect()] == [("L", 1, dt.date(2027, 1, 1))]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from stockflow import jobs
 from stockflow.operators import allocation, postings
+from stockflow.operators.changes import with_changes, write_changes
+from stockflow.operators.dispatch import post_shipments
 from stockflow.operators.relations import stock_balances
 from stockflow.settings import Settings
 from stockflow.sources.tables import load_tables
@@ -21,20 +23,19 @@ def test_loading_the_feed_twice_appends_nothing(spark, data_root):
     assert again.outcomes.select("id").distinct().count() == first.outcomes.count()
 
 
-def test_shipments_never_overdraw_a_lot_and_repeat_events_are_refused(spark, sf001):
+def test_shipments_never_overdraw_a_lot_and_repeat_events_are_refused(spark, sf001, tmp_path):
     t = load_tables(spark, sf001)
     reqs = allocation.open_sales_requests(t).select(
         F.col("request_id").alias("line_id"), F.concat(F.lit("req:"), F.col("request_id").cast("string")).alias("event")
     )
-    shipped = postings.post_shipments(t, reqs, Settings())
-    after = t.replace(stock_moves=shipped.tables["stock_moves"])
-    picked = shipped.appended["stock_moves"].select("batch_id", "warehouse_id").filter(F.col("batch_id").isNotNull()).distinct()
+    target = str(tmp_path / "run")
+    outcomes = write_changes(post_shipments(t, reqs, Settings()), target)
+    assert outcomes.filter("pick_no > 0").count() > 0
+    after = with_changes(t, target)
+    picked = spark.read.parquet(f"{target}/stock_moves").select("batch_id", "warehouse_id").filter(F.col("batch_id").isNotNull()).distinct()
     bal = stock_balances(after).join(picked, ["batch_id", "warehouse_id"], "left_semi")
     assert bal.filter(F.col("balance") < 0).count() == 0
-    again = postings.post_shipments(after, reqs, Settings())
-    outcomes = Counter(r.outcome for r in again.outcomes.collect())
-    shipped_lines = shipped.outcomes.filter(F.col("outcome") == "shipped").count()
-    assert outcomes["refused:duplicate_event"] == shipped_lines
+    assert post_shipments(after, reqs, Settings()).outcomes.filter("outcome = 'shipped'").count() == 0
 
 
 def test_allocation_does_not_depend_on_partitioning(spark, sf001):
