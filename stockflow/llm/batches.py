@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 
 
+def return_memory() -> None:
+    """Give memory that earlier tasks of this worker have freed back to the system;
+    workers are reused, and an executor's limit counts what they hold."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def in_parts(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    return_memory()
     for batch in batches:
         for start in range(0, max(len(batch), 1), rows):
             yield batch.slice(start, rows)

@@ -10,6 +10,7 @@ positives, and the language with the largest share wins.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from stockflow.llm.batches import in_parts
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 64
 
 
 def ngrams(text: str, n: int) -> np.ndarray:
@@ -28,24 +28,22 @@ def ngrams(text: str, n: int) -> np.ndarray:
     chars = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")
     if not len(chars):
         return np.empty(0, np.uint64)
-    letters = LETTERS[np.minimum(chars, len(LETTERS) - 1)]
+    letters = letter_table()[chars]
+    if not letters.any():
+        return np.empty(0, np.uint64)
     chars = np.where(letters, chars, 32).astype(np.uint64)
     keep = letters | np.concatenate(([False], letters[:-1]))
-    chars = np.concatenate(([np.uint64(32)], chars[keep], [np.uint64(32)]))
-    if not letters.any() or len(chars) < n:
-        return np.empty(0, np.uint64)
+    chars = np.concatenate(([np.uint64(32)], chars[keep], np.full(max(1, n - 1 - int(keep.sum())), np.uint64(32))))
     code = np.zeros(len(chars) - n + 1, np.uint64)
     for i in range(n):
         code = (code << np.uint64(16)) ^ chars[i : len(chars) - n + 1 + i]
     return code
 
 
-def _letter_table() -> np.ndarray:
-    table = np.fromiter((chr(c).isalpha() for c in range(0x3000)), bool, 0x3000)
-    return np.append(table, True)  # scripts beyond: nearly all letters
-
-
-LETTERS = _letter_table()
+@lru_cache(maxsize=1)
+def letter_table() -> np.ndarray:
+    """For every code point, whether it is a letter."""
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
 def slots_of(codes: np.ndarray, bits: int, hashes: int) -> list[np.ndarray]:
@@ -58,7 +56,7 @@ def slots_of(codes: np.ndarray, bits: int, hashes: int) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """``slots`` (one bit per language), the languages by bit, and each
+    """``slots`` (one bit per language, a row for every 64 of them), the languages by bit, and each
     language's chance that an absent n-gram seems present."""
 
     languages: tuple[str, ...]
@@ -70,23 +68,23 @@ class LanguageFilter:
     @classmethod
     def build(cls, found: dict[str, np.ndarray], n: int, bits: int, hashes: int) -> "LanguageFilter":
         languages = tuple(sorted(found))
-        slots = np.zeros(1 << bits, np.uint64)
-        for bit, language in enumerate(languages):
+        slots = np.zeros((-(-len(languages) // 64), 1 << bits), np.uint64)
+        for i, language in enumerate(languages):
             for at in slots_of(found[language], bits, hashes):
-                slots[np.unique(at)] |= np.uint64(1 << bit)
-        fill = np.array([((slots >> np.uint64(bit)) & np.uint64(1)).mean() for bit in range(len(languages))])
+                slots[i // 64, np.unique(at)] |= np.uint64(1 << i % 64)
+        fill = np.array([((slots[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean() for i in range(len(languages))])
         return cls(languages, slots, fill**hashes, n, hashes)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and its share of the evidence; ``und`` without letters or evidence."""
+        """The language and its share of the evidence; ``und`` without a letter."""
         codes = ngrams(text or "", self.n)
         if not len(codes) or not self.languages:
             return UNDETERMINED, 0.0
-        found = np.full(len(codes), np.uint64(0xFFFFFFFFFFFFFFFF))
-        for at in slots_of(codes, int(len(self.slots)).bit_length() - 1, self.hashes):
-            found &= self.slots[at]
-        masks, times = np.unique(found, return_counts=True)
-        hits = np.array([times[(masks >> np.uint64(bit)) & np.uint64(1) == 1].sum() for bit in range(len(self.languages))])
+        places, hits = slots_of(codes, self.slots.shape[1].bit_length() - 1, self.hashes), []
+        for i, slots in enumerate(self.slots):
+            masks, times = np.unique(np.bitwise_and.reduce([slots[at] for at in places]), return_counts=True)
+            hits += [times[(masks >> np.uint64(bit)) & np.uint64(1) == 1].sum() for bit in range(min(64, len(self.languages) - 64 * i))]
+        hits = np.array(hits)
         true = np.clip((hits / len(codes) - self.false_hits) / np.maximum(1 - self.false_hits, 1e-9), 0, 1)
         best = int(true.argmax())  # ties: the first language by name
         runner_up = np.delete(true, best).max(initial=0.0)
@@ -102,14 +100,13 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     n-gram belongs to a language if at least ``min_docs`` of the sampled
     documents hold it (one, if the language has few documents); the
     ``ngrams_per_language`` most widespread are kept, which bounds what reaches
-    the driver. Null labels and texts are ignored. At most 64 languages, those
-    with the most documents.
+    the driver. Null labels and texts are ignored; every labelled language is learned.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     rows = rows.filter("lang is not null and text is not null")
-    top = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    top = rows.groupBy("lang").count().collect()
     if not top:
-        return LanguageFilter((), np.zeros(1 << bits, np.uint64), np.zeros(0), n, hashes)
+        return LanguageFilter((), np.zeros((0, 1 << bits), np.uint64), np.zeros(0), n, hashes)
     # The share of each language's rows that fills its quota twice over, then the quota itself.
     share = F.create_map(*[F.lit(x) for r in top for x in (r["lang"], min(1.0, 2 * docs_per_language / r["count"]))])
     order = F.xxhash64("id", F.lit("sample"))

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.batches import in_parts
 from stockflow.llm.pieces import PieceTable, chunks_of, read_vocabulary
 
 TIERS = (512, 1024, 2048, 4096)
@@ -159,8 +160,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id"
 
         for batch in batches:
             schema = [batch.column("id").type, *[pa.int64()] * 7, pa.binary()]
-            for start in range(0, len(batch), 1024):
-                part = batch.slice(start, 1024)
+            for part in in_parts([batch], 256):
                 texts = [chunks_of(text) for text in part.column("text").to_pylist()]
                 pieces.learn(texts)
                 for doc, text in zip(part.column("id").to_pylist(), texts):

@@ -49,14 +49,16 @@ def chunks_of(text: str | None) -> list[str]:
 
 
 class PieceTable(dict):
-    """chunk -> ``of(ids)``, filled by :meth:`learn`; starts afresh beyond ``limit`` chunks."""
+    """chunk -> ``of(ids)``, filled by :meth:`learn`. Beyond ``limit`` chunks it starts
+    afresh; what it held before is kept aside once, so that only chunks that have
+    not come again since are forgotten."""
 
-    def __init__(self, vocabulary: str, of: Callable[[list[int]], object], limit: int = 400_000):
+    def __init__(self, vocabulary: str, of: Callable[[list[int]], object], limit: int = 80_000):
         super().__init__()
         self.tokenizer = load_tokenizer(vocabulary)
         self.bpe = self.tokenizer.model.tokenize
         self.plain = self.tokenizer.encode("it's 42.", add_special_tokens=False).ids == self._ascii("it's") + self._ascii("42.")
-        self.of, self.limit = of, limit
+        self.of, self.limit, self.before = of, limit, {}
 
     def _ascii(self, chunk: str) -> list[int]:
         return [piece.id for word in ASCII_WORDS.findall(chunk) for piece in self.bpe(word)]
@@ -64,11 +66,14 @@ class PieceTable(dict):
     def learn(self, chunks: Iterable[set[str]]) -> None:
         """Tokenize the chunks that are not in the table yet, each once."""
         if len(self) > self.limit:
+            self.before = dict(self)
             self.clear()
         new = set().union(*chunks).difference(self)
         rest = []
         for chunk in new:
-            if self.plain and chunk.isascii() and chunk.isprintable() and "<|" not in chunk and chunk.lower() == chunk:
+            if chunk in self.before:
+                self[chunk] = self.before[chunk]
+            elif self.plain and chunk.isascii() and chunk.isprintable() and "<|" not in chunk and chunk.lower() == chunk:
                 self[chunk] = self.of(self._ascii(chunk))
             else:
                 rest.append(chunk)

@@ -62,7 +62,7 @@ def signed(x: int) -> int:
 
 
 def list_segments(texts: DataFrame, length: int) -> DataFrame:
-    """(id, crc, anchor, segment, start, stop, back) for each segment of each text.
+    """(id, own, anchor, segment, start, stop, back) for each segment of each text.
     Passages start from ``start`` to ``stop``; the anchor is ``back`` bytes after
     ``start``. ``segment`` is a hash of the segment's bytes."""
 
@@ -81,11 +81,11 @@ def list_segments(texts: DataFrame, length: int) -> DataFrame:
                 out[4].append(at - first)
             index = pa.array(np.repeat(np.arange(len(batch)), per))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(index), batch.column("crc").take(index), *[pa.array(np.concatenate(x)) for x in out]], names)
+                [batch.column("id").take(index), batch.column("own").take(index), *[pa.array(np.concatenate(x)) for x in out]], names)
 
-    names = ["id", "crc", "anchor", "segment", "start", "stop", "back"]
+    names = ["id", "own", "anchor", "segment", "start", "stop", "back"]
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(rows, f"id {id_type}, crc long, anchor long, segment long, start long, stop long, back long")
+    return texts.mapInArrow(rows, f"id {id_type}, own long, anchor long, segment long, start long, stop long, back long")
 
 
 def shared_starts(segments: list[bytes], length: int) -> list[np.ndarray]:
@@ -164,9 +164,9 @@ def refine(groups: DataFrame, length: int) -> DataFrame:
 
 @job_step
 def find_repeats(texts: DataFrame, length: int, group_limit: int = GROUP_LIMIT) -> DataFrame:
-    """(id, crc, start, end) of repeated byte ranges; ranges of one text may overlap."""
+    """(id, own, start, end) of repeated byte ranges; ranges of one text may overlap."""
     places = cut_lineage(list_segments(texts, length))
-    counted = places.groupBy("anchor", "segment").agg(F.count("*").alias("n"), F.min(F.struct("id", "crc", "start", "stop", "back")).alias("one"))
+    counted = places.groupBy("anchor", "segment").agg(F.count("*").alias("n"), F.min(F.struct("id", "own", "start", "stop", "back")).alias("one"))
     counted = cut_lineage(counted)
     anchor = counted.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("all")).filter("all > 1")
     several = cut_lineage(anchor.filter("kinds > 1").select("anchor"))
@@ -174,7 +174,7 @@ def find_repeats(texts: DataFrame, length: int, group_limit: int = GROUP_LIMIT)
 
     # One text for each different segment of an anchor that has several.
     chosen = cut_lineage(counted.join(several, "anchor").select("anchor", "segment", "one.*"))
-    listed = chosen.groupBy("id", "crc").agg(F.collect_list(F.struct("anchor", "segment", "start", "stop", "back")).alias("cuts"))
+    listed = chosen.groupBy("id", "own").agg(F.collect_list(F.struct("anchor", "segment", "start", "stop", "back")).alias("cuts"))
 
     def cut(batches):
         for batch in in_parts(batches):
@@ -184,7 +184,7 @@ def find_repeats(texts: DataFrame, length: int, group_limit: int = GROUP_LIMIT)
                 fields = [pa.array([c[k] for c in cuts], pa.int64()) for k in ("anchor", "anchor", "segment", "back")]
                 yield pa.RecordBatch.from_arrays([*fields, pa.array(parts, pa.binary())], ["key", "anchor", "segment", "back", "data"])
 
-    groups = texts.join(listed, texts["id"].eqNullSafe(listed["id"]) & (texts["crc"] == listed["crc"])).select("text", "cuts")
+    groups = texts.join(listed, texts["id"].eqNullSafe(listed["id"]) & (texts["own"] == listed["own"])).select("text", "cuts")
     groups = (groups.mapInArrow(cut, "key long, anchor long, segment long, back long, data binary").dropDuplicates(["anchor", "segment"])
               .select("key", "anchor", "segment", F.lit(0).cast("long").alias("shift"), "back", F.lit(0).cast("long").alias("low"),
                       F.lit(length - ANCHOR).cast("long").alias("high"), "data"))
@@ -210,7 +210,7 @@ def locate(places: DataFrame, found: DataFrame, length: int) -> DataFrame:
     """Where the repeated parts of segments stand in the texts."""
     runs = cut_lineage(found.distinct())
     return places.join(runs, ["anchor", "segment"]).select(
-        "id", "crc", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("end"))
+        "id", "own", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("end"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200,
@@ -224,9 +224,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     copies of each other. Existing columns of these names are replaced; an empty
     table stays empty.
     """
-    crc = F.crc32(F.coalesce(F.col(text_col), F.lit("")))
-    texts = docs.select(F.col(id_col).alias("id"), crc.alias("crc"), F.col(text_col).alias("text"))
-    spans = find_repeats(texts, length, group_limit).groupBy("id", "crc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    own = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    texts = docs.select(F.col(id_col).alias("id"), own.alias("own"), F.col(text_col).alias("text"))
+    spans = find_repeats(texts, length, group_limit).groupBy("id", "own").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(column, spans):
@@ -245,8 +245,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             out.append((kept, len(data), len(data) - len(kept), removed))
         return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    spans = spans.select(F.col("id").alias("__id"), F.col("crc").alias("__crc"), F.col("spans").alias("__spans"))
-    rows = docs.withColumn("__own", crc)
-    joined = rows.join(spans, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__own") == F.col("__crc")), "left")
+    spans = spans.select(F.col("id").alias("__id"), F.col("own").alias("__text_hash"), F.col("spans").alias("__spans"))
+    rows = docs.withColumn("__own", own)
+    joined = rows.join(spans, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__own") == F.col("__text_hash")), "left")
     done = joined.withColumn("__cut", cut(F.col(text_col), F.col("__spans")))
-    return done.withColumns({c: F.col(f"__cut.{c}") for c in ("kept", "n_bytes", "n_removed", "n_spans")}).drop("__own", "__id", "__crc", "__spans", "__cut")
+    return done.withColumns({c: F.col(f"__cut.{c}") for c in ("kept", "n_bytes", "n_removed", "n_spans")}).drop("__own", "__id", "__text_hash", "__spans", "__cut")

@@ -22,13 +22,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.functions.components import connected_components
 from stockflow.llm.batches import in_parts
-from stockflow.llm.components import connected_components
 from stockflow.session import cut_lineage, job_step
 
 WORDS = 5
 MIX = np.uint64(0x9E3779B97F4A7C15)
 KEY = ["set_id", "n"]
+NO_ID = 1 << 62  # rows without an id get a number from here on
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -93,19 +94,23 @@ def index_entries(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], thr
 
     def rows(batches):
         known, times = shared.value
+        listed = set()  # copies have the same entries; a task lists a set once
         for batch in in_parts(batches):
+            if len(listed) > 1_000_000:
+                listed.clear()
             out = []
             for text in batch.column("text").to_pylist():
                 found = shingles(text)
-                if not len(found):
+                if not len(found) or (own := set_id(found)) in listed:
                     continue
+                listed.add(own)
                 rank = np.zeros(len(found), np.int64)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                     rank = np.where(known[at] == found, times[at], 0)
                 n = len(found)
                 first = found[np.lexsort((found, rank))[: n - int(np.ceil(threshold * n - 1e-9)) + 1]]
-                out.append((first, set_id(found), n, int(1000 * (rank == 0).mean())))
+                out.append((first, own, n, int(1000 * (rank == 0).mean())))
             lengths = [len(x[0]) for x in out]
             each = lambda i: pa.array(np.repeat(np.array([x[i] for x in out], np.int64), lengths))
             yield pa.RecordBatch.from_arrays(
@@ -157,12 +162,31 @@ def needed(an: Column, bn: Column, threshold: float) -> Column:
     return F.ceil(t * (an + bn) / F.lit(100 + t) - 1e-9)
 
 
-@job_step
 def listed_entries(entries: DataFrame) -> DataFrame:
-    """The entries whose shingle stands among the first of several sets, each once."""
-    entries = cut_lineage(entries)
-    several = entries.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low <> high").select("shingle")
-    return entries.join(cut_lineage(several), "shingle").distinct()
+    """The entries whose shingle stands among the first of several sets, each once.
+
+    Most shingles occur in one set only. The entries pass in order of shingle and
+    set, so that a look at the neighbours tells them, and they are never written.
+    """
+
+    def rows(batches):
+        held, shown = None, False  # the last entry so far, and whether the one before shares its shingle
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if held is None else [held, batch])
+            shingle, owner = (table[c].to_numpy() for c in ("shingle", "set_id"))
+            same = shingle[1:] == shingle[:-1]
+            new = np.append(True, ~same | (owner[1:] != owner[:-1]))
+            table, shingle = table.filter(pa.array(new)), shingle[new]
+            same = shingle[1:] == shingle[:-1]
+            before = np.append(shown, same)
+            done = table.slice(0, len(table) - 1).filter(pa.array(before[:-1] | same))
+            held, shown = table.slice(len(table) - 1).combine_chunks().to_batches()[0], bool(before[-1])
+            yield from done.to_batches()
+        if held is not None and shown:
+            yield held
+
+    in_order = entries.repartition("shingle").sortWithinPartitions("shingle", "set_id")
+    return cut_lineage(in_order.mapInArrow(rows, entries.schema))
 
 
 @job_step
@@ -235,12 +259,14 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Two documents link when the Jaccard similarity of their sets of five-word
     shingles is at least ``threshold``. A null or empty text has no shingles and
     links with nothing. Rows that share an id count as documents of their own,
-    each returned; a null id keeps a null component unless a link reaches one
-    that is not. An empty table gives an empty result; other columns are not
+    each returned; rows without an id link like others, and a group in which no
+    row has one keeps a null component. Ids are whole numbers below 2**62. An empty table gives an empty result; other columns are not
     read. At most ``frequent_shingles`` shingles, the most frequent, are
     broadcast; they only order the lists.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # A row without an id is known by a number made from its text, above all ids.
+    unnamed = F.xxhash64(text_col).bitwiseAND(F.lit(NO_ID - 1)).bitwiseOR(F.lit(NO_ID))
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), unnamed).alias("id"), F.col(text_col).alias("text"))
     facts = cut_lineage(describe(texts))
     often = (facts.filter("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("times"))
              .orderBy(F.desc("times"), "shingle").limit(frequent_shingles).toPandas())
@@ -260,5 +286,6 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     linked = links.join(ids("a"), ["a", "an"]).join(ids("b"), ["b", "bn"]).select("a_id", "b_id")
     reached = connected_components(linked, "a_id", "b_id")
     found = classes.join(reached, F.col("first_id") == F.col("node"), "left").select(*KEY, F.coalesce("component", "first_id").alias("component"))
+    named = lambda c: F.when(c < NO_ID, c)
     return (documents.join(cut_lineage(found), KEY, "left")
-            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
+            .select(named(F.col("id")).alias(id_col), F.col("n").alias("n_shingles"), named(F.coalesce("component", "id")).alias("component_id")))

@@ -18,7 +18,7 @@ import struct
 import uuid
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.session import checkpoint_dir, cut_lineage
@@ -121,19 +121,22 @@ def train_dictionary(pages: DataFrame, html_col: str = "html", sample: int = 500
         return b"".join(texts)[:size] or b"<!DOCTYPE html><html>"
 
 
+def payload() -> Column:
+    return F.unhex(F.sha2(F.coalesce("html", F.lit("")), 256)).alias("payload")
+
+
 def find_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """(page_id, refers_to) of pages whose payload an earlier page id has.
+    """(page_id, payload, refers_to) of pages whose payload an earlier page id has.
 
     Payloads are compared by SHA-256 and length. The first page of each payload
     comes from an aggregate; it is written before it meets the pages, so that a
     payload that a third of all pages share can be split over many tasks.
     """
     size = F.coalesce(F.octet_length("html"), F.lit(0))
-    keyed = pages.select("page_id", F.sha2(F.coalesce("html", F.lit("")), 256).alias("payload"), size.alias("bytes"))
-    keyed = keyed.filter(F.col("bytes") >= min_bytes).select("page_id", F.unhex("payload").alias("payload"))
+    keyed = pages.filter(size >= min_bytes).select("page_id", payload())
     first = cut_lineage(keyed.groupBy("payload").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
                         .filter("n > 1").drop("n"))
-    return keyed.join(first, "payload").filter("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return keyed.join(first, "payload").filter("page_id > refers_to").select("page_id", "payload", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, dictionary: bytes, min_revisit_bytes: int = 0) -> None:
@@ -144,7 +147,8 @@ def write_archives(pages: DataFrame, folder: str, dictionary: bytes, min_revisit
     without an id can't be referred to and are refused.
     """
     revisits = cut_lineage(find_revisits(pages, min_revisit_bytes))
-    rows = pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+    # The payload is compared too, because a page id can stand in several rows.
+    rows = pages.select("page_id", "url", "html", payload()).join(revisits, ["page_id", "payload"], "left")
 
     def encode(batches):
         import zstandard
