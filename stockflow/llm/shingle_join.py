@@ -121,32 +121,34 @@ def index_entries(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], thr
     return texts.mapInArrow(rows, "shingle long, set_id long, n long, at long, odd long")
 
 
-def shingle_sets(texts: DataFrame) -> DataFrame:
-    """(set_id, n, hashes) of the given texts."""
-
-    def rows(batches):
-        for batch in in_parts(batches):
-            sets = [shingles(text) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(map(set_id, sets), pa.int64()), pa.array(map(len, sets), pa.int64()),
-                                              pa.array([s.tobytes() for s in sets], pa.binary())], ["set_id", "n", "hashes"])
-
-    return texts.mapInArrow(rows, "set_id long, n long, hashes binary")
-
-
 def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, an, b, bn) with ``shared``, the size of the intersection."""
+    """``pairs`` (a, an, b, bn) with ``shared``, the size of the intersection.
+
+    The texts travel, not their shingles, which take more room; the sets that many
+    pairs have in common come second and are kept for a while.
+    """
 
     def shared(batches):
-        names = ["a", "an", "b", "bn"]
+        names, known = ["a", "an", "b", "bn"], {}
         for batch in in_parts(batches):
-            sizes = [len(np.intersect1d(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), assume_unique=True))
-                     for x, y in zip(batch.column("left"), batch.column("right"))]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(sizes, pa.int64())], [*names, "shared"])
-
-    named = lambda k, s: sets.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}n"), F.col("hashes").alias(s))
-    both = pairs.join(named("b", "right"), ["b", "bn"]).join(named("a", "left"), ["a", "an"])
-    # A text that stands in the table twice under one id has its set twice.
-    return both.mapInArrow(shared, "a long, an long, b long, bn long, shared long").distinct()
+            out = []
+            for a, b, left, right in zip(*(batch.column(c) for c in ("a", "b", "left", "right"))):
+                if (b := b.as_py()) not in known:
+                    if len(known) == 64:
+                        known.clear()
+                    known[b] = shingles(right.as_py())
+                own = shingles(left.as_py())
+                # Under a repeated id there can be another text than the one asked for.
+                fits = set_id(own) == a.as_py() and set_id(known[b]) == b
+                if not fits:
+                    del known[b]
+                out.append(len(np.intersect1d(own, known[b], assume_unique=True)) if fits else None)
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(out, pa.int64())], [*names, "shared"])
+
+    named = lambda k, s: sets.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}n"), F.col("text").alias(s))
+    both = pairs.join(named("a", "left"), ["a", "an"]).join(named("b", "right"), ["b", "bn"])
+    # A text that stands in the table twice under one id is met twice.
+    return both.mapInArrow(shared, "a long, an long, b long, bn long, shared long").filter("shared is not null").distinct()
 
 
 def ends(pairs: DataFrame, *keys: tuple[str, str]) -> DataFrame:
@@ -277,9 +279,9 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     documents = facts.filter("set_id is not null").select("id", *KEY)
     classes = cut_lineage(documents.filter("n > 0").groupBy(*KEY).agg(F.min("id").alias("first_id")))
 
-    def sets_of(keys: DataFrame) -> DataFrame:  # one text of each set that shares a shingle with another
-        wanted = cut_lineage(keys.join(classes, KEY).select(F.col("first_id").alias("id")).distinct())
-        return shingle_sets(texts.join(wanted, "id"))
+    def sets_of(keys: DataFrame) -> DataFrame:  # one text of each set
+        wanted = cut_lineage(keys.join(classes, KEY).select(F.col("first_id").alias("id"), *KEY))
+        return texts.join(wanted, "id").select(*KEY, "text")
 
     links = link_sets(index_entries(texts, frequent, threshold), sets_of, threshold)
     ids = lambda k: classes.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}n"), F.col("first_id").alias(f"{k}_id"))
