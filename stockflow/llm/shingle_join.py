@@ -51,12 +51,26 @@ def set_id(hashes: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63)
 
 
+def sketch(hashes: np.ndarray) -> bytes:
+    """How many of the set's shingles fall into each of about half as many buckets."""
+    buckets = max(32, 1 << max(len(hashes) - 1, 1).bit_length() - 1)
+    return np.minimum(np.bincount((hashes & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets), 255).astype(np.uint8).tobytes()
+
+
+def most_shared(a: bytes, b: bytes) -> int:
+    """No two sets with these sketches share more shingles than this."""
+    x, y = (np.frombuffer(side, np.uint8).astype(np.int64) for side in (a, b))
+    x, y = (np.where(side == 255, 1 << 40, side) for side in (x, y))  # a full bucket may hold any number
+    size = min(len(x), len(y))
+    return int(np.minimum(x.reshape(-1, size).sum(0), y.reshape(-1, size).sum(0)).sum())
+
+
 def signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
 def describe(texts: DataFrame, often: int = 8, block: int = 1_000_000) -> DataFrame:
-    """A row (id, set_id, n) per document, and rows (shingle, times) of shingles
+    """A row (id, set_id, n, sketch) per document, and rows (shingle, times) of shingles
     that occur ``often`` times or more in a block of a task's shingles."""
 
     def rows(batches):
@@ -66,15 +80,15 @@ def describe(texts: DataFrame, often: int = 8, block: int = 1_000_000) -> DataFr
             found, times = np.unique(np.concatenate(held), return_counts=True)
             found, times = found[times >= often], times[times >= often]
             nothing = pa.nulls(len(found), pa.int64())
-            return pa.RecordBatch.from_arrays([pa.nulls(len(found), id_type), nothing, nothing, signed(found), pa.array(times)], names)
+            return pa.RecordBatch.from_arrays([pa.nulls(len(found), id_type), nothing, nothing, signed(found), pa.array(times), pa.nulls(len(found), pa.binary())], names)
 
-        names = ["id", "set_id", "n", "shingle", "times"]
+        names = ["id", "set_id", "n", "shingle", "times", "sketch"]
         for batch in in_parts(batches):
             id_type = batch.column("id").type
             sets = [shingles(text) for text in batch.column("text").to_pylist()]
             nothing = pa.nulls(len(batch), pa.int64())
             ids, sizes = pa.array(map(set_id, sets), pa.int64()), pa.array(map(len, sets), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), ids, sizes, nothing, nothing], names)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), ids, sizes, nothing, nothing, pa.array(map(sketch, sets), pa.binary())], names)
             held += sets
             size += sum(map(len, sets))
             if size > block:
@@ -83,7 +97,7 @@ def describe(texts: DataFrame, often: int = 8, block: int = 1_000_000) -> DataFr
         if held:
             yield frequent()
 
-    return texts.mapInArrow(rows, f"id {texts.schema['id'].dataType.simpleString()}, set_id long, n long, shingle long, times long")
+    return texts.mapInArrow(rows, f"id {texts.schema['id'].dataType.simpleString()}, set_id long, n long, shingle long, times long, sketch binary")
 
 
 def index_entries(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
@@ -151,6 +165,20 @@ def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.mapInArrow(shared, "a long, an long, b long, bn long, shared long").filter("shared is not null").distinct()
 
 
+def bounded(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``pairs`` (a, an, b, bn, ...) with ``most``, a bound on what they share that needs no texts."""
+    columns = pairs.columns
+
+    def bounds(batches):
+        for batch in in_parts(batches, 4096):
+            most = pa.array(map(most_shared, batch.column("left").to_pylist(), batch.column("right").to_pylist()), pa.int64())
+            yield pa.RecordBatch.from_arrays([*map(batch.column, columns), most], [*columns, "most"])
+
+    named = lambda k, s: sketches.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}n"), F.col("sketch").alias(s))
+    both = pairs.join(named("a", "left"), ["a", "an"]).join(named("b", "right"), ["b", "bn"])
+    return both.mapInArrow(bounds, ", ".join(f"{c} long" for c in [*columns, "most"]))
+
+
 def ends(pairs: DataFrame, *keys: tuple[str, str]) -> DataFrame:
     """The distinct sets that pairs name."""
     each = F.explode(F.array(*[F.struct(F.col(k).alias("set_id"), F.col(n).alias("n")) for k, n in keys]))
@@ -224,7 +252,7 @@ def mixed_lists(entries: DataFrame, led: DataFrame) -> DataFrame:
 
 
 @job_step
-def link_components(lists: DataFrame, sets_of, threshold: float) -> DataFrame:
+def link_components(lists: DataFrame, sets_of, sketches: DataFrame, threshold: float) -> DataFrame:
     """(a, an, b, bn, shared) between sets of different components; the largest
     component of a list is only met by the others."""
     other = lists.filter("component <> main").select(
@@ -235,21 +263,26 @@ def link_components(lists: DataFrame, sets_of, threshold: float) -> DataFrame:
         (F.col("a_component") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("b")))
         & (F.least(F.col("an") - F.col("a_at"), F.col("bn") - F.col("b_at")) >= enough))
     candidates = cut_lineage(candidates.select("a", "an", "b", "bn", "leader", "leader_n", "with_leader").distinct())
-    sets = cut_lineage(sets_of(ends(candidates, ("a", "an"), ("b", "bn"), ("leader", "leader_n"))))
-    to_leader = cut_lineage(overlaps(candidates.select("a", "an", F.col("leader").alias("b"), F.col("leader_n").alias("bn")).distinct(), sets))
-    derived = to_leader.select("a", "an", F.col("b").alias("leader"), F.col("bn").alias("leader_n"), F.col("shared").alias("leader_shares"))
-    possible = candidates.filter("b <> leader").join(derived, ["a", "an", "leader", "leader_n"]).filter(
-        F.col("leader_shares") + F.col("bn") - F.col("with_leader") >= enough)
+
+    leaders = cut_lineage(bounded(candidates.select("a", "an", F.col("leader").alias("b"), F.col("leader_n").alias("bn")).distinct(), sketches))
+    followers = cut_lineage(bounded(candidates.filter("b <> leader"), sketches).filter(F.col("most") >= enough))
+    near = leaders.filter(F.col("most") >= enough).select("a", "an", "b", "bn")
+    sets = cut_lineage(sets_of(ends(near.unionByName(followers.select("a", "an", "b", "bn")), ("a", "an"), ("b", "bn"))))
+    to_leader = cut_lineage(overlaps(near, sets))
+    # Where the bound already rules a leader out, it stands for the number shared.
+    known = to_leader.unionByName(leaders.filter(F.col("most") < enough).withColumnRenamed("most", "shared"))
+    derived = known.select("a", "an", F.col("b").alias("leader"), F.col("bn").alias("leader_n"), F.col("shared").alias("leader_shares"))
+    possible = followers.join(derived, ["a", "an", "leader", "leader_n"]).filter(F.col("leader_shares") + F.col("bn") - F.col("with_leader") >= enough)
     rest = overlaps(cut_lineage(possible.select("a", "an", "b", "bn")), sets)
     return to_leader.unionByName(rest).filter((F.col("shared") >= enough) & (F.col("a") != F.col("b")))
 
 
 @job_step
-def link_sets(entries: DataFrame, sets_of, threshold: float) -> DataFrame:
+def link_sets(entries: DataFrame, sets_of, sketches: DataFrame, threshold: float) -> DataFrame:
     """(a, an, b, bn): enough links between sets to connect every component."""
     entries = listed_entries(entries)
     led = link_leaders(entries, sets_of, threshold)
-    return led.unionByName(link_components(mixed_lists(entries, led), sets_of, threshold)).select("a", "an", "b", "bn")
+    return led.unionByName(link_components(mixed_lists(entries, led), sets_of, sketches, threshold)).select("a", "an", "b", "bn")
 
 
 @job_step
@@ -277,13 +310,14 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     frequent = (known[order], often["times"].to_numpy(np.int64)[order])
 
     documents = facts.filter("set_id is not null").select("id", *KEY)
+    sketches = cut_lineage(facts.filter("n > 0").select(*KEY, "sketch").dropDuplicates(KEY))
     classes = cut_lineage(documents.filter("n > 0").groupBy(*KEY).agg(F.min("id").alias("first_id")))
 
     def sets_of(keys: DataFrame) -> DataFrame:  # one text of each set
         wanted = cut_lineage(keys.join(classes, KEY).select(F.col("first_id").alias("id"), *KEY))
         return texts.join(wanted, "id").select(*KEY, "text")
 
-    links = link_sets(index_entries(texts, frequent, threshold), sets_of, threshold)
+    links = link_sets(index_entries(texts, frequent, threshold), sets_of, sketches, threshold)
     ids = lambda k: classes.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}n"), F.col("first_id").alias(f"{k}_id"))
     linked = links.join(ids("a"), ["a", "an"]).join(ids("b"), ["b", "bn"]).select("a_id", "b_id")
     reached = connected_components(linked, "a_id", "b_id")
