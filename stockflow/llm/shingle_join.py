@@ -135,11 +135,11 @@ def index_entries(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], thr
     return texts.mapInArrow(rows, "shingle long, set_id long, n long, at long, odd long")
 
 
-def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def overlaps(pairs: DataFrame, with_text) -> DataFrame:
     """``pairs`` (a, an, b, bn) with ``shared``, the size of the intersection.
 
-    The texts travel, not their shingles, which take more room; the sets that many
-    pairs have in common come second and are kept for a while.
+    The texts travel, not their shingles, which take more room. ``b`` names few
+    sets, each in many pairs; their texts come second and are kept for a while.
     """
 
     def shared(batches):
@@ -159,8 +159,7 @@ def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 out.append(len(np.intersect1d(own, known[b], assume_unique=True)) if fits else None)
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(out, pa.int64())], [*names, "shared"])
 
-    named = lambda k, s: sets.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}n"), F.col("text").alias(s))
-    both = pairs.join(named("a", "left"), ["a", "an"]).join(named("b", "right"), ["b", "bn"])
+    both = with_text(pairs, "a", "left").join(with_text(pairs.select("b", "bn").distinct(), "b", "right"), ["b", "bn"])
     # A text that stands in the table twice under one id is met twice.
     return both.mapInArrow(shared, "a long, an long, b long, bn long, shared long").filter("shared is not null").distinct()
 
@@ -179,12 +178,6 @@ def bounded(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return both.mapInArrow(bounds, ", ".join(f"{c} long" for c in [*columns, "most"]))
 
 
-def ends(pairs: DataFrame, *keys: tuple[str, str]) -> DataFrame:
-    """The distinct sets that pairs name."""
-    each = F.explode(F.array(*[F.struct(F.col(k).alias("set_id"), F.col(n).alias("n")) for k, n in keys]))
-    return pairs.select(each.alias("end")).select("end.*").distinct()
-
-
 def needed(an: Column, bn: Column, threshold: float) -> Column:
     """The smallest intersection at which two sets of these sizes link; in whole
     hundredths, so that sets exactly at the threshold link."""
@@ -220,7 +213,7 @@ def listed_entries(entries: DataFrame) -> DataFrame:
 
 
 @job_step
-def link_leaders(entries: DataFrame, sets_of, threshold: float) -> DataFrame:
+def link_leaders(entries: DataFrame, with_text, threshold: float) -> DataFrame:
     """(a, an, b, bn, shared): each set linked with the leader that it meets most often, if they are similar enough."""
     # The least odd set of each list and size band leads it.
     entries = entries.withColumn("band", F.floor(F.log(F.col("n")) / F.log(F.lit(1 / threshold))))
@@ -231,8 +224,7 @@ def link_leaders(entries: DataFrame, sets_of, threshold: float) -> DataFrame:
              .groupBy("a", "an", "b", "bn").agg(F.count("*").alias("count"), F.min("at").alias("at")))
     votes = votes.filter(F.col("an") - F.col("at") >= needed(F.col("an"), F.col("bn"), threshold))
     chosen = cut_lineage(votes.groupBy("a", "an").agg(F.max(F.struct("count", "b", "bn")).alias("best")).select("a", "an", "best.b", "best.bn"))
-    sets = cut_lineage(sets_of(ends(chosen, ("a", "an"), ("b", "bn"))))
-    return overlaps(chosen, sets).filter(F.col("shared") >= needed(F.col("an"), F.col("bn"), threshold))
+    return overlaps(chosen, with_text).filter(F.col("shared") >= needed(F.col("an"), F.col("bn"), threshold))
 
 
 @job_step
@@ -252,7 +244,7 @@ def mixed_lists(entries: DataFrame, led: DataFrame) -> DataFrame:
 
 
 @job_step
-def link_components(lists: DataFrame, sets_of, sketches: DataFrame, threshold: float) -> DataFrame:
+def link_components(lists: DataFrame, with_text, sketches: DataFrame, threshold: float) -> DataFrame:
     """(a, an, b, bn, shared) between sets of different components; the largest
     component of a list is only met by the others."""
     other = lists.filter("component <> main").select(
@@ -266,23 +258,21 @@ def link_components(lists: DataFrame, sets_of, sketches: DataFrame, threshold: f
 
     leaders = cut_lineage(bounded(candidates.select("a", "an", F.col("leader").alias("b"), F.col("leader_n").alias("bn")).distinct(), sketches))
     followers = cut_lineage(bounded(candidates.filter("b <> leader"), sketches).filter(F.col("most") >= enough))
-    near = leaders.filter(F.col("most") >= enough).select("a", "an", "b", "bn")
-    sets = cut_lineage(sets_of(ends(near.unionByName(followers.select("a", "an", "b", "bn")), ("a", "an"), ("b", "bn"))))
-    to_leader = cut_lineage(overlaps(near, sets))
+    to_leader = cut_lineage(overlaps(leaders.filter(F.col("most") >= enough).select("a", "an", "b", "bn"), with_text))
     # Where the bound already rules a leader out, it stands for the number shared.
     known = to_leader.unionByName(leaders.filter(F.col("most") < enough).withColumnRenamed("most", "shared"))
     derived = known.select("a", "an", F.col("b").alias("leader"), F.col("bn").alias("leader_n"), F.col("shared").alias("leader_shares"))
     possible = followers.join(derived, ["a", "an", "leader", "leader_n"]).filter(F.col("leader_shares") + F.col("bn") - F.col("with_leader") >= enough)
-    rest = overlaps(cut_lineage(possible.select("a", "an", "b", "bn")), sets)
+    rest = overlaps(cut_lineage(possible.select("a", "an", "b", "bn")), with_text)
     return to_leader.unionByName(rest).filter((F.col("shared") >= enough) & (F.col("a") != F.col("b")))
 
 
 @job_step
-def link_sets(entries: DataFrame, sets_of, sketches: DataFrame, threshold: float) -> DataFrame:
+def link_sets(entries: DataFrame, with_text, sketches: DataFrame, threshold: float) -> DataFrame:
     """(a, an, b, bn): enough links between sets to connect every component."""
     entries = listed_entries(entries)
-    led = link_leaders(entries, sets_of, threshold)
-    return led.unionByName(link_components(mixed_lists(entries, led), sets_of, sketches, threshold)).select("a", "an", "b", "bn")
+    led = link_leaders(entries, with_text, threshold)
+    return led.unionByName(link_components(mixed_lists(entries, led), with_text, sketches, threshold)).select("a", "an", "b", "bn")
 
 
 @job_step
@@ -313,11 +303,12 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sketches = cut_lineage(facts.filter("n > 0").select(*KEY, "sketch").dropDuplicates(KEY))
     classes = cut_lineage(documents.filter("n > 0").groupBy(*KEY).agg(F.min("id").alias("first_id")))
 
-    def sets_of(keys: DataFrame) -> DataFrame:  # one text of each set
-        wanted = cut_lineage(keys.join(classes, KEY).select(F.col("first_id").alias("id"), *KEY))
-        return texts.join(wanted, "id").select(*KEY, "text")
+    def with_text(rows: DataFrame, key: str, name: str) -> DataFrame:  # one text of each set
+        ids = classes.select(F.col("set_id").alias(key), F.col("n").alias(f"{key}n"), F.col("first_id").alias("id"))
+        wanted = cut_lineage(rows.join(ids, [key, f"{key}n"]))
+        return wanted.join(texts, "id").drop("id").withColumnRenamed("text", name)
 
-    links = link_sets(index_entries(texts, frequent, threshold), sets_of, sketches, threshold)
+    links = link_sets(index_entries(texts, frequent, threshold), with_text, sketches, threshold)
     ids = lambda k: classes.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}n"), F.col("first_id").alias(f"{k}_id"))
     linked = links.join(ids("a"), ["a", "an"]).join(ids("b"), ["b", "bn"]).select("a_id", "b_id")
     reached = connected_components(linked, "a_id", "b_id")
