@@ -18,7 +18,7 @@ def return_memory() -> None:
 
 
 def in_parts(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    return_memory()
     for batch in batches:
+        return_memory()
         for start in range(0, max(len(batch), 1), rows):
             yield batch.slice(start, rows)
