@@ -160,7 +160,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id"
 
         for batch in batches:
             schema = [batch.column("id").type, *[pa.int64()] * 7, pa.binary()]
-            for part in in_parts([batch], 256):
+            for part in in_parts([batch], 1024):
                 texts = [chunks_of(text) for text in part.column("text").to_pylist()]
                 pieces.learn(texts)
                 for doc, text in zip(part.column("id").to_pylist(), texts):
