@@ -135,7 +135,7 @@ def expired_stock_findings(t: Tables, settings: Settings = Settings()) -> DataFr
     return (
         batch_stock(t, settings)
         .filter((F.col("on_hand") > 0) & (F.col("expires_on") < F.lit(settings.today)) & ~F.col("on_hold"))
-        .join(lots, "batch_id").join(items, "item_id").join(F.broadcast(wh), "warehouse_id")
+        .join(lots, "batch_id").join(items, "item_id").join(wh, "warehouse_id")
         .select(
             "batch_id", "warehouse_id", F.lit("EXPIRED_STOCK").alias("rule"),
             F.concat_ws(" ", "item", "batch", "warehouse").alias("record"),

@@ -368,7 +368,7 @@ def append_moves(t: Tables, feed: DataFrame, ledger: DataFrame | None = None) ->
     items = t.products.select(F.col("id").alias("item_id"), F.lit(True).alias("_item_ok"))
     whs = t.warehouses.select(F.col("id").alias("warehouse_id"), F.lit(True).alias("_wh_ok"))
     lots = t.batches.select(F.col("id").alias("batch_id"), F.col("item_id").alias("_lot_item"))
-    judged = rows.join(items, "item_id", "left").join(F.broadcast(whs), "warehouse_id", "left").join(lots, "batch_id", "left")
+    judged = rows.join(items, "item_id", "left").join(whs, "warehouse_id", "left").join(lots, "batch_id", "left")
     bad_ref = (
         F.col("_item_ok").isNull() | F.col("_wh_ok").isNull()
         | (F.col("batch_id").isNotNull() & (F.col("_lot_item").isNull() | (F.col("_lot_item") != F.col("item_id"))))
@@ -637,7 +637,7 @@ def add_records(t: Tables, entity: str, rows: DataFrame, settings: Settings = Se
         checks.append((F.col("_pid").isNull() | (F.col("_pkind") != want), "refused:partner"))
     if entity == "trade_orders":
         wh = t.warehouses.select(F.col("id").alias("_wid"))
-        r = r.join(F.broadcast(wh), F.col("warehouse_id") == F.col("_wid"), "left")
+        r = r.join(wh, F.col("warehouse_id") == F.col("_wid"), "left")
         checks.append((~F.col("kind").isin("quote", "sales", "purchase") | F.col("_wid").isNull(), "refused:reference"))
         r = r.withColumn("valid_until", F.when(F.col("kind") == "quote", F.col("valid_until")))
     if entity == "invoices":
@@ -822,7 +822,7 @@ def plan_production(t: Tables, requests: DataFrame, settings: Settings = Setting
     r = (
         r.join(made, "item_id", "left").join(has_bom, "item_id", "left").crossJoin(F.broadcast(first_wh))
         .withColumn("warehouse_id", F.coalesce("warehouse_id", "_default_wh"))
-        .join(F.broadcast(whs), F.col("warehouse_id") == F.col("_wh"), "left")
+        .join(whs, F.col("warehouse_id") == F.col("_wh"), "left")
         .join(codes, F.lower("code") == F.col("_lc"), "left")
     )
     outcome = (

@@ -215,7 +215,7 @@ def orders_with_summary(t: Tables) -> DataFrame:
         t.trade_orders.withColumnRenamed("id", "order_id")
         .join(order_summary(t), "order_id")
         .join(partners, "partner_id")
-        .join(F.broadcast(warehouses), "warehouse_id")
+        .join(warehouses, "warehouse_id")
     )
 
 

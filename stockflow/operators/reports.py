@@ -156,7 +156,7 @@ def production_order_list(t: Tables) -> DataFrame:
     orders = _names(t.trade_orders, "for_order")
     rank = F.when(F.col("status") == "released", 1).when(F.col("status") == "planned", 2).otherwise(3)
     return (
-        t.production_orders.join(items, "item_id").join(F.broadcast(wh), "warehouse_id")
+        t.production_orders.join(items, "item_id").join(wh, "warehouse_id")
         .join(orders, "for_order_id", "left")
         .select(
             "code", "item", "name", "warehouse", "status", "due_on", "planned_qty", "completed_qty",
@@ -177,7 +177,7 @@ def stock_report(t: Tables, settings: Settings = Settings()) -> DataFrame:
     return (
         stock_position(t, settings)
         .filter((F.col("on_hand") != 0) | (F.col("committed") != 0) | (F.col("incoming") != 0))
-        .join(items, "item_id").join(F.broadcast(wh), "warehouse_id")
+        .join(items, "item_id").join(wh, "warehouse_id")
         .select(
             "item_id", "warehouse_id", "code", "name", "warehouse", "uom", "on_hand", "blocked", "committed",
             qty(F.col("on_hand") - F.col("blocked") - F.col("committed")).alias("available"), "incoming",
@@ -193,7 +193,7 @@ def _lot_view(t: Tables, settings: Settings) -> DataFrame:
     wh = _names(t.warehouses, "warehouse")
     return (
         batch_stock(t, settings).join(lots, "batch_id").join(items, "item_id")
-        .join(F.broadcast(wh), "warehouse_id")
+        .join(wh, "warehouse_id")
     )
 
 
@@ -243,7 +243,7 @@ def movement_log(t: Tables) -> DataFrame:
     """The stock ledger with product, warehouse and lot codes, in time order."""
     return (
         t.ledger.join(_names(t.products, "item"), "item_id")
-        .join(F.broadcast(_names(t.warehouses, "warehouse")), "warehouse_id")
+        .join(_names(t.warehouses, "warehouse"), "warehouse_id")
         .join(_names(t.batches, "batch"), "batch_id", "left")
         .select("item", "warehouse", "batch", "kind", "quantity", "reason", "event_key", "created_at")
         .orderBy("created_at", "event_key")
@@ -419,7 +419,7 @@ def ship_plan(t: Tables, settings: Settings = Settings()) -> DataFrame:
         .join(orders, "order_id")
         .join(usable, ["item_id", "warehouse_id"], "left")
         .join(_names(t.partners, "partner", value="name"), "partner_id")
-        .join(F.broadcast(_names(t.warehouses, "warehouse")), "warehouse_id")
+        .join(_names(t.warehouses, "warehouse"), "warehouse_id")
         .join(_names(t.products, "item"), "item_id")
         .select(
             F.col("id").alias("line_id"), "code", "partner", "due_on", "warehouse", "item", "line_no",

@@ -92,7 +92,7 @@ def item_detail(t: Tables, settings: Settings = Settings()) -> DataFrame:
     # Sparse positions per product, then every warehouse filled in from the
     # sorted warehouse list (one row, attached to every product).
     held = nest(
-        stock_position(t, settings).join(F.broadcast(wh), "warehouse_id"), ["item_id"], [F.col("warehouse")],
+        stock_position(t, settings).join(wh, "warehouse_id"), ["item_id"], [F.col("warehouse")],
         [F.col("warehouse"), "on_hand", "blocked", "committed", "incoming"], "_held",
     )
     all_wh = wh.agg(F.sort_array(F.collect_list("warehouse")).alias("_all"))
@@ -109,7 +109,7 @@ def item_detail(t: Tables, settings: Settings = Settings()) -> DataFrame:
         .select("item_id", F.transform("_all", cell).alias("stock"))
     )
     lots = t.batches.select(F.col("id").alias("batch_id"), F.col("code").alias("batch"))
-    lot_rows = batch_stock(t, settings).filter(F.col("on_hand") != 0).join(lots, "batch_id").join(F.broadcast(wh), "warehouse_id")
+    lot_rows = batch_stock(t, settings).filter(F.col("on_hand") != 0).join(lots, "batch_id").join(wh, "warehouse_id")
     batches = nest(
         lot_rows, ["item_id"], [*_nulls_last(F.col("expires_on")), F.col("batch"), F.col("warehouse")],
         [F.col("batch"), F.col("warehouse"), F.col("on_hand"), F.col("expires_on")], "batches",
@@ -202,7 +202,7 @@ def production_sheets(t: Tables, settings: Settings = Settings()) -> DataFrame:
     out = (
         runs.select(F.col("id").alias("production_order_id"), "code", "item_id", "warehouse_id", "due_on",
                     qty(F.col("planned_qty") - F.col("completed_qty")).alias("remaining"))
-        .join(items, "item_id").join(F.broadcast(wh), "warehouse_id")
+        .join(items, "item_id").join(wh, "warehouse_id")
         .join(components, "production_order_id", "left").join(lot_rows, "production_order_id", "left")
     )
     return out.select(
