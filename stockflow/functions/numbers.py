@@ -7,11 +7,19 @@ that a quotient is rounded once, never twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` written into the plan once. Spark otherwise repeats
+    it wherever ``use`` names it, and nested repeats grow until they no longer compile."""
+    return F.transform(F.array(value), use)[0]
+
+
 def dec(col, precision: int, scale: int) -> Column:
     """Round half away from zero to ``scale`` places."""
     c = F.col(col) if isinstance(col, str) else col
@@ -52,11 +60,14 @@ def ratio_4dp(numerator, denominator) -> Column:
     """numerator / denominator to 4 places, half up; NULL unless the denominator
     is positive. Both have at most 6 places and are divided as whole numbers,
     because a decimal quotient would be rounded twice."""
-    whole = lambda c: (c.cast(T.DecimalType(30, 6)) * F.lit(1_000_000)).cast(T.DecimalType(30, 0))
-    a = (whole(numerator) * F.lit(20_000) + whole(denominator)).cast(T.DecimalType(38, 0))
-    b = (whole(denominator) * F.lit(2)).cast(T.DecimalType(38, 0))
-    quotient = ((a - F.pmod(a, b)) / b).cast(T.DecimalType(30, 0))
-    return F.when(denominator > 0, (quotient / F.lit(10_000)).cast(T.DecimalType(14, 4)))
+    def divide(pair: Column) -> Column:
+        n, d = ((pair[c].cast(T.DecimalType(30, 6)) * F.lit(1_000_000)).cast(T.DecimalType(30, 0)) for c in ("n", "d"))
+        a = (n * F.lit(20_000) + d).cast(T.DecimalType(38, 0))
+        b = (d * F.lit(2)).cast(T.DecimalType(38, 0))
+        quotient = ((a - F.pmod(a, b)) / b).cast(T.DecimalType(30, 0))
+        return F.when(pair["d"] > 0, (quotient / F.lit(10_000)).cast(T.DecimalType(14, 4)))
+
+    return once(F.struct(numerator.alias("n"), denominator.alias("d")), divide)
 
 
 def in_multiples(gap: Column, multiple: Column) -> Column:

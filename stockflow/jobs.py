@@ -18,6 +18,7 @@ from stockflow.operators import dispatch as _dispatch
 from stockflow.operators import imports as _imports
 from stockflow.operators import lineage as _lineage
 from stockflow.operators import matching as _matching
+from stockflow.operators import migration as _migration
 from stockflow.operators import postings as _postings
 from stockflow.operators import production as _production
 from stockflow.operators import relations, reports
@@ -296,6 +297,7 @@ def resolve_refs(spark: SparkSession, path: str) -> DataFrame:
 # --- exports from the previous system --------------------------------------------
 
 IMPORT_DATE_ORDER = "dmy"
+IMPORT_WAREHOUSE = "HAM"  # where rows without a warehouse belong
 
 
 def _parsed(spark: SparkSession, path: str):
@@ -355,6 +357,13 @@ def import_bundle(spark: SparkSession, path: str, settings: Settings = DEFAULT)
     return _imports.import_bundle(t, t.export_files, IMPORT_DATE_ORDER, settings).counts
 
 
+def load_bundles(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Load the prepared migration bundles; new rows, the manifest and errors go to a new folder."""
+    files = read_table(spark, path, "migration_files")
+    return _migration.load_bundles(load_tables(spark, path), files, _stream.run_folder(spark, "migration"),
+                                   IMPORT_DATE_ORDER, settings, IMPORT_WAREHOUSE)
+
+
 # --- streaming -------------------------------------------------------------------
 
 
