@@ -12,7 +12,7 @@ fan-out join never multiplies the large tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.numbers import money, percent_1dp, qty, zero
@@ -68,9 +68,7 @@ def stock_balances(t: Tables) -> DataFrame:
     several of them deduplicates and scans the movement feed once (Spark
     reuses the identical exchange) and later joins meet pre-aggregated rows.
     """
-    return t.ledger.groupBy("item_id", "warehouse_id", "batch_id").agg(
-        F.sum("quantity").cast("decimal(24,3)").alias("balance")
-    )
+    return t.balances
 
 
 def stock_position(t: Tables, settings: Settings = Settings()) -> DataFrame:
@@ -205,18 +203,33 @@ def order_summary(t: Tables) -> DataFrame:
     return order_money(t).join(last, "order_id")
 
 
-def orders_with_summary(t: Tables) -> DataFrame:
-    """Order headers joined with :func:`order_summary` and partner and warehouse codes."""
+def some_orders(t: Tables, wanted: Column) -> Tables:
+    """The tables with only the wanted orders and their lines, so that sums over
+    lines start from the lines they need."""
+    orders = t.trade_orders.filter(wanted)
+    lines = t.order_lines.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    return t.replace(trade_orders=orders, order_lines=lines)
+
+
+def orders_with_parties(t: Tables) -> DataFrame:
+    """Order headers with their partner's code and name and their warehouse's code."""
     partners = t.partners.select(
         F.col("id").alias("partner_id"), F.col("code").alias("partner_code"), F.col("name").alias("partner")
     )
     warehouses = t.warehouses.select(F.col("id").alias("warehouse_id"), F.col("code").alias("warehouse"))
-    return (
-        t.trade_orders.withColumnRenamed("id", "order_id")
-        .join(order_summary(t), "order_id")
-        .join(partners, "partner_id")
-        .join(warehouses, "warehouse_id")
-    )
+    return t.trade_orders.withColumnRenamed("id", "order_id").join(partners, "partner_id").join(warehouses, "warehouse_id")
+
+
+def orders_with_money(t: Tables, wanted: Column) -> DataFrame:
+    """The wanted orders with partner, warehouse and the figures of :func:`order_money`."""
+    t = some_orders(t, wanted)
+    return orders_with_parties(t).join(order_money(t), "order_id")
+
+
+def orders_with_summary(t: Tables, wanted: Column) -> DataFrame:
+    """The wanted orders with partner, warehouse and the figures of :func:`order_summary`."""
+    t = some_orders(t, wanted)
+    return orders_with_parties(t).join(order_summary(t), "order_id")
 
 
 def customer_exposure(t: Tables, settings: Settings = Settings()) -> DataFrame:

@@ -21,6 +21,7 @@ from stockflow.operators.relations import (
     component_needs,
     customer_exposure,
     last_note_at,
+    orders_with_money,
     orders_with_summary,
     stock_balances,
     stock_position,
@@ -116,7 +117,7 @@ def bom_costs(t: Tables) -> DataFrame:
 def quote_list(t: Tables) -> DataFrame:
     """All quotes with partner, status, dates, total, margin and last activity date."""
     return (
-        orders_with_summary(t).filter(F.col("kind") == "quote")
+        orders_with_summary(t, F.col("kind") == "quote")
         .select(
             "code", "partner", "status", "due_on", "valid_until", "total", "margin_pct",
             F.to_date("last_activity").alias("last_activity"),
@@ -128,7 +129,7 @@ def quote_list(t: Tables) -> DataFrame:
 def sales_order_list(t: Tables) -> DataFrame:
     """All sales orders with warehouse, status, approval, total, remaining value and margin."""
     return (
-        orders_with_summary(t).filter(F.col("kind") == "sales")
+        orders_with_money(t, F.col("kind") == "sales")
         .select(
             "code", "partner", "warehouse", "status", "approval", "due_on", "reference", "total",
             "remaining_value", "margin_pct",
@@ -140,7 +141,7 @@ def sales_order_list(t: Tables) -> DataFrame:
 def purchase_order_list(t: Tables) -> DataFrame:
     """All purchase orders with supplier, warehouse, status, total and remaining value."""
     return (
-        orders_with_summary(t).filter(F.col("kind") == "purchase")
+        orders_with_money(t, F.col("kind") == "purchase")
         .select(
             "code", F.col("partner").alias("supplier"), "warehouse", "status", "due_on", "reference", "total",
             "remaining_value",
@@ -439,8 +440,7 @@ def supplier_chase(t: Tables, settings: Settings = Settings(), days: int = 7) ->
     """Open purchase orders due within ``days`` or overdue, with days late."""
     today = F.lit(settings.today)
     return (
-        orders_with_summary(t)
-        .filter((F.col("kind") == "purchase") & (F.col("status") == "open") & (F.col("due_on") <= F.date_add(today, days)))
+        orders_with_money(t, (F.col("kind") == "purchase") & (F.col("status") == "open") & (F.col("due_on") <= F.date_add(today, days)))
         .select(
             "code", F.col("partner").alias("supplier"), "warehouse", "due_on", "remaining_value",
             F.greatest(F.datediff(today, "due_on"), F.lit(0)).alias("days_late"),
@@ -461,11 +461,9 @@ def _orders_with_activity(t: Tables) -> DataFrame:
 def _follow_up_quotes(t: Tables, settings: Settings, quiet: int, days: int, money: bool = True) -> DataFrame:
     today = F.lit(settings.today)
     quiet_since = F.lit(settings.as_of - dt.timedelta(days=quiet))
-    source = orders_with_summary(t) if money else _orders_with_activity(t)
-    return source.filter(
-        (F.col("kind") == "quote") & (F.col("status") == "open")
-        & ((F.col("last_activity") < quiet_since) | (F.col("valid_until") <= F.date_add(today, days)))
-    )
+    open_quotes = (F.col("kind") == "quote") & (F.col("status") == "open")
+    source = orders_with_summary(t, open_quotes) if money else _orders_with_activity(t).filter(open_quotes)
+    return source.filter((F.col("last_activity") < quiet_since) | (F.col("valid_until") <= F.date_add(today, days)))
 
 
 def quote_follow_up(t: Tables, settings: Settings = Settings(), quiet: int = 5, days: int = 7) -> DataFrame:
@@ -487,7 +485,7 @@ def quote_follow_up(t: Tables, settings: Settings = Settings(), quiet: int = 5,
 def approval_queue(t: Tables) -> DataFrame:
     """Orders waiting for approval, whatever their status."""
     return (
-        orders_with_summary(t).filter(F.col("approval") == "pending")
+        orders_with_money(t, F.col("approval") == "pending")
         .select("code", "partner", "total", "margin_pct", "approval_note", "due_on")
         .orderBy("due_on", "code")
     )
@@ -550,7 +548,7 @@ def payables_report(t: Tables, settings: Settings = Settings()) -> DataFrame:
 
 def customer_margins(t: Tables) -> DataFrame:
     """Sales margin by customer name (namesakes merge), drafts included, cancelled excluded."""
-    sales = orders_with_summary(t).filter((F.col("kind") == "sales") & (F.col("status") != "cancelled"))
+    sales = orders_with_money(t, (F.col("kind") == "sales") & (F.col("status") != "cancelled"))
     return (
         sales.groupBy(F.col("partner").alias("customer"))
         .agg(

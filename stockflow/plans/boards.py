@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.operators import reports
-from stockflow.operators.relations import LIVE_RUN, orders_with_summary
+from stockflow.operators.relations import LIVE_RUN, orders_with_parties
 from stockflow.settings import Settings
 from stockflow.sources.tables import Tables
 
@@ -32,7 +32,7 @@ def week_board(t: Tables, settings: Settings = Settings(), days: int = 30) -> di
     """A dated attention list, the ship plan and items projected below their reorder point."""
     t = t.pinned()
     today = F.lit(settings.today)
-    orders = orders_with_summary(t)
+    orders = orders_with_parties(t)
     overdue = orders.filter(
         F.col("kind").isin("sales", "purchase") & (F.col("status") == "open") & (F.col("due_on") < today)
     ).select(F.lit("order").alias("record"), "code", F.lit("overdue").alias("reason"), F.col("due_on").alias("date"))

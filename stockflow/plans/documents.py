@@ -15,7 +15,7 @@ from stockflow.functions.numbers import money, qty, zero
 from stockflow.operators.relations import (
     batch_stock,
     order_money,
-    orders_with_summary,
+    orders_with_money,
     stock_position,
 )
 from stockflow.operators.reports import age_bucket, can_make
@@ -265,7 +265,7 @@ def order_letters(t: Tables, settings: Settings = Settings()) -> DataFrame:
         ((F.col("kind") == "quote") & F.col("status").isin("draft", "open"))
         | (F.col("kind").isin("sales", "purchase") & (F.col("status") == "open"))
     )
-    orders = orders_with_summary(t).filter(wanted)
+    orders = orders_with_money(t, wanted)
     items = t.products.select(F.col("id").alias("item_id"), F.col("code").alias("item"), "name")
     lines = nest(
         t.order_lines.join(orders.select("order_id"), "order_id", "left_semi").join(items, "item_id"),

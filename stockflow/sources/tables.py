@@ -142,14 +142,22 @@ class Tables:
         bundle.__dict__["ledger"] = ledger
         return bundle
 
-    def pinned(self, columns: list[str] | None = None) -> "Tables":
-        """A bundle whose ledger (or the listed ledger columns) is materialised
-        once in the checkpoint folder, so several steps read one consistent
-        stock position without repeating the event-key shuffle."""
+    @cached_property
+    def balances(self) -> DataFrame:
+        """Ledger balance per (item, warehouse, lot); lot is NULL for products without lots."""
+        return self.ledger.groupBy("item_id", "warehouse_id", "batch_id").agg(
+            F.sum("quantity").cast("decimal(24,3)").alias("balance")
+        )
+
+    def pinned(self) -> "Tables":
+        """A bundle whose stock balances are materialised once in the checkpoint
+        folder, so several reports share one stock position without reading the
+        movement feed again. The ledger itself is not written."""
         from stockflow.session import cut_lineage
 
-        ledger = self.ledger if columns is None else self.ledger.select(*columns)
-        return self.with_ledger(cut_lineage(ledger))
+        bundle = replace(self)
+        bundle.__dict__.update(ledger=self.ledger, balances=cut_lineage(self.balances))
+        return bundle
 
     def replace(self, **changes: DataFrame) -> "Tables":
         """A new bundle with some tables swapped (nothing changes in place)."""
