@@ -88,9 +88,9 @@ def letter_words(docs: DataFrame, *keep: Column, text_col: str) -> DataFrame:
     return docs.select(*keep, F.explode(F.split(F.lower(F.col(text_col)), r"[^\p{L}]+")).alias("word")).filter("word <> ''")
 
 
-def common_words(docs: DataFrame, languages: list[str], text_col: str, lang_col: str, top: int) -> DataFrame:
+def common_words(docs: DataFrame, text_col: str, lang_col: str, top: int) -> DataFrame:
     """(lang, word, share): the ``top`` most frequent words of each language, counted over all its documents."""
-    known = docs.filter(F.col(lang_col).isin(languages))
+    known = docs.filter(F.col(lang_col).isNotNull())
     counted = letter_words(known, F.col(lang_col).cast("string").alias("lang"), text_col=text_col).groupBy("lang", "word").agg(F.count("*").alias("n"))
     counted = cut_lineage(counted.filter("n > 1"))
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
@@ -106,17 +106,17 @@ def part(p: Column, q: Column) -> Column:
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  top: int = 40, max_languages: int = 64, min_words: int = 50, max_class_distance: float = 0.25,
+                  top: int = 40, min_words: int = 50, max_class_distance: float = 0.25,
                   max_word_distance: float = 0.6) -> DataFrame:
     """One row per document: ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``class_distance``,
     ``word_distance`` and ``kept``.
 
     ``base_failed``: fewer than 10 words, or more than a fifth of the words in
-    repeated five-word windows. The distances are those to the nearest of the
-    ``max_languages`` largest languages; a document of ``min_words`` words or
-    more is dropped when either is above its limit. ``lang`` only groups the
-    documents that the references are gathered from.
+    repeated five-word windows. The distances are those to the nearest of all
+    languages; a document of ``min_words`` words or more is dropped when either
+    is above its limit. ``lang`` only groups the documents that the references
+    are gathered from. Only one short row for each language passes the driver.
 
     A null text is empty and fails. Rows that share an id are compared by their
     words together. Without any labelled document all distances are null and
@@ -124,14 +124,11 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     columns are not read.
     """
     facts = cut_lineage(text_statistics(docs, id_col, text_col, lang_col))
-    sums = facts.filter("lang is not null").groupBy("lang").agg(F.count("*").alias("docs"), *[F.sum(c).alias(c) for c in [*CLASSES, "chars"]])
-    largest = sums.filter("chars > 0").orderBy(F.desc("docs"), "lang").limit(max_languages).collect()
-    languages = [r["lang"] for r in largest]
-    # At most top * max_languages words, each with its share in every language.
-    references = cut_lineage(common_words(docs, languages, text_col, lang_col, top)).groupBy("word")
-    references = F.broadcast(cut_lineage(references.agg(F.array(*[
-        F.sum(F.when(F.col("lang") == lang, F.col("share")).otherwise(0.0)) for lang in languages]).cast("array<double>").alias("shares"))))
-    covered = references.agg(*[F.coalesce(F.sum(F.get("shares", F.lit(i))), F.lit(0.0)) for i in range(len(languages))]).first() if languages else []
+    sums = facts.filter("lang is not null").groupBy("lang").agg(*[F.sum(c).alias(c) for c in [*CLASSES, "chars"]]).filter("chars > 0")
+    common = cut_lineage(common_words(docs, text_col, lang_col, top))
+    languages = sums.join(common.groupBy("lang").agg(F.sum("share").alias("covered")), "lang", "left").orderBy("lang").collect()
+    # At most `top` words of each language, with their share in every language that has them among its own.
+    references = F.broadcast(cut_lineage(common.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("lang", "share"))).alias("shares"))))
 
     spoken = letter_words(docs, F.col(id_col).alias("id"), text_col=text_col)
     heard = (spoken.join(references, "word", "left").groupBy("id", F.when(F.col("shares").isNotNull(), F.col("word")).alias("word"))
@@ -139,25 +136,31 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
              .groupBy(F.col("id").alias("heard_id")).agg(F.sum("n").alias("total"), F.collect_list(F.when(F.col("shares").isNotNull(), F.struct("n", "shares"))).alias("common")))
     joined = facts.join(heard, F.col("id").eqNullSafe(F.col("heard_id")), "left")
 
-    def class_distance(row) -> Column:
-        bins = [part(F.col(c) / F.col("chars"), F.lit(row[c] / row["chars"])) for c in CLASSES]
-        rest = part(1 - sum(F.col(c) for c in CLASSES) / F.col("chars"), F.lit(1 - sum(row[c] for c in CLASSES) / row["chars"]))
+    def histogram(row) -> Column:
+        shares = {c: row[c] / row["chars"] for c in CLASSES}
+        values = {**shares, "other": 1 - sum(shares.values()), "covered": row["covered"] or 0.0}
+        return F.struct(F.lit(row["lang"]).alias("lang"), *[F.lit(float(v)).alias(k) for k, v in values.items()])
+
+    def class_distance(language: Column) -> Column:
+        bins = [part(F.col(c) / F.col("chars"), language[c]) for c in CLASSES]
+        rest = part(1 - sum(F.col(c) for c in CLASSES) / F.col("chars"), language["other"])
         return F.sqrt(F.greatest(sum(bins, rest), F.lit(0.0)))
 
-    def word_distance(i: int) -> Column:
-        p, q = lambda x: x["n"] / F.col("total"), lambda x: F.get(x["shares"], F.lit(i))
-        total = lambda of: F.aggregate("common", F.lit(0.0), lambda acc, x: acc + of(x))
-        known = lambda x: q(x) > 0
-        matched = total(lambda x: F.when(known(x), part(p(x), q(x)) - q(x) / 2).otherwise(0.0))  # words not met add q / 2
-        rest = part(F.greatest(1 - total(lambda x: F.when(known(x), p(x)).otherwise(0.0)), F.lit(0.0)), F.lit(max(0.0, 1 - covered[i])))
-        return F.sqrt(F.greatest(matched + covered[i] / 2 + rest, F.lit(0.0)))
+    def word_distance(language: Column) -> Column:
+        p, q = lambda x: x["n"] / F.col("total"), lambda x: x["shares"][language["lang"]]
+        total = lambda of: F.aggregate("common", F.lit(0.0), lambda acc, x: acc + F.coalesce(of(x), F.lit(0.0)))
+        matched = total(lambda x: part(p(x), q(x)) - q(x) / 2)  # words not met add q / 2
+        mine = total(lambda x: F.when(q(x).isNotNull(), p(x)))
+        rest = part(F.greatest(1 - mine, F.lit(0.0)), F.greatest(1 - language["covered"], F.lit(0.0)))
+        return F.sqrt(F.greatest(matched + language["covered"] / 2 + rest, F.lit(0.0)))
 
-    nearest = lambda distances: F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
+    listed = F.array(*[histogram(row) for row in languages])
+    nearest = lambda distance: F.array_min(F.transform(listed, distance)) if languages else F.lit(None).cast("double")
     long_enough = F.col("n_words") >= min_words
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     judged = joined.withColumns({
-        "class_distance": F.when(F.col("chars") > 0, nearest([class_distance(r) for r in largest])),
-        "word_distance": F.when(F.col("total") > 0, nearest([word_distance(i) for i in range(len(languages))])),
+        "class_distance": F.when(F.col("chars") > 0, nearest(class_distance)),
+        "word_distance": F.when(F.col("total") > 0, nearest(word_distance)),
         "base_failed": failed})
     # Text without a single run of letters is as far from any language as can be.
     near = (F.col("class_distance") <= max_class_distance) & (F.coalesce("word_distance", F.lit(1.0)) <= max_word_distance)

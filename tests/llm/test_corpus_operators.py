@@ -171,6 +171,14 @@ def test_quality_rules_count_repeated_windows(spark, odd):
     assert not got[0, 0].kept and got[0, 0].base_failed
 
 
+def test_every_language_has_a_reference(spark):
+    """Seventy made-up languages with words of their own: each document is near its own one."""
+    letters = "abcdefghij"
+    rows = [(i, " ".join(f"{letters[i // 10]}{letters[i % 10]}{letters[k % 7]}" for k in range(60 + i)), f"language {i}") for i in range(70)]
+    got = divergence.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len(got) == 70 and max(r.word_distance for r in got) < 0.01 and max(r.class_distance for r in got) < 0.01
+
+
 def test_languages_and_quality_on_held_out_documents(spark, sf001):
     found = queries.document_languages(spark, sf001).join(queries.table(spark, sf001, "documents"), "doc_id").filter("held_out and lang is not null")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
