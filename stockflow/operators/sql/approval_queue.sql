@@ -10,10 +10,10 @@ s AS (
          CAST(coalesce(v.rv, 0) AS DECIMAL(14,2)) AS remaining_value,
          CAST(coalesce(v.cv, 0) AS DECIMAL(14,2)) AS completed_value,
          CAST(coalesce(v.cm, 0) AS DECIMAL(14,2)) AS completed_margin,
-         CASE WHEN v.t > 0 THEN CAST(
+         CASE WHEN v.t > 0 THEN greatest(-99999.9, least(99999.9, CAST(
            (CASE WHEN v.m < 0 THEN -1 ELSE 1 END)
            * ((2000 * abs(CAST(round(v.m * 10000000) AS HUGEINT)) + CAST(round(v.t * 10000000) AS HUGEINT))
-              // (2 * CAST(round(v.t * 10000000) AS HUGEINT))) AS DECIMAL(18,0)) / 10
+              // (2 * CAST(round(v.t * 10000000) AS HUGEINT))) AS DECIMAL(18,0)) / 10))
          END::DECIMAL(6,1) AS margin_pct,
          greatest(o.updated_at, coalesce(act.last_note, o.updated_at)) AS last_activity
   FROM trade_orders o JOIN partners pt ON pt.id = o.partner_id JOIN warehouses w ON w.id = o.warehouse_id
