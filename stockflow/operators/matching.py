@@ -23,12 +23,11 @@ from stockflow.sources.tables import Tables
 
 def _fragments(text: Column, lengths: list[int]) -> Column:
     """Every substring of ``text`` whose length is one of ``lengths``."""
-    parts = [
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(text) - F.lit(n - 1), F.lit(1))), lambda s, n=n: F.substring(text, s, n)
-        )
-        for n in lengths
-    ]
+    def of_length(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - F.lit(n - 1), F.lit(1)))
+        return F.transform(starts, lambda s: F.substring(text, s, F.lit(n)))
+
+    parts = [of_length(n) for n in lengths]
     return F.filter(F.flatten(F.array(*parts)), lambda x: F.length(x) > 0) if parts else F.array().cast("array<string>")
 
 
@@ -39,6 +38,12 @@ def _prefixes(text: Column, lengths: list[int]) -> Column:
     ) if lengths else F.array().cast("array<string>")
 
 
+def _spread(records: DataFrame) -> DataFrame:
+    """``records`` for a join that shuffles them. Spark judges a table by its files, which
+    say nothing of the fragments made from it, and might copy them all to every machine."""
+    return records.hint("merge")
+
+
 def resolve(refs: DataFrame, records: DataFrame, has_name: bool = False) -> DataFrame:
     """Resolve distinct ``refs.value`` against ``records[id, code, name?]``.
 
@@ -48,49 +53,35 @@ def resolve(refs: DataFrame, records: DataFrame, has_name: bool = False) -> Data
     values = refs.select("value").distinct().filter(F.col("value").isNotNull())
     lv = values.withColumn("lv", F.lower("value"))
     recs = records.select("id", F.lower("code").alias("lcode"), *(["name"] if has_name else []))
-    by_code = lv.join(recs, F.col("lv") == F.col("lcode")).select("value", "id")
-    by_id = values.join(records.select("id", F.col("id").cast("string").alias("value")), "value").select("value", "id")
-    exact = by_code.unionByName(by_id).distinct()
-    exact_n = exact.groupBy("value").agg(F.count("*").alias("n_exact"), F.sort_array(F.collect_list("id")).alias("exact_ids"))
+    by_code = lv.join(_spread(recs.withColumnRenamed("lcode", "lv")), "lv").select("value", "id")
+    by_id = values.join(_spread(records.select("id", F.col("id").cast("string").alias("value"))), "value").select("value", "id")
+    exact = by_code.unionByName(by_id)
 
     # Only values without an exact match need partial matching, and only
     # fragments as long as one of those values can match them.
-    open_values = lv.join(exact_n, "value", "left_anti").filter(F.col("value") != "")
+    open_values = lv.join(_spread(exact), "value", "left_anti").filter(F.col("value") != "")
     lengths = sorted(
         r[0] for r in open_values.select(F.length("value")).distinct().collect() if r[0] > 0
     )
     frag_source = F.lower("name") if has_name else F.col("lcode")
     frags = recs.select("id", F.explode(F.array_distinct(_fragments(frag_source, lengths))).alias("lv"))
-    partial = [open_values.join(frags, "lv").select("value", "id")]
+    partial = open_values.join(_spread(frags), "lv").select("value", "id")
     if has_name:
         code_pre = recs.select("id", F.explode(F.array_distinct(_prefixes(F.col("lcode"), lengths))).alias("lv"))
-        partial.append(open_values.join(code_pre, "lv").select("value", "id"))
+        partial = partial.unionByName(open_values.join(_spread(code_pre), "lv").select("value", "id"))
     id_pre = records.select("id", F.explode(_prefixes(F.col("id").cast("string"), lengths)).alias("value"))
-    partial.append(open_values.select("value").join(id_pre, "value").select("value", "id"))
-    cands = partial[0]
-    for p in partial[1:]:
-        cands = cands.unionByName(p)
-    part_n = (
-        cands.distinct().groupBy("value")
-        .agg(F.count("*").alias("n_part"), F.sort_array(F.collect_list("id")).alias("part_ids"))
-    )
-    out = values.join(exact_n, "value", "left").join(part_n, "value", "left")
-    n_exact = F.coalesce("n_exact", F.lit(0))
-    n_part = F.coalesce("n_part", F.lit(0))
-    blank = F.col("value") == ""
-    status = (
-        F.when(blank, "no_match").when(n_exact == 1, "matched").when(n_exact >= 2, "ambiguous")
-        .when(n_part == 1, "matched").when(n_part == 0, "no_match").otherwise("ambiguous")
-    )
-    matched = F.when(~blank & (n_exact == 1), F.col("exact_ids")[0]).when(
-        ~blank & (n_exact == 0) & (n_part == 1), F.col("part_ids")[0]
-    )
-    empty = F.array().cast("array<bigint>")
-    candidates = (
-        F.when(blank, empty).when(n_exact >= 2, F.col("exact_ids"))
-        .when((n_exact == 0) & (n_part >= 2), F.col("part_ids")).otherwise(empty)
+    partial = partial.unionByName(open_values.select("value").join(_spread(id_pre), "value").select("value", "id"))
+
+    # A value has exact matches or partial ones, never both.
+    hits = exact.unionByName(partial).filter(F.col("value") != "")
+    found = values.withColumn("id", F.lit(None).cast("bigint")).unionByName(hits).groupBy("value").agg(
+        F.sort_array(F.collect_set("id")).alias("ids"))
+    n = F.size("ids")
+    return found.select(
+        "value", F.when(n == 1, "matched").when(n == 0, "no_match").otherwise("ambiguous").alias("status"),
+        F.when(n == 1, F.col("ids")[0]).cast("bigint").alias("matched_id"),
+        F.when(n > 1, F.col("ids")).otherwise(F.array().cast("array<bigint>")).alias("candidates"),
     )
-    return out.select("value", status.alias("status"), matched.cast("bigint").alias("matched_id"), candidates.alias("candidates"))
 
 
 def resolve_refs(t: Tables, refs: DataFrame, entity: str) -> DataFrame:
