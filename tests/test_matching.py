@@ -1,6 +1,7 @@
 """References resolve without copying the records to every machine."""
 
 from stockflow.operators.matching import resolve_refs
+from stockflow.operators.postings import append_notes
 
 from tests.builders import build
 
@@ -14,3 +15,13 @@ def test_records_are_shuffled_not_broadcast(spark, capsys):
                    "SO-99": ("no_match", None, []), "": ("no_match", None, [])}
     found.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_notes_are_attached_without_broadcasts(spark, capsys):
+    t = build(spark, trade_orders=[{"code": "SO-1"}], production_orders=[{"code": "MO-1", "item_id": 1, "planned_qty": 1}])
+    requests = spark.createDataFrame([("so-1", "seen"), ("mo-1", "seen"), ("x", "seen")], "ref string, note string")
+    found = append_notes(t, requests).outcomes
+    assert {r.ref: (r.record, r.outcome) for r in found.collect()} == {
+        "so-1": ("SO-1", "appended"), "mo-1": ("MO-1", "appended"), "x": (None, "refused:no_match")}
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
