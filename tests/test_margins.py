@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from stockflow.operators.relations import order_summary
+from stockflow.plans.documents import order_detail
 
 from tests.builders import build
 
@@ -22,3 +23,7 @@ def tables(spark):
 
 def test_order_summary_holds_the_margin_of_a_giveaway(tables):
     assert {r.order_id: r.margin_pct for r in order_summary(tables).collect()} == {1: LOWEST, 2: LOWEST}
+
+
+def test_order_detail_holds_the_margin_of_a_giveaway(tables):
+    assert {r.order_id: r.margin_pct for r in order_detail(tables).collect()} == {1: LOWEST, 2: LOWEST}
