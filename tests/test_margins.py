@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from stockflow.operators.relations import order_summary
+from stockflow.operators.reports import quote_list
 from stockflow.plans.documents import order_detail
 
 from tests.builders import build
@@ -27,3 +28,7 @@ def test_order_summary_holds_the_margin_of_a_giveaway(tables):
 
 def test_order_detail_holds_the_margin_of_a_giveaway(tables):
     assert {r.order_id: r.margin_pct for r in order_detail(tables).collect()} == {1: LOWEST, 2: LOWEST}
+
+
+def test_quote_list_holds_the_margin_of_a_giveaway(tables):
+    assert [(r.code, r.margin_pct) for r in quote_list(tables).collect()] == [("QT-2", LOWEST)]
