@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from stockflow.operators.relations import order_summary
-from stockflow.operators.reports import quote_list, sales_order_list
+from stockflow.operators.reports import approval_queue, quote_list, sales_order_list
 from stockflow.plans.documents import order_detail
 
 from tests.builders import build
@@ -36,3 +36,7 @@ def test_quote_list_holds_the_margin_of_a_giveaway(tables):
 
 def test_sales_order_list_holds_the_margin_of_a_giveaway(tables):
     assert [(r.code, r.margin_pct) for r in sales_order_list(tables).collect()] == [("SO-1", LOWEST)]
+
+
+def test_approval_queue_holds_the_margin_of_a_giveaway(tables):
+    assert [(r.code, r.margin_pct) for r in approval_queue(tables).collect()] == [("SO-1", LOWEST)]
