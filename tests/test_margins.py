@@ -6,7 +6,7 @@ import pytest
 
 from stockflow.operators.relations import order_summary
 from stockflow.operators.reports import approval_queue, quote_list, sales_order_list
-from stockflow.plans.boards import money_board
+from stockflow.plans.boards import money_board, month_end
 from stockflow.plans.documents import order_detail
 
 from tests.builders import build
@@ -45,3 +45,7 @@ def test_approval_queue_holds_the_margin_of_a_giveaway(tables):
 
 def test_money_board_holds_the_margin_of_a_giveaway(tables):
     assert [r.margin_pct for r in money_board(tables)["approvals"].collect()] == [LOWEST]
+
+
+def test_month_end_holds_the_margin_of_a_giveaway(tables):
+    assert [r.margin_pct for r in month_end(tables)["approvals"].collect()] == [LOWEST]
