@@ -13,7 +13,7 @@ from stockflow.llm.leaks import find_leaks
 from stockflow.llm.licenses import scan_licenses
 from stockflow.llm.packing import pack_documents
 from stockflow.llm.periodic_runs import collapse_runs
-from stockflow.llm.preference import fit_preferences, sample_preferences, score_quality
+from stockflow.llm.preference import learn_preferences, score_quality
 from stockflow.llm.ranked_search import search_documents
 from stockflow.llm.repeats import remove_repeats
 from stockflow.llm.shingle_join import group_near_duplicates
@@ -59,7 +59,7 @@ def token_counts(spark: SparkSession, path: str) -> DataFrame:
 def document_quality(spark: SparkSession, path: str) -> DataFrame:
     """A quality score for every document, learned from labelled pairs."""
     docs = table(spark, path, "documents")
-    model = fit_preferences(*sample_preferences(docs, table(spark, path, "labels").filter(~held_out())))
+    model = learn_preferences(docs, table(spark, path, "labels").filter(~held_out()))
     scored = score_quality(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
