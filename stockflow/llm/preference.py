@@ -165,7 +165,10 @@ def learn_preferences(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
             yield pa.RecordBatch.from_arrays([pa.array((np.vstack(pair) - mean) / scale @ weights)], ["strength"])
 
     each = groups.select("preferred", "rejected").mapInArrow(strengths, "strength double")
-    threshold = each.agg(F.percentile_approx("strength", float(found[1] / n), 100_000)).first()[0]
+    share = float(found[1] / n)
+    below = each.agg(F.percentile_approx("strength", share, 100_000)).first()[0]
+    above = each.filter(F.col("strength") > below).agg(F.min("strength")).first()[0]
+    threshold = below if above is None else below + (above - below) * (1 - share)
     return PreferenceModel(mean, scale, weights, threshold, at_threshold)
 
 
