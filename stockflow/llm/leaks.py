@@ -13,16 +13,16 @@ the item's answer.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.batches import in_parts
-from stockflow.session import cut_lineage
 
 WORD = re.compile(r"\w+")
 WINDOW, STRIDE = 48, 24
@@ -31,19 +31,31 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
-
-
-def common_length(item: list[str], passage: list[str]) -> int:
-    """Length of the longest common subsequence, one bit per word of the item."""
-    places: dict[str, int] = {}
+    """All ``WORD`` of a text in lower case. Blanking out the few different characters
+    that stand between words takes a third of the time of a regular expression."""
+    text = (text or "").lower()
+    for character in set(text):
+        if not (character.isalnum() or character == "_"):
+            text = text.replace(character, " ")
+    return text.split()
+
+
+def places_of(item: list) -> dict:
+    """Where each word stands in an item, as the bits of a number."""
+    places: dict = {}
     for i, word in enumerate(item):
         places[word] = places.get(word, 0) | 1 << i
-    everywhere = state = (1 << len(item)) - 1
-    for word in passage:
-        met = state & places.get(word, 0)
-        state = ((state + met) | (state - met)) & everywhere
-    return len(item) - state.bit_count()
+    return places
+
+
+def common_length(length: int, met: list[int]) -> int:
+    """Length of the longest common subsequence of an item of ``length`` words and a
+    passage, given the places in the item of each passage word that the item holds."""
+    everywhere = state = (1 << length) - 1
+    for places in met:
+        both = state & places
+        state = ((state + both) | (state - both)) & everywhere
+    return length - state.bit_count()
 
 
 @dataclass(frozen=True)
@@ -53,15 +65,19 @@ class Item:
     answer: frozenset
 
 
-def window_sums(ids: np.ndarray, n_words: int, weights: np.ndarray) -> np.ndarray:
-    """For each window of a text of ``n_words`` words, the sum of its known words'
-    (``ids`` >= 0) rows of ``weights``. Windows overlap by half, so each half is summed once."""
-    halves = np.zeros((max(0, -(-(n_words - WINDOW) // STRIDE)) + 2, weights.shape[1]), np.float32)
-    at = np.flatnonzero(ids >= 0)
-    half = at // STRIDE
-    starts = np.flatnonzero(np.diff(half, prepend=-1))
-    if len(starts):
-        halves[half[starts]] = np.add.reduceat(weights[ids[at]], starts, axis=0)
+def window_sums(ids: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each window of a text, the sum of its known words' (``ids`` >= 0) rows of
+    ``weights``. Windows overlap by half, so each half is summed once."""
+    halves = np.zeros((max(0, -(-(len(ids) - WINDOW) // STRIDE)) + 2, weights.shape[1]), np.float32)
+    for first in range(0, len(halves), 20):  # a few halves share many words, whose rows are then read once
+        part = ids[first * STRIDE : (first + 20) * STRIDE]
+        at = np.flatnonzero(part >= 0)
+        there = np.zeros(len(weights), bool)
+        there[part[at]] = True
+        words, column = np.flatnonzero(there), there.cumsum()
+        height = min(20, len(halves) - first)
+        counts = np.bincount(at // STRIDE * len(words) + column[part[at]] - 1, minlength=height * len(words))
+        halves[first : first + height] = counts.reshape(height, -1).astype(np.float32) @ weights[words] if len(words) else 0
     return halves[:-1] + halves[1:]
 
 
@@ -100,6 +116,27 @@ class RunIndex:
         return found
 
 
+def likely_starts(ids: np.ndarray, first: np.ndarray, item: np.ndarray, last_place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``item`` would begin for each window (from word ``first`` on) that lies near it:
+    the start that most shared words agree on, give or take three words. Also whether
+    window and item share a word at all. ``last_place`` is item x word, -1 if absent."""
+    longest = int(last_place.max(initial=0)) + 1
+    padded = np.append(ids, np.full(WINDOW, -1))
+    starts, shared = np.zeros(len(first), np.int64), np.zeros(len(first), bool)
+    for part in range(0, len(first), 1024):
+        some = slice(part, part + 1024)
+        place = last_place[item[some, None], padded[first[some, None] + np.arange(WINDOW)]]
+        width = longest + WINDOW + 6
+        row, column = np.nonzero(place >= 0)
+        votes = np.bincount(row * width + column - place[row, column] + longest + 3, minlength=len(place) * width).reshape(-1, width)
+        sums = votes.cumsum(axis=1)
+        around = np.where(votes[:, 4:-3] > 0, sums[:, 7:] - sums[:, :-7], 0)
+        best = around.argmax(axis=1)
+        starts[some] = first[some] + best + 1 - longest
+        shared[some] = around.any(axis=1)
+    return starts, shared
+
+
 @dataclass(frozen=True)
 class LatentSpace:
     """Word weights and the directions that passages are projected on."""
@@ -109,79 +146,87 @@ class LatentSpace:
     directions: np.ndarray  # word x direction
 
 
-def count_texts(docs: DataFrame, words: frozenset, text_col: str = "text") -> tuple[int, dict[str, int]]:
-    """The number of texts, and in how many of them each of ``words`` stands."""
-
-    def counts(batches):
-        found, n = Counter(), 0
-        for batch in in_parts(batches):
-            n += len(batch)
-            for text in batch.column("text").to_pylist():
-                found.update(words.intersection(words_of(text)))
-        yield pa.RecordBatch.from_arrays([pa.array([None, *found], pa.string()), pa.array([n, *found.values()], pa.int64())], ["word", "n"])
+def word_ids(words: list[str], place: dict[str, int]) -> np.ndarray:
+    """The place of each word in the vocabulary, -1 for other words."""
+    return np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
 
-    each = docs.select(F.col(text_col).alias("text")).mapInArrow(counts, "word string, n long")
-    spread = {r["word"]: r["n"] for r in each.groupBy("word").agg(F.sum("n").alias("n")).collect()}
-    return spread.pop(None, 0), spread
 
+def sketch_windows(docs: DataFrame, place: dict[str, int], text_col: str = "text", size: int = 512,
+                   seed: int = 11) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of texts, in how many of them each word of ``place`` stands, and a
+    sketch of all their windows.
 
-def fit_latent_space(docs: DataFrame, items: list[Item], text_col: str = "text", sample_docs: int = 1000, rank: int = 256,
-                     extra: int = 8, rounds: int = 2, item_weight: float = 20.0, seed: int = 11) -> LatentSpace:
-    """Fit on the items and the windows of about ``sample_docs`` documents.
+    The matrix of windows times words is multiplied from the left by a random one
+    that adds each window, with a random sign, to one of ``size`` rows. Products
+    between words stay nearly the same, however many windows there are. Tasks sum
+    their own windows, and the sums of all tasks are added up in pieces.
+    """
+    n_words, piece = len(place), 1 << 16
+    shape = (size, n_words)
 
-    Items weigh ``item_weight`` times as much as a window, so that the
-    directions tell items apart rather than ordinary prose.
+    def partial(batches):
+        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        sketch, spread, n = np.zeros(size * n_words, np.float32), np.zeros(n_words, np.float32), 0
+        for batch in in_parts(batches):
+            n += len(batch)
+            for text in batch.column("text").to_pylist():
+                ids = word_ids(words_of(text), place)
+                at = np.flatnonzero(ids >= 0)
+                if not len(at):
+                    continue
+                known, half = ids[at], at // STRIDE
+                spread[known] += 1  # once, however often a word stands there
+                n_windows = max(0, -(-(len(ids) - WINDOW) // STRIDE)) + 1
+                drawn = random.integers(2 * size, size=n_windows + 2)
+                rows, signs = drawn // 2 * n_words, (drawn % 2 * 2 - 1).astype(np.float32)
+                signs[[0, -1]] = 0  # no window begins before the text or in its last half
+                for window in (half, half + 1):  # the two windows that a word lies in
+                    np.add.at(sketch, rows[window] + known, signs[window])
+        whole = np.concatenate([sketch, spread, np.array([n], np.float32)])
+        for start in range(0, len(whole), piece):
+            yield pa.RecordBatch.from_arrays([pa.array([start]), pa.array([whole[start : start + piece].tobytes()], pa.binary())], ["start", "part"])
+
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for start, part in zip(batch.column("start").to_pylist(), batch.column("part")):
+                values = np.frombuffer(part.as_buffer(), np.float32)
+                sums[start] = sums[start] + values if start in sums else values.astype(np.float64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["start", "part"])
+
+    parts = docs.select(F.col(text_col).alias("text")).mapInArrow(partial, "start long, part binary")
+    summed = parts.repartition("start").mapInArrow(add, "start long, part binary").collect()
+    whole = np.zeros(size * n_words + n_words + 1)
+    for row in summed:
+        values = np.frombuffer(row["part"])
+        whole[row["start"] : row["start"] + len(values)] = values
+    return int(whole[-1]), whole[-1 - n_words : -1], whole[: size * n_words].reshape(shape)
+
+
+def fit_latent_space(docs: DataFrame, items: list[Item], text_col: str = "text", rank: int = 256, item_weight: float = 5.0) -> LatentSpace:
+    """Fit on the items and every window of every document.
+
+    The items together weigh ``item_weight`` times as much as all windows, so that
+    the directions tell items apart rather than ordinary prose.
 
     The vocabulary is the items' words; other words cannot bring a passage
     nearer to an item. The more documents hold a word, the less it weighs, but
     it always weighs something, so that an item of common words has a vector
-    too. Each round of the decomposition is a Spark job that returns one matrix
-    of vocabulary times directions per task, for at most eight tasks.
+    too. Spark reads the documents once and reduces their windows to a sketch,
+    whose size depends on the vocabulary only; the directions come from it.
     """
-    held = frozenset(w for item in items for w in item.words)
-    total, spread = count_texts(docs, held, text_col)
-    share = min(1.0, sample_docs / max(total, 1))
-    chosen = docs.filter(F.pmod(F.xxhash64(*docs.columns), F.lit(1_000_000)) < int(share * 1_000_000) + 1).select(F.col(text_col).alias("text"))
-
-    def windows(batches):
-        for batch in in_parts(batches):
-            found = []
-            for text in batch.column("text").to_pylist():
-                words = words_of(text)
-                found += [sorted(held.intersection(words[i : i + WINDOW])) for i in range(0, max(1, len(words) - STRIDE), STRIDE)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string()))], ["words"])
-
-    passages = cut_lineage(chosen.mapInArrow(windows, "words array<string>"))
-    vocabulary = sorted(held)
-    place = {w: i for i, w in enumerate(vocabulary)}
-    idf = np.array([np.log1p(total / max(spread.get(w, 0), 1)) for w in vocabulary], np.float32)
-    k = min(rank + extra, len(vocabulary))
-
-    listed = docs.sparkSession.createDataFrame([(list(i.words), item_weight) for i in items], "words array<string>, weight double")
-    rows = listed.unionByName(passages.withColumn("weight", F.lit(1.0))).repartition(8)
-
-    def multiply(basis: np.ndarray | None):
-        """The sum over all passages a of a * (a . basis), or of a * noise in the first round."""
-
-        def partial(batches):
-            out, noise = np.zeros((len(vocabulary), k)), np.random.default_rng(seed)
-            for batch in in_parts(batches):
-                for words, weight in zip(batch.column("words").to_pylist(), batch.column("weight").to_pylist()):
-                    at = [place[w] for w in set(words) if w in place]
-                    if at:
-                        side = noise.standard_normal(k) if basis is None else weight * idf[at] @ basis[at]
-                        out[at] += weight * idf[at, None] * side
-            yield pa.RecordBatch.from_arrays([pa.array([out.astype("<f4").tobytes()])], ["part"])
-
-        parts = rows.mapInArrow(partial, "part binary").collect()
-        return sum(np.frombuffer(r["part"], "<f4").reshape(-1, k).astype(np.float64) for r in parts)
-
-    basis = None
-    for _ in range(rounds + 1):
-        basis = np.linalg.qr(multiply(basis))[0]
-    gram = basis.T @ multiply(basis)
-    values, turn = np.linalg.eigh((gram + gram.T) / 2)
-    return LatentSpace(place, idf, (basis @ turn[:, ::-1][:, :rank]).astype(np.float32))
+    place = {w: i for i, w in enumerate(sorted({w for item in items for w in item.words}))}
+    total, spread, windows = sketch_windows(docs, place, text_col)
+    idf = np.log1p(total / np.maximum(spread, 1))
+    windows *= idf
+    listed = np.array([np.bincount([place[w] for w in item.words], minlength=len(place)) for item in items]) * idf
+    background, own = np.square(windows).sum(), np.square(listed).sum()
+    if own and background:
+        listed *= np.sqrt(item_weight * background / own)
+    rows = np.concatenate([windows, listed])
+    values, sides = np.linalg.eigh(rows @ rows.T)
+    best = np.flatnonzero(values > 1e-9 * values[-1])[::-1][:rank]
+    return LatentSpace(place, idf.astype(np.float32), (rows.T @ (sides[:, best] / np.sqrt(values[best]))).astype(np.float32))
 
 
 def search(docs: DataFrame, items: list[Item], space: LatentSpace, near: float, exact: float, loose: float) -> DataFrame:
@@ -189,41 +234,47 @@ def search(docs: DataFrame, items: list[Item], space: LatentSpace, near: float,
     vectors = np.zeros((len(items), space.directions.shape[1]), np.float32)
     limits = np.full(len(items), near, np.float32)
     listed = [np.array([space.place[w] for w in item.words], np.int64) for item in items]
+    last_place = np.full((len(items), len(space.place) + 1), -1, np.int32)  # the last column stands for other words
     for i, at in enumerate(listed):
         v = (space.directions[at] * space.idf[at, None]).sum(0)
         length = max(float(np.linalg.norm(v)), 1e-9)
         vectors[i] = v / length
         # A copy of an item comes as near to it as the share of the item that the directions hold.
         limits[i] *= min(1.0, length / max(float(np.linalg.norm(space.idf[at])), 1e-9))
+        last_place[i, at] = np.arange(len(at))
     # What each word adds to a window's product with each item and, last, to its squared norm.
     weights = np.column_stack([space.idf[:, None] * (space.directions @ vectors.T), space.idf**2]).astype(np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast((items, space.place, weights, limits, RunIndex(listed)))
+    places = [places_of(at.tolist()) for at in listed]
+    shared = docs.sparkSession.sparkContext.broadcast((items, space.place, weights, limits, RunIndex(listed), last_place, places))
+    least = min(exact, loose)
 
-    def leaks_in(words: list[str], items, place, weights, limits, runs):
-        ids = np.fromiter(map(place.get, words, [-1] * len(words)), np.int64, len(words))
-        sums = window_sums(ids, len(words), weights)
+    def leaks_in(words: list[str], items, place, weights, limits, runs, last_place, places):
+        ids = word_ids(words, place)
+        sums = window_sums(ids, weights)
         scores = sums[:, :-1] / np.sqrt(np.maximum(sums[:, -1:], 1e-18))
-        places = {(i, shift): 0.0 for i, shift in runs.find(ids)}
-        for i, shift in places:
-            first, last = max(0, shift // STRIDE - 1), max(0, shift + len(items[i].words)) // STRIDE + 1
-            places[i, shift] = float(scores[first:last, i].max(initial=0.0))
-        for w, i in zip(*np.nonzero(scores >= limits)):
-            item, start = items[i].words, int(w) * STRIDE
-            where = {word: at for at, word in enumerate(item)}
-            shifts = Counter(at - where[words[at]] for at in range(start, min(start + WINDOW, len(words))) if words[at] in where)
-            if not shifts:  # near in the latent space only
-                continue
-            shift = max(shifts, key=lambda s: (sum(shifts[x] for x in range(s - 3, s + 4)), -s))
-            places[int(i), shift] = max(places.get((int(i), shift), 0.0), float(scores[w, i]))
+        verbatim, close = runs.find(ids), {}
+        window, item = np.nonzero(scores >= limits)
+        if len(window):
+            starts, met = likely_starts(ids, window * STRIDE, item, last_place)
+            for i, shift, score in zip(item[met].tolist(), starts[met].tolist(), scores[window[met], item[met]].tolist()):
+                close[i, shift] = max(close.get((i, shift), 0.0), score)
         best: dict[int, tuple] = {}
-        for (i, shift), cosine in places.items():
-            item = items[i].words
-            slack = 3 + len(item) // 8
-            low, high = max(0, shift - slack), max(0, shift + len(item) + slack)
-            passage = words[low:high]
-            covered = common_length(list(item), passage) / len(item)
-            answered = len(items[i].answer.intersection(passage)) >= 0.8 * len(items[i].answer)
+        for i, shift in verbatim | close.keys():
+            length = len(items[i].words)
+            slack = 3 + length // 8
+            low, high = max(0, shift - slack), max(0, shift + length + slack)
+            met = [places[i][word] for word in ids[low:high].tolist() if word in places[i]]
+            if len(met) / length < least:
+                continue
+            covered = common_length(length, met) / length
+            if covered < least:
+                continue
+            answered = len(items[i].answer.intersection(words[low:high])) >= 0.8 * len(items[i].answer)
             if covered >= exact or covered >= loose and answered:
+                cosine = close.get((i, shift), 0.0)
+                if (i, shift) in verbatim:
+                    first, last = max(0, shift // STRIDE - 1), max(0, shift + length) // STRIDE + 1
+                    cosine = max(cosine, float(scores[first:last, i].max(initial=0.0)))
                 best[i] = max(best.get(i, (0.0,)), (covered, min(1.0, cosine), -max(0, shift)))
         return [(items[i].id, -at, len(items[i].words), cosine, covered) for i, (covered, cosine, at) in sorted(best.items())]
 

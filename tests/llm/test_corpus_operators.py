@@ -207,6 +207,18 @@ def test_leaks_are_found_and_clean_documents_left(spark):
     assert leaks.find_leaks(rows, bench.limit(0)).count() == 0
 
 
+def test_the_latent_space_counts_every_window_of_every_document(spark):
+    # Each text has a word of its own in its first half window, and another one after 30 words, so in two windows.
+    texts = [f"a{i} {'other ' * 29}b{i} {'other ' * 40}" for i in range(1500)]
+    docs = spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string").repartition(3)
+    place = {f"{c}{i}": i + 1500 * (c == "b") for c in "ab" for i in range(1500)}
+    total, spread, windows = leaks.sketch_windows(docs, place)
+    assert total == 1502 and (spread == 1).all()
+    assert np.abs(windows[:, :1500]).sum(axis=0).tolist() == [1] * 1500
+    squares = np.square(windows[:, 1500:]).sum(axis=0)  # two windows in one row add up to 2 or cancel out
+    assert set(squares) <= {0, 2, 4} and (squares == 2).mean() > 0.9
+
+
 def test_leaks_into_most_documents_are_found(spark):
     rng = random.Random(4)
     items = [words(rng, 30, 5000) for _ in range(20)]
