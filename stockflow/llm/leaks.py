@@ -13,8 +13,11 @@ the item's answer.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,7 @@ from stockflow.llm.batches import in_parts
 WORD = re.compile(r"\w+")
 WINDOW, STRIDE = 48, 24
 RUN = 3
+GROUP_WORDS = 20_000  # texts are searched together up to this many words
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,15 +73,19 @@ def window_sums(ids: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """For each window of a text, the sum of its known words' (``ids`` >= 0) rows of
     ``weights``. Windows overlap by half, so each half is summed once."""
     halves = np.zeros((max(0, -(-(len(ids) - WINDOW) // STRIDE)) + 2, weights.shape[1]), np.float32)
+    there, column = np.zeros(len(weights), bool), np.zeros(len(weights), np.int64)
     for first in range(0, len(halves), 20):  # a few halves share many words, whose rows are then read once
         part = ids[first * STRIDE : (first + 20) * STRIDE]
         at = np.flatnonzero(part >= 0)
-        there = np.zeros(len(weights), bool)
+        if not len(at):
+            continue
         there[part[at]] = True
-        words, column = np.flatnonzero(there), there.cumsum()
+        words = np.flatnonzero(there)
+        there[words] = False
+        column[words] = np.arange(len(words))
         height = min(20, len(halves) - first)
-        counts = np.bincount(at // STRIDE * len(words) + column[part[at]] - 1, minlength=height * len(words))
-        halves[first : first + height] = counts.reshape(height, -1).astype(np.float32) @ weights[words] if len(words) else 0
+        counts = np.bincount(at // STRIDE * len(words) + column[part[at]], minlength=height * len(words))
+        halves[first : first + height] = counts.reshape(height, -1).astype(np.float32) @ weights[words]
     return halves[:-1] + halves[1:]
 
 
@@ -105,15 +113,14 @@ class RunIndex:
             self.seen[size] = np.zeros(1 << 20, bool)
             self.seen[size][np.fromiter(places, np.uint64, len(places)) >> np.uint64(44)] = True
 
-    def find(self, ids: np.ndarray) -> set[tuple[int, int]]:
-        """(item, where the item would begin) for each run of an item in a text."""
-        found = set()
+    def find(self, ids: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """For each run of an item in a text: where it stands, the item, and where the item would begin."""
         for size, places in self.places.items():
             keys = run_keys(ids, size)
             at = np.flatnonzero(self.seen[size][keys >> np.uint64(44)])
             for start, key in zip(at.tolist(), keys[at].tolist()):
-                found.update((i, start - offset) for i, offset in places.get(key, ()))
-        return found
+                for i, offset in places.get(key, ()):
+                    yield start, i, start - offset
 
 
 def likely_starts(ids: np.ndarray, first: np.ndarray, item: np.ndarray, last_place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -248,48 +255,60 @@ def search(docs: DataFrame, items: list[Item], space: LatentSpace, near: float,
     shared = docs.sparkSession.sparkContext.broadcast((items, space.place, weights, limits, RunIndex(listed), last_place, places))
     least = min(exact, loose)
 
-    def leaks_in(words: list[str], items, place, weights, limits, runs, last_place, places):
-        ids = word_ids(words, place)
+    def leaks_in(texts: list[list[str]], items, place, weights, limits, runs, last_place, places):
+        # The texts are laid one after another, each from a full stride on and with a free one behind it.
+        n_windows = np.array([max(0, -(-(len(words) - WINDOW) // STRIDE)) + 1 for words in texts])
+        ends = np.cumsum(n_windows + 2)
+        begins = ends - n_windows - 2
+        text_at = np.repeat(np.arange(len(texts)), n_windows + 2)
+        ids = np.full(ends[-1] * STRIDE, -1)
+        for begin, words in zip((begins * STRIDE).tolist(), texts):
+            ids[begin : begin + len(words)] = word_ids(words, place)
         sums = window_sums(ids, weights)
         scores = sums[:, :-1] / np.sqrt(np.maximum(sums[:, -1:], 1e-18))
-        verbatim, close = runs.find(ids), {}
+        scores[ends - 2] = scores[ends[:-1] - 1] = -1  # no windows of one text
+        verbatim, close = {(int(text_at[at // STRIDE]), i, start) for at, i, start in runs.find(ids)}, {}
         window, item = np.nonzero(scores >= limits)
         if len(window):
             starts, met = likely_starts(ids, window * STRIDE, item, last_place)
-            for i, shift, score in zip(item[met].tolist(), starts[met].tolist(), scores[window[met], item[met]].tolist()):
-                close[i, shift] = max(close.get((i, shift), 0.0), score)
-        best: dict[int, tuple] = {}
-        for i, shift in verbatim | close.keys():
-            length = len(items[i].words)
-            slack = 3 + length // 8
-            low, high = max(0, shift - slack), max(0, shift + length + slack)
-            met = [places[i][word] for word in ids[low:high].tolist() if word in places[i]]
-            if len(met) / length < least:
-                continue
+            window, item = window[met], item[met]
+            for *at, score in zip(text_at[window].tolist(), item.tolist(), starts[met].tolist(), scores[window, item].tolist()):
+                close[tuple(at)] = max(close.get(tuple(at), 0.0), score)
+        best: dict[tuple[int, int], tuple] = {}
+        begins, n_windows = begins.tolist(), n_windows.tolist()
+        for text, i, start in verbatim | close.keys():
+            words, length, begin = texts[text], len(items[i].words), begins[text]
+            shift, slack, item_places = start - begin * STRIDE, 3 + length // 8, places[i]
+            low, high = max(0, shift - slack), min(len(words), max(0, shift + length + slack))
+            met = [item_places[word] for word in ids[begin * STRIDE + low : begin * STRIDE + high].tolist() if word in item_places]
+            if len(met) < least * length - 1e-6 or reduce(or_, met, 0).bit_count() < least * length - 1e-6:
+                continue  # too few words in common, in whatever order
             covered = common_length(length, met) / length
             if covered < least:
                 continue
             answered = len(items[i].answer.intersection(words[low:high])) >= 0.8 * len(items[i].answer)
             if covered >= exact or covered >= loose and answered:
-                cosine = close.get((i, shift), 0.0)
-                if (i, shift) in verbatim:
-                    first, last = max(0, shift // STRIDE - 1), max(0, shift + length) // STRIDE + 1
-                    cosine = max(cosine, float(scores[first:last, i].max(initial=0.0)))
-                best[i] = max(best.get(i, (0.0,)), (covered, min(1.0, cosine), -max(0, shift)))
-        return [(items[i].id, -at, len(items[i].words), cosine, covered) for i, (covered, cosine, at) in sorted(best.items())]
+                cosine = close.get((text, i, start), 0.0)
+                if (text, i, start) in verbatim:
+                    first, last = max(0, shift // STRIDE - 1), min(n_windows[text], max(0, shift + length) // STRIDE + 1)
+                    cosine = max(cosine, float(scores[begin + first : begin + last, i].max(initial=0.0)))
+                best[text, i] = max(best.get((text, i), (0.0,)), (covered, min(1.0, cosine), -max(0, shift)))
+        return [(text, items[i].id, -at, len(items[i].words), cosine, covered) for (text, i), (covered, cosine, at) in sorted(best.items())]
 
     def scan(batches):
         block = shared.value
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
         for batch in in_parts(batches):
-            docs, found = [], []
-            for doc, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-                got = leaks_in(words, *block) if (words := words_of(text)) else []
-                docs += [doc] * len(got)
-                found += got
-            columns = list(zip(*found)) or [[]] * 5
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-            yield pa.RecordBatch.from_arrays([pa.array(docs, batch.column("id").type), *[pa.array(c, t) for c, t in zip(columns, types)]],
-                                             ["id", "item_id", "start_word", "item_words", "cosine", "covered"])
+            texts, first, size = [], 0, 0
+            for row, text in enumerate(batch.column("text").to_pylist(), 1):
+                texts.append(words_of(text))
+                size += len(texts[-1])
+                if size >= GROUP_WORDS or row == len(batch):
+                    at, *columns = list(zip(*leaks_in(texts, *block))) or [[]] * 6
+                    docs = batch.column("id").take(pa.array([first + i for i in at], pa.int64()))
+                    yield pa.RecordBatch.from_arrays([docs, *[pa.array(c, t) for c, t in zip(columns, types)]],
+                                                     ["id", "item_id", "start_word", "item_words", "cosine", "covered"])
+                    texts, first, size = [], row, 0
 
     id_type = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(scan, f"id {id_type}, item_id long, start_word long, item_words long, cosine double, covered double")
