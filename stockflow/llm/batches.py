@@ -22,3 +22,5 @@ def in_parts(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.
         return_memory()
         for start in range(0, max(len(batch), 1), rows):
             yield batch.slice(start, rows)
+    batch = None
+    return_memory()

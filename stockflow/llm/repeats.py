@@ -28,7 +28,7 @@ from stockflow.session import cut_lineage, job_step
 
 ANCHOR = 32  # bytes, a power of two
 GROUP_LIMIT = 2048  # different segments that one suffix array may take from one anchor
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18  # a suffix array takes about 90 times its text in memory
 _BYTE_HASH = np.random.default_rng(1).integers(1 << 63, size=256, dtype=np.uint64)
 
 
