@@ -11,6 +11,9 @@ Every step leaves a folder of its own: the new rows per table, a manifest of
 applied files, the error rows and, written last, what was decided on each bundle.
 A step without that last table was interrupted and is ignored, so a repeated run
 loads its bundles again. Decided bundles never load twice.
+
+Tables that grow with the bundles or the business are shuffled where they are
+joined (``hint("merge")``), not copied to every machine; lists of bundles are short.
 """
 
 from __future__ import annotations
@@ -88,7 +91,7 @@ def _named_records(found: Classified, digests: DataFrame) -> DataFrame:
 def _has_turn(bundles: DataFrame, named: DataFrame) -> DataFrame:
     """Bundles none of whose records may still be written by an earlier one. The first bundle always has its turn."""
     writers = named.filter("writes").groupBy("record").agg(F.min("bundle").alias("first"))
-    must_wait = named.join(writers, "record").filter(F.col("first") < F.col("bundle")).select("bundle").distinct()
+    must_wait = named.join(writers.hint("merge"), "record").filter(F.col("first") < F.col("bundle")).select("bundle").distinct()
     return bundles.join(must_wait, "bundle", "left_anti")
 
 
@@ -97,10 +100,10 @@ def _load_step(t: Tables, files: DataFrame, bundles: DataFrame, step: str, date_
     """Decide the bundles whose turn has come, and write what they load to ``step``."""
     found = classify_bundles(t, files, date_order, settings, default_warehouse)
     digests = file_digests(files)
-    outcomes = found.outcomes().join(digests, "path")
+    outcomes = found.outcomes().join(digests.hint("merge"), "path")
     errors = cut_lineage(
         outcomes.filter(F.col("outcome") == "error")
-        .join(found.parsed.filter(F.col("error").isNotNull()).select("path", F.col("error").alias("message")), "path", "left")
+        .join(found.parsed.filter(F.col("error").isNotNull()).select("path", F.col("error").alias("message")).hint("merge"), "path", "left")
         .select("bundle", "path", "kind", "row_no", F.coalesce("message", F.lit("row refused")).alias("message"))
     )
     # A file that can't be parsed stays so: its bundle loads nothing, and none waits for it.
@@ -114,7 +117,7 @@ def _load_step(t: Tables, files: DataFrame, bundles: DataFrame, step: str, date_
     for name, rows in new_rows(t, applied, found, settings).items():
         rows.select("bundle", *SCHEMAS[name].fieldNames()).write.parquet(f"{step}/{name}")
     data_rows = found.parsed.groupBy("path").agg(F.count("row_no").alias("data_rows"))
-    digests.join(applied, "bundle", "left_semi").join(data_rows, "path").select(
+    digests.join(applied, "bundle", "left_semi").join(data_rows.hint("merge"), "path").select(
         "bundle", "kind", "digest", "data_rows", F.lit(settings.as_of).alias("applied_at")
     ).write.parquet(f"{step}/manifest")
     errors.join(decided, "bundle", "left_semi").write.parquet(f"{step}/errors")
@@ -138,17 +141,18 @@ def load_bundles(t: Tables, files: DataFrame, target: str, date_order: str | Non
     before = finished_steps(spark, target)
     known = files.filter(F.col("kind").isin(*KINDS) & F.col("path").contains("/"))
     keyed = known.join(file_digests(known.select("path", "kind", F.coalesce("content", F.lit("")).alias("content")))
-                       .distinct(), ["path", "kind"])
+                       .distinct().hint("merge"), ["path", "kind"])
     one_each = cut_lineage(keyed.groupBy("bundle", "kind", "digest").agg(F.min(F.struct("path", "content")).alias("file"))
                            .select("bundle", "kind", "digest", "file.*"))
     bundles = cut_lineage(one_each.groupBy("bundle").agg(
         F.sha2(F.array_join(F.sort_array(F.collect_list(F.concat("kind", F.lit(":"), "digest"))), ","), 256).alias("contents")))
     while True:
         steps = finished_steps(spark, target)
-        waiting = bundles.join(_read(spark, steps, "decided", DECIDED), ["bundle", "contents"], "left_anti")
+        waiting = bundles.join(_read(spark, steps, "decided", DECIDED).hint("merge"), ["bundle", "contents"], "left_anti")
         if waiting.isEmpty():
             break
-        unread = one_each.join(waiting, "bundle", "left_semi").join(_read(spark, steps, "manifest", MANIFEST), ["kind", "digest"], "left_anti")
+        applied = _read(spark, steps, "manifest", MANIFEST).hint("merge")
+        unread = one_each.join(waiting, "bundle", "left_semi").join(applied, ["kind", "digest"], "left_anti")
         _load_step(with_loaded(t, target), unread, waiting, f"{target}/step-{uuid.uuid4().hex}", date_order, settings, default_warehouse)
     return written_rows(with_loaded(t, target), [s for s in finished_steps(spark, target) if s not in before])
 
@@ -160,7 +164,7 @@ def written_rows(t: Tables, steps: list[str]) -> DataFrame:
         return _read(t.spark, steps, name, T.StructType([T.StructField("bundle", T.StringType()), *SCHEMAS[name].fields]))
 
     def codes(table: DataFrame, key: str) -> DataFrame:
-        return table.select(F.col("id").alias(key), F.col("code").alias(f"{key}_code"))
+        return table.select(F.col("id").alias(key), F.col("code").alias(f"{key}_code")).hint("merge")
 
     def written(df: DataFrame, name: str, key: Column, quantity: Column = F.lit(None)) -> DataFrame:
         return df.select("bundle", F.lit(name).alias("table_name"), key.alias("row_key"),

@@ -5,7 +5,9 @@ from decimal import Decimal
 
 import pytest
 
-from stockflow.operators.migration import finished_steps, load_bundles, with_loaded
+from stockflow.operators import imports
+from stockflow.operators.migration import finished_steps, load_bundles, with_loaded, written_rows
+from stockflow.sources.exports import read_exports
 from stockflow.streaming.ledger import run_folder
 
 from tests.builders import build
@@ -73,3 +75,15 @@ def test_a_second_run_writes_nothing(spark, loaded):
     after = with_loaded(t, target)
     assert sorted(r.code for r in after.partners.collect()) == ["C1", "S1"]
     assert [(r.warehouse_id, r.quantity) for r in after.stock_moves.collect()] == [(1, Decimal(12))]
+
+
+def test_only_warehouses_are_copied_to_every_machine(loaded, capsys):
+    t, table, target, _ = loaded
+    parsed = read_exports(table)
+    for rows in (imports.import_partners(t, parsed), imports.import_products(t, parsed), imports.import_bom(t, parsed),
+                 imports.import_batch_stock(t, parsed, table), imports.import_orders(t, parsed), imports.import_order_lines(t, parsed),
+                 written_rows(with_loaded(t, target), finished_steps(t.spark, target))):
+        rows.collect()
+        rows.explain()
+        joins = [line for line in capsys.readouterr().out.splitlines() if "Join " in line]
+        assert joins and not [line for line in joins if "Broadcast" in line and "_wl" not in line]
