@@ -11,12 +11,14 @@ leader only. What is left are sets of one list in different components: a
 foreign set is compared with a leader, and the answers for the leader's
 followers are derived from that - a follower shares at most as much with it as
 the leader does plus what the follower has beyond the leader. Only followers
-that could still reach the threshold are compared.
+that could still reach the threshold are compared. Of all these pairs, most are
+ruled out before that by the number of lists that they meet in.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -30,6 +32,7 @@ WORDS = 5
 MIX = np.uint64(0x9E3779B97F4A7C15)
 KEY = ["set_id", "n"]
 NO_ID = 1 << 62  # rows without an id get a number from here on
+PLACES = 1 << 26  # bits that tell which texts are asked for
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -123,7 +126,7 @@ def index_entries(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], thr
                     at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                     rank = np.where(known[at] == found, times[at], 0)
                 n = len(found)
-                first = found[np.lexsort((found, rank))[: n - int(np.ceil(threshold * n - 1e-9)) + 1]]
+                first = found[np.lexsort((found, rank))[: n - int(np.ceil(threshold * n - 1e-9)) + 1]]  # see not_listed
                 out.append((first, own, n, int(1000 * (rank == 0).mean())))
             lengths = [len(x[0]) for x in out]
             each = lambda i: pa.array(np.repeat(np.array([x[i] for x in out], np.int64), lengths))
@@ -135,7 +138,30 @@ def index_entries(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], thr
     return texts.mapInArrow(rows, "shingle long, set_id long, n long, at long, odd long")
 
 
-def overlaps(pairs: DataFrame, with_text) -> DataFrame:
+def only_with(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``texts`` whose id is among ``ids``, and a few others.
+
+    A join would send every text over the network to find the wanted ones. Here each id
+    sets one of ``PLACES`` bits, 8 MB at most, and texts whose bit is not set stay where they are.
+    """
+    place = F.xxhash64("id").bitwiseAND(F.lit(PLACES - 1)) + 1  # Spark's bitmaps count from 1
+    # Dealt by bitmap first, so that no task makes a part of every bitmap.
+    placed = ids.select(place.alias("place")).select("place", F.bitmap_bucket_number("place").alias("bucket")).repartition("bucket")
+    bits = np.zeros(PLACES // 8, np.uint8)
+    for row in placed.groupBy("bucket").agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect():
+        start = (row["bucket"] - 1) * len(row["bits"])
+        bits[start : start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def asked_for(place: pd.Series) -> pd.Series:
+        at = place.to_numpy() - 1
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return texts.filter(asked_for(place))
+
+
+def overlaps(pairs: DataFrame, with_texts) -> DataFrame:
     """``pairs`` (a, an, b, bn) with ``shared``, the size of the intersection.
 
     The texts travel, not their shingles, which take more room. ``b`` names few
@@ -159,9 +185,8 @@ def overlaps(pairs: DataFrame, with_text) -> DataFrame:
                 out.append(len(np.intersect1d(own, known[b], assume_unique=True)) if fits else None)
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(out, pa.int64())], [*names, "shared"])
 
-    both = with_text(pairs, "a", "left").join(with_text(pairs.select("b", "bn").distinct(), "b", "right"), ["b", "bn"])
     # A text that stands in the table twice under one id is met twice.
-    return both.mapInArrow(shared, "a long, an long, b long, bn long, shared long").filter("shared is not null").distinct()
+    return with_texts(pairs).mapInArrow(shared, "a long, an long, b long, bn long, shared long").filter("shared is not null").distinct()
 
 
 def bounded(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -185,6 +210,11 @@ def needed(an: Column, bn: Column, threshold: float) -> Column:
     return F.ceil(t * (an + bn) / F.lit(100 + t) - 1e-9)
 
 
+def not_listed(n: Column, threshold: float) -> Column:
+    """How many shingles of a set of this size :func:`index_entries` leaves out."""
+    return F.ceil(threshold * n - 1e-9) - 1
+
+
 def listed_entries(entries: DataFrame) -> DataFrame:
     """The entries whose shingle stands among the first of several sets, each once.
 
@@ -213,7 +243,7 @@ def listed_entries(entries: DataFrame) -> DataFrame:
 
 
 @job_step
-def link_leaders(entries: DataFrame, with_text, threshold: float) -> DataFrame:
+def link_leaders(entries: DataFrame, with_texts, threshold: float) -> DataFrame:
     """(a, an, b, bn, shared): each set linked with the leader that it meets most often, if they are similar enough."""
     # The least odd set of each list and size band leads it.
     entries = entries.withColumn("band", F.floor(F.log(F.col("n")) / F.log(F.lit(1 / threshold))))
@@ -224,7 +254,7 @@ def link_leaders(entries: DataFrame, with_text, threshold: float) -> DataFrame:
              .groupBy("a", "an", "b", "bn").agg(F.count("*").alias("count"), F.min("at").alias("at")))
     votes = votes.filter(F.col("an") - F.col("at") >= needed(F.col("an"), F.col("bn"), threshold))
     chosen = cut_lineage(votes.groupBy("a", "an").agg(F.max(F.struct("count", "b", "bn")).alias("best")).select("a", "an", "best.b", "best.bn"))
-    return overlaps(chosen, with_text).filter(F.col("shared") >= needed(F.col("an"), F.col("bn"), threshold))
+    return overlaps(chosen, with_texts).filter(F.col("shared") >= needed(F.col("an"), F.col("bn"), threshold))
 
 
 @job_step
@@ -244,35 +274,47 @@ def mixed_lists(entries: DataFrame, led: DataFrame) -> DataFrame:
 
 
 @job_step
-def link_components(lists: DataFrame, with_text, sketches: DataFrame, threshold: float) -> DataFrame:
+def link_components(lists: DataFrame, with_texts, sketches: DataFrame, threshold: float) -> DataFrame:
     """(a, an, b, bn, shared) between sets of different components; the largest
-    component of a list is only met by the others."""
+    component of a list is only met by the others.
+
+    Shingles that two sets share stand among the first of both, where the sets meet in
+    their list, or beyond the first of the one whose first end earlier in the global order.
+    So the number of lists bounds what they share, and sets that only meet by a common phrase go.
+    """
     other = lists.filter("component <> main").select(
         "shingle", F.col("set_id").alias("a"), F.col("n").alias("an"), F.col("at").alias("a_at"), F.col("component").alias("a_component"))
     met = lists.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("bn"), F.col("at").alias("b_at"), "component", "leader", "leader_n", "with_leader", "main")
-    enough = needed(F.col("an"), F.col("bn"), threshold)
-    candidates = other.join(met, "shingle").filter(
+    an, bn = F.col("an"), F.col("bn")
+    enough = needed(an, bn, threshold)
+    meetings = other.join(met, "shingle").filter(
         (F.col("a_component") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("b")))
-        & (F.least(F.col("an") - F.col("a_at"), F.col("bn") - F.col("b_at")) >= enough))
-    candidates = cut_lineage(candidates.select("a", "an", "b", "bn", "leader", "leader_n", "with_leader").distinct())
+        & (F.least(an, bn) >= enough))
+    # Which of the two is the foreign one can differ from list to list.
+    pair = F.struct("a", "an", "b", "bn", "leader", "leader_n", "with_leader")
+    candidates = (meetings.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+                  .agg(F.count("*").alias("lists"), F.max(F.least(an - F.col("a_at"), bn - F.col("b_at"))).alias("left"), F.min(pair).alias("pair"))
+                  .select("pair.*", "lists", "left"))
+    most = F.least("left", F.col("lists") + F.greatest(not_listed(an, threshold), not_listed(bn, threshold)))
+    candidates = cut_lineage(candidates.filter(most >= enough).drop("lists", "left"))
 
     leaders = cut_lineage(bounded(candidates.select("a", "an", F.col("leader").alias("b"), F.col("leader_n").alias("bn")).distinct(), sketches))
     followers = cut_lineage(bounded(candidates.filter("b <> leader"), sketches).filter(F.col("most") >= enough))
-    to_leader = cut_lineage(overlaps(leaders.filter(F.col("most") >= enough).select("a", "an", "b", "bn"), with_text))
+    to_leader = cut_lineage(overlaps(leaders.filter(F.col("most") >= enough).select("a", "an", "b", "bn"), with_texts))
     # Where the bound already rules a leader out, it stands for the number shared.
     known = to_leader.unionByName(leaders.filter(F.col("most") < enough).withColumnRenamed("most", "shared"))
     derived = known.select("a", "an", F.col("b").alias("leader"), F.col("bn").alias("leader_n"), F.col("shared").alias("leader_shares"))
     possible = followers.join(derived, ["a", "an", "leader", "leader_n"]).filter(F.col("leader_shares") + F.col("bn") - F.col("with_leader") >= enough)
-    rest = overlaps(cut_lineage(possible.select("a", "an", "b", "bn")), with_text)
+    rest = overlaps(cut_lineage(possible.select("a", "an", "b", "bn")), with_texts)
     return to_leader.unionByName(rest).filter((F.col("shared") >= enough) & (F.col("a") != F.col("b")))
 
 
 @job_step
-def link_sets(entries: DataFrame, with_text, sketches: DataFrame, threshold: float) -> DataFrame:
+def link_sets(entries: DataFrame, with_texts, sketches: DataFrame, threshold: float) -> DataFrame:
     """(a, an, b, bn): enough links between sets to connect every component."""
     entries = listed_entries(entries)
-    led = link_leaders(entries, with_text, threshold)
-    return led.unionByName(link_components(mixed_lists(entries, led), with_text, sketches, threshold)).select("a", "an", "b", "bn")
+    led = link_leaders(entries, with_texts, threshold)
+    return led.unionByName(link_components(mixed_lists(entries, led), with_texts, sketches, threshold)).select("a", "an", "b", "bn")
 
 
 @job_step
@@ -303,12 +345,15 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sketches = cut_lineage(facts.filter("n > 0").select(*KEY, "sketch").dropDuplicates(KEY))
     classes = cut_lineage(documents.filter("n > 0").groupBy(*KEY).agg(F.min("id").alias("first_id")))
 
-    def with_text(rows: DataFrame, key: str, name: str) -> DataFrame:  # one text of each set
-        ids = classes.select(F.col("set_id").alias(key), F.col("n").alias(f"{key}n"), F.col("first_id").alias("id"))
-        wanted = cut_lineage(rows.join(ids, [key, f"{key}n"]))
-        return wanted.join(texts, "id").drop("id").withColumnRenamed("text", name)
+    def with_texts(pairs: DataFrame) -> DataFrame:  # one text of each set
+        ids = lambda k: classes.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}n"), F.col("first_id").alias("id"))
+        left = cut_lineage(pairs.join(ids("a"), ["a", "an"]))
+        right = cut_lineage(pairs.select("b", "bn").distinct().join(ids("b"), ["b", "bn"]))
+        wanted = only_with(texts, left.select("id").unionByName(right.select("id")))
+        named = lambda rows, name: rows.join(wanted, "id").drop("id").withColumnRenamed("text", name)
+        return named(left, "left").join(named(right, "right"), ["b", "bn"])
 
-    links = link_sets(index_entries(texts, frequent, threshold), with_text, sketches, threshold)
+    links = link_sets(index_entries(texts, frequent, threshold), with_texts, sketches, threshold)
     ids = lambda k: classes.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}n"), F.col("first_id").alias(f"{k}_id"))
     linked = links.join(ids("a"), ["a", "an"]).join(ids("b"), ["b", "bn"]).select("a_id", "b_id")
     reached = connected_components(linked, "a_id", "b_id")
