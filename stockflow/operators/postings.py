Resolve note references once in append_notes

Symptom: append_notes shuffled many times what it reads.
Evidence: Outcomes, notes and history each resolved every reference again, against orders and against runs. On ten times sf0.1 that wrote 148 MB of shuffle and read 179 MB.
Fix: Keep the resolved requests as a table that all three start from, and look for a run only where no order was found.
Effect: at 1 GB of input CPU 1269 -> 582 s, shuffle 2.37 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.19 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 696 -> 696 MB; at 6 GB of input CPU 4711 -> 1790 s, shuffle 16.59 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 1.12 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 847 -> 847 MB; with hot keys, at 1 GB of input CPU 1181 -> 580 s, shuffle 2.37 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.19 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 696 -> 696 MB.

@@ -19,6 +19,7 @@ from stockflow.functions.numbers import money, qty
 from stockflow.functions.scan import running_total
 from stockflow.operators.matching import resolve_refs
 from stockflow.operators.relations import customer_exposure, order_money
+from stockflow.session import cut_lineage
 from stockflow.settings import Settings
 from stockflow.sources.tables import SCHEMAS, Tables
 
@@ -504,12 +505,13 @@ def append_notes(t: Tables, requests: DataFrame, settings: Settings = Settings()
     that, the production run. Appended notes carry the stored code."""
     r = requests.select("ref", "note")
     refs = r.select(F.col("ref").alias("value")).distinct()
-    by_order = resolve_refs(t, refs, "order").select("value", F.col("status").alias("o_status"), F.col("matched_id").alias("o_id"))
-    by_run = resolve_refs(t, refs, "production").select("value", F.col("status").alias("r_status"), F.col("matched_id").alias("r_id"))
+    by_order = cut_lineage(resolve_refs(t, refs, "order").select("value", F.col("status").alias("o_status"), F.col("matched_id").alias("o_id")))
+    others = by_order.filter("o_status <> 'matched'").select("value")
+    by_run = resolve_refs(t, others, "production").select("value", F.col("status").alias("r_status"), F.col("matched_id").alias("r_id"))
     orders = t.trade_orders.select(F.col("id").alias("o_id"), F.col("code").alias("o_code"))
     runs = t.production_orders.select(F.col("id").alias("r_id"), F.col("code").alias("r_code"))
     res = (
-        by_order.join(by_run.hint("merge"), "value").join(orders.hint("merge"), "o_id", "left").join(runs.hint("merge"), "r_id", "left")
+        by_order.join(by_run.hint("merge"), "value", "left").join(orders.hint("merge"), "o_id", "left").join(runs.hint("merge"), "r_id", "left")
         .select(
             F.col("value").alias("ref"),
             F.when(F.col("o_status") == "matched", F.col("o_code")).when(F.col("r_status") == "matched", F.col("r_code")).alias("record"),
@@ -519,7 +521,8 @@ def append_notes(t: Tables, requests: DataFrame, settings: Settings = Settings()
     )
     joined = r.join(res.hint("merge"), "ref")
     blank = F.trim(F.coalesce("note", F.lit(""))) == ""
-    joined = joined.withColumn("outcome", F.when(blank & (F.col("outcome") == "appended"), "refused:blank_note").otherwise(F.col("outcome")))
+    # Outcomes, notes and history all start from here; the references are resolved once.
+    joined = cut_lineage(joined.withColumn("outcome", F.when(blank & (F.col("outcome") == "appended"), "refused:blank_note").otherwise(F.col("outcome"))))
     notes = _notes(joined.filter(F.col("outcome") == "appended").select("record", "note"), settings)
     out = joined.select("ref", F.when(F.col("outcome") == "appended", F.col("record")).alias("record"), "outcome")
     history = audit("log", joined.filter(F.col("outcome") == "appended"), "record", settings, "ref", "note")

@@ -25,3 +25,16 @@ def test_notes_are_attached_without_broadcasts(spark, capsys):
         "so-1": ("SO-1", "appended"), "mo-1": ("MO-1", "appended"), "x": (None, "refused:no_match")}
     found.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_outcomes_notes_and_history_share_one_resolution(spark, capsys):
+    t = build(spark, trade_orders=[{"code": "SO-1"}, {"code": "X-7"}], production_orders=[{"code": "MO-1", "item_id": 1, "planned_qty": 1}, {"code": "X-7", "item_id": 1, "planned_qty": 1}])
+    requests = spark.createDataFrame([("x-7", "seen"), ("x-7", "again"), ("mo-1", " "), ("O-1", None), ("", "seen"), (None, "seen")], "ref string, note string")
+    done = append_notes(t, requests)
+    assert sorted((r.ref, r.record, r.outcome) for r in done.outcomes.collect() if r.record) == [("x-7", "X-7", "appended")] * 2
+    assert sorted((r.ref, r.outcome) for r in done.outcomes.collect() if not r.record) == [
+        ("", "refused:no_match"), ("O-1", "refused:blank_note"), ("mo-1", "refused:blank_note")]
+    assert sorted(r.note for r in done.appended["activity"].collect()) == ["again", "seen"]
+    for rows in (done.outcomes, done.appended["activity"], done.appended["audit"]):
+        rows.explain()
+    assert "Join" not in capsys.readouterr().out
