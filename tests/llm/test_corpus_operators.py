@@ -258,3 +258,19 @@ def test_empty_tables(spark, vocabulary):
                 shingle_join.group_near_duplicates, licenses.scan_licenses, divergence.judge_quality,
                 lambda d: language.identify_languages(d, language.fit_languages(d))):
         assert job(none).count() == 0
+
+
+def test_only_word_counts_and_distances_of_documents_are_shuffled(spark, capsys):
+    rows = [(1, "the cat and the dog " * 12, "en"), (1, "the sun and a moon " * 12, "en"), (None, "der Hund und die Katze " * 12, "de"), (None, "und der Mond " * 20, "de"),
+            (2, None, "en"), (3, "12 34", None)]
+    found = divergence.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    distances = {}
+    for r in found.collect():
+        distances.setdefault(r.doc_id, []).append(r.word_distance)
+    assert {k: len(v) for k, v in distances.items()} == {1: 2, None: 2, 2: 1, 3: 1}
+    assert all(len(set(v)) == 1 and v[0] is not None for k, v in distances.items() if k in (1, None))  # compared together
+    assert distances[2] == distances[3] == [None]
+    capsys.readouterr()
+    found.explain("formatted")
+    shuffled = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part]
+    assert shuffled and not any("shares#" in part or "common#" in part for part in shuffled)
