@@ -237,7 +237,7 @@ def listed_entries(entries: DataFrame) -> DataFrame:
 
 
 @job_step
-def link_leaders(entries: DataFrame, with_texts, threshold: float) -> DataFrame:
+def link_leaders(entries: DataFrame, with_texts, sketches: DataFrame, threshold: float) -> DataFrame:
     """(a, an, b, bn, shared): each set linked with the leader that it meets most often, if they are similar enough."""
     # The least odd set of each list and size band leads it.
     entries = entries.withColumn("band", F.floor(F.log(F.col("n")) / F.log(F.lit(1 / threshold))))
@@ -246,9 +246,12 @@ def link_leaders(entries: DataFrame, with_texts, threshold: float) -> DataFrame:
     shared = entries.join(leads, ["shingle", "band"])
     votes = (shared.select(F.col("set_id").alias("a"), F.col("n").alias("an"), "b", "bn", "at").filter("a <> b")
              .groupBy("a", "an", "b", "bn").agg(F.count("*").alias("count"), F.min("at").alias("at")))
-    votes = votes.filter(F.col("an") - F.col("at") >= needed(F.col("an"), F.col("bn"), threshold))
-    chosen = cut_lineage(votes.groupBy("a", "an").agg(F.max(F.struct("count", "b", "bn")).alias("best")).select("a", "an", "best.b", "best.bn"))
-    return overlaps(chosen, with_texts).filter(F.col("shared") >= needed(F.col("an"), F.col("bn"), threshold))
+    enough = needed(F.col("an"), F.col("bn"), threshold)
+    votes = votes.filter(F.col("an") - F.col("at") >= enough)
+    chosen = votes.groupBy("a", "an").agg(F.max(F.struct("count", "b", "bn")).alias("best")).select("a", "an", "best.b", "best.bn")
+    # Most sets only share a few phrases with their leader. Their sketches tell, so those texts need not travel.
+    likely = cut_lineage(bounded(chosen, sketches).filter(F.col("most") >= enough).drop("most"))
+    return overlaps(likely, with_texts).filter(F.col("shared") >= enough)
 
 
 @job_step
@@ -295,7 +298,7 @@ def link_components(lists: DataFrame, with_texts, sketches: DataFrame, threshold
 def link_sets(entries: DataFrame, with_texts, sketches: DataFrame, threshold: float) -> DataFrame:
     """(a, an, b, bn): enough links between sets to connect every component."""
     entries = listed_entries(entries)
-    led = link_leaders(entries, with_texts, threshold)
+    led = link_leaders(entries, with_texts, sketches, threshold)
     return led.unionByName(link_components(mixed_lists(entries, led), with_texts, sketches, threshold)).select("a", "an", "b", "bn")
 
 

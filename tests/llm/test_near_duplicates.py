@@ -2,6 +2,7 @@
 
 import random
 
+from stockflow.llm import shingle_join
 from stockflow.llm.shingle_join import group_near_duplicates, only_with, shingles
 
 
@@ -38,3 +39,22 @@ def test_only_texts_that_are_asked_for_travel(spark):
     asked = {r.id for r in only_with(texts, spark.range(0, 20_000, 10)).collect()}
     assert asked >= set(range(0, 20_000, 10)) and len(asked) < 2100
     assert only_with(texts, spark.range(0)).count() == 0
+
+
+def test_texts_that_only_share_a_phrase_with_their_leader_stay_where_they_are(spark, monkeypatch):
+    met, compared = [], []
+
+    def counted(plain, counts):
+        def run(pairs, other):
+            counts.append(pairs.count())
+            return plain(pairs, other)
+        return run
+
+    monkeypatch.setattr(shingle_join, "bounded", counted(shingle_join.bounded, met))
+    monkeypatch.setattr(shingle_join, "overlaps", counted(shingle_join.overlaps, compared))
+    rng = random.Random(5)
+    phrase = min((f"phrase {i} that all texts hold" for i in range(1000)), key=lambda x: shingles(x).max())  # among the first shingles of each text
+    texts = [f"{phrase} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(7)]
+    got = group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i for i in range(7)}
+    assert met[0] > 0 and sum(compared) == 0
